@@ -139,7 +139,10 @@ def geocode(
     addresses = address_dictionary(rows, col)
     results = address_results(addresses, gaz, max_edits).drop("rows")
     if keep_unmatched:
-        unmatched = addresses.join(results.select("address").distinct(), ["address"], "left_anti")
+        # texts that normalise but found no candidate (empty texts already have an error row)
+        unmatched = addresses.filter(F.col("norm").isNotNull()).join(
+            results.select("address").distinct(), ["address"], "left_anti"
+        )
         results = results.unionByName(
             unmatched.select("address", *[F.lit(None).cast(RESULT_TYPES[f]).alias("_r_" + f) for f in RESULT_FIELDS])
         )
