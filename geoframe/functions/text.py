@@ -146,6 +146,57 @@ def parse_columns(norm: Column) -> dict[str, Column]:
 
 
 def with_parsed(df: DataFrame, norm_col: str = "norm", prefix: str = "p_") -> DataFrame:
-    """Add the parsed parts of ``norm_col`` as ``prefix``-named columns."""
-    parts = parse_columns(F.col(norm_col))
-    return df.select("*", *[parts[k].alias(prefix + k) for k in PARSED_FIELDS])
+    """Add the parsed parts of ``norm_col`` as ``prefix``-named columns, in staged projections.
+
+    Same rules as ``parse_columns``. Each intermediate text is its own
+    projection, so it is computed once per row (subexpression elimination
+    does not reach into conditional branches). Use this where the result is
+    written out or aggregated; a filter placed directly on the output would be
+    inlined back through the stages by the optimizer.
+    """
+    base = df.columns
+    n = F.col(norm_col)
+    d = df.select(*base, F.regexp_replace(n, r"^((?:.+ )?[0-9]{5}) [0-9]{4}$", "$1").alias("_s1"))
+    s1 = F.col("_s1")
+    d = d.select(
+        *base,
+        _nonempty(F.regexp_extract(s1, r"(?:^| )([0-9]{5})$", 1)).alias("_zip"),
+        F.regexp_replace(s1, r"(?:^| )[0-9]{5}$", "").alias("_s2"),
+    )
+    s2 = F.col("_s2")
+    d = d.select(
+        *base, "_zip", "_s2",
+        F.regexp_extract(s2, r"(?:^| )(" + _STATES + r")$", 1).alias("_st"),
+        s2.rlike(r"^" + _NUM + r"(?: |$)").alias("_sw"),
+        F.regexp_replace(s2, r" CT$", "").rlike(r"(?:^| )(?:" + _SUF + r")(?: |$)").alias("_sbc"),
+    )
+    has_state = (F.col("_st") != "") & ((F.col("_st") != "CT") | ~F.col("_sw") | F.col("_sbc"))
+    d = d.select(
+        *base, "_zip",
+        F.when(has_state, F.col("_st")).alias("_state"),
+        F.when(has_state, F.regexp_replace(s2, r"(?:^| )[A-Z]{2}$", "")).otherwise(s2).alias("_s3"),
+    )
+    s3 = F.col("_s3")
+    d = d.select(
+        *base, "_zip", "_state",
+        s3.rlike(r"^" + _NUM + r"(?: |$)").alias("_hn"),
+        _nonempty(F.regexp_extract(s3, r"^([A-Z])[0-9]{1,6}(?: |$)", 1)).alias("_prenum"),
+        _nonempty(F.regexp_extract(s3, r"^[A-Z]?([0-9]{1,6})(?: |$)", 1)).alias("_number"),
+        F.regexp_replace(s3, r"^" + _NUM + r"(?: |$)", "").alias("_s4"),
+    )
+    d = d.select(
+        *base, "_zip", "_state", "_hn", "_prenum", "_number", "_s4", F.split("_s4", " ").alias("_toks"),
+    )
+    toks = F.col("_toks")
+    cut = F.array_min(F.transform(toks, lambda x, i: F.when((i > 0) & x.isin(*SUFFIXES), i)))
+    d = d.select(*base, "_zip", "_state", "_hn", "_prenum", "_number", "_s4", "_toks", cut.alias("_cut"))
+    cut, k, s4, hn = F.col("_cut"), F.size("_toks"), F.col("_s4"), F.col("_hn")
+    street = F.when(cut.isNotNull(), F.array_join(F.slice(toks, 1, cut + 1), " ")).when(hn, _nonempty(s4))
+    city = F.when(cut.isNotNull(), F.when(k > cut + 1, F.array_join(F.slice(toks, cut + 2, k - cut - 1), " "))).when(
+        ~hn, _nonempty(s4)
+    )
+    parts = {
+        "prenum": F.col("_prenum"), "number": F.col("_number"), "street": street, "city": city,
+        "state": F.col("_state"), "zip": F.col("_zip"),
+    }
+    return d.select(*base, *[parts[k].alias(prefix + k) for k in PARSED_FIELDS])

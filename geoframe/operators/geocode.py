@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
-from geoframe.functions.text import PARSED_FIELDS, normalize, parse_columns
+from geoframe.functions.text import PARSED_FIELDS, normalize, with_parsed
 from geoframe.operators.gazetteer import Gazetteer
 from geoframe.operators.matching import candidate_score
 from geoframe.operators.skew import DEFAULT_HOT_ROWS, salted_join
@@ -34,16 +34,12 @@ def distinct_addresses(rows: DataFrame, col: str = "address") -> DataFrame:
     """``(address, rows, norm, p_*)``: each distinct raw text (NULL included).
 
     Holds the text's row count, its normal form and the parsed parts of the
-    normal form. The normal form is an aggregate output (``first`` over the
-    group), so it is computed once per distinct text in each task and no
-    predicate can push it below the aggregation onto the raw rows; the parser
-    then runs on the aggregated rows only.
+    normal form, computed after the aggregation, i.e. once per distinct text.
+    Meant to be written out (``address_dictionary``): a filter placed directly
+    on these columns would be pushed below the aggregation onto raw rows.
     """
-    grouped = rows.groupBy(F.col(col).alias("address")).agg(
-        F.count(F.lit(1)).alias("rows"), F.first(normalize(F.col(col))).alias("norm")
-    )
-    parts = parse_columns(F.col("norm"))
-    return grouped.select("address", "rows", "norm", *[parts[k].alias("p_" + k) for k in PARSED_FIELDS])
+    grouped = rows.groupBy(F.col(col).alias("address")).agg(F.count(F.lit(1)).alias("rows"))
+    return with_parsed(grouped.select("address", "rows", normalize(F.col("address")).alias("norm")), "norm", "p_")
 
 
 def address_dictionary(rows: DataFrame, col: str = "address") -> DataFrame:
@@ -65,8 +61,14 @@ def parsed_norms(addresses: DataFrame) -> DataFrame:
 
 
 def best_candidates(addresses: DataFrame, gaz: Gazetteer, max_edits: int = 2) -> DataFrame:
-    """Scored best candidates (ties kept) of every distinct normal form in ``addresses``."""
-    return candidate_score(parsed_norms(addresses), gaz, max_edits)
+    """Scored best candidates (ties kept) of every distinct normal form in ``addresses``.
+
+    The parsed normal forms, their street matches and the kept candidates are
+    each written once to the shared checkpoint folder: each feeds several
+    branches, and all three are far smaller than the address rows.
+    """
+    parsed = materialize(parsed_norms(addresses), "parsed")
+    return materialize(candidate_score(parsed, gaz, max_edits, materialize_matches=True), "candidates")
 
 
 def choose_one(candidates: DataFrame) -> DataFrame:

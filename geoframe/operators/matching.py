@@ -16,6 +16,7 @@ from pyspark.sql import Window
 from geoframe.functions.fuzzy import deletion_variants
 from geoframe.functions.geo import degrees, round_ratio
 from geoframe.operators.gazetteer import Gazetteer
+from geoframe.session import materialize
 
 NUMBER_BLOCK = 100  # house numbers per block in the segment range join
 
@@ -211,13 +212,19 @@ def score_candidates(parsed: DataFrame, candidates: DataFrame) -> DataFrame:
     return c.withColumn("score", points.cast("double") / F.lit(100.0))
 
 
-def candidate_score(parsed: DataFrame, gaz: Gazetteer, max_edits: int = 2) -> DataFrame:
+def candidate_score(
+    parsed: DataFrame, gaz: Gazetteer, max_edits: int = 2, materialize_matches: bool = False
+) -> DataFrame:
     """Best-scoring candidates of every distinct address, ties included.
 
     Returns the candidate columns plus ``score``; the window is over distinct
     addresses, so no partition holds more than one address's few candidates.
+    With ``materialize_matches`` the street matches, which feed both the
+    interpolation and the fallback, are written once instead of computed twice.
     """
     matches = street_match(parsed, gaz, max_edits)
+    if materialize_matches:
+        matches = materialize(matches, "matches")
     cands = range_interpolate(parsed, matches, gaz).unionByName(area_fallback(parsed, matches, gaz))
     scored = score_candidates(parsed, cands)
     best = scored.withColumn("_max", F.max("score").over(Window.partitionBy("norm")))

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geoframe.functions.text import PARSED_FIELDS, normalize, parse_columns
+from geoframe.functions.text import PARSED_FIELDS, normalize, with_parsed
 from geoframe.operators import geocode as gc
 from geoframe.operators import matching
 from geoframe.operators.gazetteer import Gazetteer
@@ -32,10 +32,9 @@ def address_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every address row split into prenum, number, street, city, state and zip."""
     rows = table(spark, data_dir, "address_rows")
     normed = rows.select("id", "address", normalize(F.col("address")).alias("norm"))
-    parts = parse_columns(F.col("norm"))
-    return normed.select(
-        "id", "address", *[parts[k].alias(k) for k in PARSED_FIELDS],
-        F.when(F.col("norm").isNull(), F.lit(gc.EMPTY_ADDRESS)).alias("error"),
+    parsed = with_parsed(normed, "norm", "")
+    return parsed.select(
+        "id", "address", *PARSED_FIELDS, F.when(F.col("norm").isNull(), F.lit(gc.EMPTY_ADDRESS)).alias("error")
     )
 
 
