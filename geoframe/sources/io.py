@@ -37,15 +37,22 @@ WRITE_OPTIONS = {
 }
 
 
-def csv_scan(spark: SparkSession, path: str, schema=None) -> DataFrame:
+def csv_scan(spark: SparkSession, path: str, schema=None, keep_empty: bool = False) -> DataFrame:
     """Read CSV with a header row; every column is text unless ``schema`` is given.
 
-    Empty fields and quoted empty fields both read as NULL.
+    Empty fields and quoted empty fields both read as NULL. With
+    ``keep_empty`` a quoted empty field (how ``csv_sink`` writes an empty
+    string) reads back as an empty string and only an empty field is NULL, so
+    a sink followed by this scan returns exactly the rows written.
     """
     reader = spark.read.options(**READ_OPTIONS)
+    if keep_empty:
+        reader = reader.option("nullValue", "\u0000")
     if schema is not None:
         reader = reader.schema(schema)
     df = reader.csv(path)
+    if keep_empty:
+        return df
     cols = []
     for f in df.schema.fields:
         c = F.col(f.name)

@@ -45,6 +45,10 @@ def test_sink_overwrites_and_keeps_types(spark, tmp_dir):
     io.csv_sink(df, folder)
     back = io.csv_scan(spark, folder, schema=df.schema).collect()
     assert [tuple(r) for r in back] == [tuple(r) for r in df.collect()]
+    texts = spark.createDataFrame(ROWS, "id string, address string")
+    io.csv_sink(texts, folder)
+    exact = io.csv_scan(spark, folder, schema=texts.schema, keep_empty=True).collect()
+    assert sorted(map(tuple, exact), key=str) == sorted(ROWS, key=str)
 
 
 def test_table_replace_drops_old_schema(spark, tmp_dir):
