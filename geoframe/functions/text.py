@@ -50,12 +50,14 @@ def _fold_table() -> tuple[str, str]:
 
     Every character whose canonical decomposition is an ASCII letter followed
     only by combining marks maps to that letter (upper-cased). Combining marks
-    themselves are removed separately (see ``normalize``).
+    come last in the source with no target, so ``translate`` deletes them and
+    text that arrives already decomposed folds the same way.
     """
-    source, target = [], []
+    source, target, marks = [], [], []
     for code in range(0x80, 0x30000):
         ch = chr(code)
         if unicodedata.category(ch) == "Mn":
+            marks.append(ch)
             continue
         decomposed = unicodedata.normalize("NFD", ch)
         base, rest = decomposed[0], decomposed[1:]
@@ -64,7 +66,7 @@ def _fold_table() -> tuple[str, str]:
         if all(unicodedata.category(m) == "Mn" for m in rest):
             source.append(ch)
             target.append(base.upper())
-    return "".join(source), "".join(target)
+    return "".join(source) + "".join(marks), "".join(target)
 
 
 def normalize(col: Column) -> Column:
@@ -75,8 +77,7 @@ def normalize(col: Column) -> Column:
     suffix and direction tokens. Normalising the result again changes nothing.
     """
     source, target = _fold_table()
-    # Drop combining marks so that text arriving already decomposed folds alike.
-    folded = F.regexp_replace(F.translate(F.upper(col), source, target), r"\p{Mn}+", "")
+    folded = F.translate(F.upper(col), source, target)
     cleaned = F.trim(F.regexp_replace(folded, r"[^A-Z0-9]+", " "))
     mapping = F.create_map(*[F.lit(x) for kv in TOKEN_ABBREVIATIONS.items() for x in kv])
     tokens = F.transform(F.split(cleaned, " "), lambda t: F.coalesce(mapping[t], t))

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import Window
 
 from geoframe.functions.text import normalize
 
@@ -88,19 +89,26 @@ def approx_distinct_addresses_by_site(rows: DataFrame, rsd: float = 0.01) -> Dat
     )
 
 
-def frequent_norms(rows: DataFrame, min_share: float = 0.004, support: float = 0.002) -> DataFrame:
+def frequent_norms(rows: DataFrame, min_share: float = 0.004, support: float = 0.004) -> DataFrame:
     """Normal forms holding more than ``min_share`` of all non-NULL normal forms, with exact counts.
 
-    Candidates come from a bounded frequent-items summary (at most about
-    ``1 / support`` keys, built per partition and merged), so no shuffle of all
-    distinct addresses is needed. Every key above ``support`` is a candidate;
-    candidates are then counted exactly against the same rows.
+    Two passes and no shuffle of all distinct addresses: a frequent-items
+    summary (built per partition, merged, at most about ``1 / support`` keys,
+    and containing every key above ``support``) proposes candidates; one
+    aggregation then counts the candidates exactly, and every other row under
+    a single NULL key, which gives the total in the same pass.
     """
     n = with_norm(rows).filter(F.col("norm").isNotNull()).select("norm")
-    candidates = n.stat.freqItems(["norm"], support).select(F.explode("norm_freqItems").alias("norm"))
-    exact = n.join(F.broadcast(candidates), "norm").groupBy("norm").agg(F.count(F.lit(1)).alias("rows"))
-    total = n.count()
-    return exact.filter(F.col("rows") > F.lit(min_share * total))
+    found = n.stat.freqItems(["norm"], support).first()
+    candidates = sorted(found[0]) if found and found[0] else []
+    key = F.when(F.col("norm").isin(*candidates), F.col("norm")) if candidates else F.lit(None).cast("string")
+    counted = n.groupBy(key.alias("norm")).agg(F.count(F.lit(1)).alias("rows"))
+    # ``counted`` has at most len(candidates) + 1 rows, so this global window is bounded
+    total = F.sum("rows").over(Window.partitionBy())
+    share = counted.withColumn("_total", total)
+    return share.filter(F.col("norm").isNotNull() & (F.col("rows") > F.col("_total") * F.lit(min_share))).select(
+        "norm", "rows"
+    )
 
 
 def wilson_interval(k, n, z: float = WILSON_Z):

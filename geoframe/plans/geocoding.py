@@ -16,6 +16,7 @@ from geoframe.operators import matching
 from geoframe.operators.gazetteer import Gazetteer
 from geoframe.operators.records import latest_address_per_id as latest_rows
 from geoframe.plans.tables import table
+from geoframe.session import materialize
 
 
 def _inputs(spark: SparkSession, data_dir: str):
@@ -41,7 +42,7 @@ def address_parse(spark: SparkSession, data_dir: str) -> DataFrame:
 def _parsed(spark: SparkSession, data_dir: str):
     rows, gaz = _inputs(spark, data_dir)
     addresses = gc.address_dictionary(rows)
-    return addresses, gc.parsed_norms(addresses), gaz
+    return addresses, materialize(gc.parsed_norms(addresses), "parsed"), gaz
 
 
 def street_match(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,7 +54,7 @@ def street_match(spark: SparkSession, data_dir: str) -> DataFrame:
 def range_interpolate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Street-matched addresses placed on their segment, or at the street centre."""
     _, parsed, gaz = _parsed(spark, data_dir)
-    m = matching.street_match(parsed, gaz)
+    m = materialize(matching.street_match(parsed, gaz), "matches")
     return matching.range_interpolate(parsed, m, gaz).select(
         "norm", "segment_id", "street", "zip", "city", "state", "fips_county", "lat", "lon", "prenum", "number",
         "precision",
@@ -63,7 +64,7 @@ def range_interpolate(spark: SparkSession, data_dir: str) -> DataFrame:
 def area_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
     """ZIP-centre or city-centre candidates for addresses without a street match."""
     _, parsed, gaz = _parsed(spark, data_dir)
-    m = matching.street_match(parsed, gaz)
+    m = materialize(matching.street_match(parsed, gaz), "matches")
     return matching.area_fallback(parsed, m, gaz).select(
         "norm", "street", "zip", "city", "state", "fips_county", "lat", "lon", "prenum", "number", "precision"
     )
@@ -72,7 +73,7 @@ def area_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
 def candidate_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Best-scoring candidates of every distinct address, ties included."""
     _, parsed, gaz = _parsed(spark, data_dir)
-    return matching.candidate_score(parsed, gaz)
+    return matching.candidate_score(parsed, gaz, materialize_matches=True)
 
 
 def geocode(spark: SparkSession, data_dir: str) -> DataFrame:

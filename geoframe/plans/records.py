@@ -48,3 +48,49 @@ def approx_distinct_addresses_by_site(spark: SparkSession, data_dir: str) -> Dat
 def approx_frequent_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Normalised addresses holding a large share of all rows (the hot join keys)."""
     return profiling.frequent_norms(table(spark, data_dir, "address_rows"))
+
+
+# Reference SQL (DuckDB dialect) over the tables registered as views under their names.
+
+DUPLICATE_SUBMISSIONS_SQL = """
+SELECT id, address, site_id, submitted_at, loaded_at, count(*) AS copies
+FROM address_rows
+GROUP BY ALL
+HAVING count(*) >= 2
+"""
+
+LATEST_ADDRESS_PER_ID_SQL = """
+SELECT id, address, site_id, submitted_at, loaded_at
+FROM (
+  SELECT *, row_number() OVER (
+    PARTITION BY id ORDER BY submitted_at DESC, loaded_at DESC, address ASC NULLS LAST) AS rn
+  FROM (SELECT DISTINCT * FROM address_rows)
+)
+WHERE rn = 1
+"""
+
+ADDRESS_CHANGE_APPLY_SQL = """
+WITH events AS (
+  SELECT id, address, submitted_at AS t, 0 AS kind, CAST(NULL AS BIGINT) AS change_id, loaded_at, 'S' AS op
+  FROM address_rows
+  UNION ALL
+  SELECT id, address, changed_at, 1, change_id, loaded_at, upper(trim(op))
+  FROM (SELECT DISTINCT * FROM address_changes)
+  WHERE upper(trim(op)) IN ('U', 'D')
+)
+SELECT id, address, t AS updated_at, CASE WHEN op = 'S' THEN 'submission' ELSE 'change' END AS source
+FROM (
+  SELECT *, row_number() OVER (
+    PARTITION BY id ORDER BY t DESC, kind DESC, change_id DESC NULLS LAST, loaded_at DESC, address ASC NULLS LAST
+  ) AS rn
+  FROM events
+)
+WHERE rn = 1 AND op <> 'D'
+"""
+
+SITE_DAILY_COUNTS_SQL = """
+SELECT site_id, CAST(submitted_at AS DATE) AS day,
+       count(*) FILTER (WHERE NOT late) AS rows, count(*) FILTER (WHERE late) AS late
+FROM (SELECT *, loaded_at > submitted_at + INTERVAL 7 DAY AS late FROM address_rows)
+GROUP BY 1, 2
+"""

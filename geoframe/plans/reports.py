@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geoframe.operators import geocode as gc
-from geoframe.operators import matching, profiling, records, reports
+from geoframe.operators import profiling, records, reports
 from geoframe.operators import gazetteer as gz
 from geoframe.operators.gazetteer import Gazetteer
 from geoframe.plans.tables import table
@@ -59,7 +59,7 @@ def _candidates(spark: SparkSession, data_dir: str):
     rows = table(spark, data_dir, "address_rows")
     gaz = Gazetteer.build(table(spark, data_dir, "street_segments"))
     addresses = gc.address_dictionary(rows)
-    return addresses, gaz, matching.candidate_score(gc.parsed_norms(addresses), gaz)
+    return addresses, gaz, gc.best_candidates(addresses, gaz)
 
 
 def ambiguous_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
