@@ -26,23 +26,25 @@ CANDIDATE_COLUMNS = (
 )
 
 
-def locality(parsed: DataFrame, gaz: Gazetteer) -> DataFrame:
-    """(norm, zip) pairs: the ZIPs an address is matched in.
+def locality(parsed: DataFrame, gaz: Gazetteer, keep=("norm",)) -> DataFrame:
+    """``keep`` columns of each address with each ZIP it is matched in (``zip``).
 
     The parsed ZIP when the gazetteer has it; otherwise every ZIP of the parsed
     city, restricted to the parsed state when one was given.
     """
     known_zip = gaz.zips.select(F.col("zip").alias("_kzip"))
     tagged = parsed.join(known_zip, F.col("p_zip") == F.col("_kzip"), "left")
-    by_zip = tagged.filter(F.col("_kzip").isNotNull()).select("norm", F.col("_kzip").alias("zip"))
+    by_zip = tagged.filter(F.col("_kzip").isNotNull()).select(*keep, F.col("_kzip").alias("zip"))
+    cz = gaz.city_zips.select(
+        F.col("city_norm").alias("_ccity"), F.col("state").alias("_cstate"), F.col("zip").alias("_czip")
+    )
     by_city = (
         tagged.filter(F.col("_kzip").isNull() & F.col("p_city").isNotNull())
         .join(
-            gaz.city_zips,
-            (F.col("p_city") == F.col("city_norm"))
-            & (F.col("p_state").isNull() | (F.col("p_state") == F.col("state"))),
+            cz,
+            (F.col("p_city") == F.col("_ccity")) & (F.col("p_state").isNull() | (F.col("p_state") == F.col("_cstate"))),
         )
-        .select("norm", "zip")
+        .select(*keep, F.col("_czip").alias("zip"))
         .distinct()
     )
     return by_zip.unionByName(by_city)
@@ -51,22 +53,25 @@ def locality(parsed: DataFrame, gaz: Gazetteer) -> DataFrame:
 def street_match(parsed: DataFrame, gaz: Gazetteer, max_edits: int = 2) -> DataFrame:
     """Closest street names of each address in its locality: ``norm, zip, street_norm, edits``.
 
-    Exact names are found by an equi-join on (zip, street). Only addresses
-    without an exact name anywhere in their locality go on to the fuzzy step,
-    which joins deletion variants (an exact blocking key for edit distance) and
-    keeps the pairs at the address's smallest distance.
+    Exact names come from one left equi-join on (zip, street), which also
+    tells, per address, whether any locality ZIP has the exact name. Only
+    addresses without one go on to the fuzzy step, which joins deletion
+    variants (an exact blocking key for edit distance) and keeps the pairs at
+    the address's smallest distance.
     """
-    with_street = parsed.filter(F.col("p_street").isNotNull()).select("norm", "p_street")
-    loc = locality(parsed.filter(F.col("p_street").isNotNull()), gaz).join(with_street, "norm")
-    streets = gaz.streets.select("zip", "street_norm")
-
-    exact = loc.join(streets.withColumnRenamed("street_norm", "p_street"), ["zip", "p_street"]).select(
+    loc = locality(parsed.filter(F.col("p_street").isNotNull()), gaz, keep=("norm", "p_street"))
+    streets = gaz.streets.select(F.col("zip").alias("_szip"), F.col("street_norm").alias("_sname"))
+    flagged = loc.join(
+        streets, (F.col("zip") == F.col("_szip")) & (F.col("p_street") == F.col("_sname")), "left"
+    ).select("norm", "zip", "p_street", F.col("_sname").isNotNull().alias("_exact"))
+    flagged = flagged.withColumn("_any", F.max("_exact").over(Window.partitionBy("norm")))
+    exact = flagged.filter(F.col("_exact")).select(
         "norm", "zip", F.col("p_street").alias("street_norm"), F.lit(0).alias("edits")
     )
     if max_edits <= 0:
         return exact
 
-    pending = loc.join(exact.select("norm").distinct(), "norm", "left_anti")
+    pending = flagged.filter(~F.col("_any")).select("norm", "zip", "p_street")
     # Streets cannot be within max_edits of a text whose length differs by more.
     bounds = gaz.streets.groupBy("zip").agg(
         F.min(F.length("street_norm")).alias("_minlen"), F.max(F.length("street_norm")).alias("_maxlen")
@@ -75,7 +80,9 @@ def street_match(parsed: DataFrame, gaz: Gazetteer, max_edits: int = 2) -> DataF
         F.length("p_street").between(F.col("_minlen") - max_edits, F.col("_maxlen") + max_edits)
     )
     left = pending.select("norm", "zip", "p_street", F.explode(deletion_variants("p_street", max_edits)).alias("_v"))
-    right = streets.select("zip", "street_norm", F.explode(deletion_variants("street_norm", max_edits)).alias("_v"))
+    right = gaz.streets.select(
+        "zip", "street_norm", F.explode(deletion_variants("street_norm", max_edits)).alias("_v")
+    )
     proposed = left.join(right, ["zip", "_v"]).select("norm", "zip", "p_street", "street_norm").dropDuplicates(
         ["norm", "zip", "street_norm"]
     )
