@@ -20,6 +20,9 @@ from geoframe.session import materialize
 
 NUMBER_BLOCK = 100  # house numbers per block in the segment range join
 
+# Parsed parts carried along with matches and candidates, so later steps need no join back.
+CARRIED = ("p_street", "p_number", "p_prenum", "p_zip", "p_city", "p_state")
+
 CANDIDATE_COLUMNS = (
     "norm", "segment_id", "street", "zip", "city", "state", "fips_county",
     "lat", "lon", "prenum", "number", "precision",
@@ -59,19 +62,19 @@ def street_match(parsed: DataFrame, gaz: Gazetteer, max_edits: int = 2) -> DataF
     variants (an exact blocking key for edit distance) and keeps the pairs at
     the address's smallest distance.
     """
-    loc = locality(parsed.filter(F.col("p_street").isNotNull()), gaz, keep=("norm", "p_street"))
+    loc = locality(parsed.filter(F.col("p_street").isNotNull()), gaz, keep=("norm", *CARRIED))
     streets = gaz.streets.select(F.col("zip").alias("_szip"), F.col("street_norm").alias("_sname"))
     flagged = loc.join(
         streets, (F.col("zip") == F.col("_szip")) & (F.col("p_street") == F.col("_sname")), "left"
-    ).select("norm", "zip", "p_street", F.col("_sname").isNotNull().alias("_exact"))
+    ).select("norm", "zip", *CARRIED, F.col("_sname").isNotNull().alias("_exact"))
     flagged = flagged.withColumn("_any", F.max("_exact").over(Window.partitionBy("norm")))
     exact = flagged.filter(F.col("_exact")).select(
-        "norm", "zip", F.col("p_street").alias("street_norm"), F.lit(0).alias("edits")
+        "norm", "zip", F.col("p_street").alias("street_norm"), F.lit(0).alias("edits"), *CARRIED
     )
     if max_edits <= 0:
         return exact
 
-    pending = flagged.filter(~F.col("_any")).select("norm", "zip", "p_street")
+    pending = flagged.filter(~F.col("_any")).select("norm", "zip", *CARRIED)
     # Streets cannot be within max_edits of a text whose length differs by more.
     bounds = gaz.streets.groupBy("zip").agg(
         F.min(F.length("street_norm")).alias("_minlen"), F.max(F.length("street_norm")).alias("_maxlen")
@@ -79,15 +82,15 @@ def street_match(parsed: DataFrame, gaz: Gazetteer, max_edits: int = 2) -> DataF
     pending = pending.join(bounds, "zip").filter(
         F.length("p_street").between(F.col("_minlen") - max_edits, F.col("_maxlen") + max_edits)
     )
-    left = pending.select("norm", "zip", "p_street", F.explode(deletion_variants("p_street", max_edits)).alias("_v"))
+    left = pending.select("norm", "zip", *CARRIED, F.explode(deletion_variants("p_street", max_edits)).alias("_v"))
     right = gaz.streets.select(
         "zip", "street_norm", F.explode(deletion_variants("street_norm", max_edits)).alias("_v")
     )
-    proposed = left.join(right, ["zip", "_v"]).select("norm", "zip", "p_street", "street_norm").dropDuplicates(
+    proposed = left.join(right, ["zip", "_v"]).select("norm", "zip", *CARRIED, "street_norm").dropDuplicates(
         ["norm", "zip", "street_norm"]
     )
     scored = proposed.select(
-        "norm", "zip", "street_norm", F.levenshtein("p_street", "street_norm", max_edits).alias("edits")
+        "norm", "zip", "street_norm", F.levenshtein("p_street", "street_norm", max_edits).alias("edits"), *CARRIED
     ).filter(F.col("edits").between(0, max_edits))
     best = scored.withColumn("_best", F.min("edits").over(Window.partitionBy("norm")))
     fuzzy = best.filter(F.col("edits") == F.col("_best")).drop("_best")
@@ -107,9 +110,9 @@ def range_interpolate(parsed: DataFrame, matches: DataFrame, gaz: Gazetteer) ->
     with precision ``street``. The segment lookup is a range join done as an
     equi-join on ``(zip, street_norm, number block)``.
     """
-    m = matches.join(parsed.select("norm", "p_street", "p_number", "p_prenum"), "norm").withColumn(
-        "_n", _house_number("p_number")
-    )
+    if "p_number" not in matches.columns:
+        matches = matches.join(parsed.select("norm", *CARRIED), "norm")
+    m = matches.withColumn("_n", _house_number("p_number"))
     seg = gaz.segments.filter(F.col("from_number").isNotNull() & F.col("to_number").isNotNull())
     lo = F.least("from_number", "to_number").cast("long")
     hi = F.greatest("from_number", "to_number").cast("long")
@@ -146,7 +149,7 @@ def range_interpolate(parsed: DataFrame, matches: DataFrame, gaz: Gazetteer) ->
         "norm", "segment_id", "street", "zip", "city", "state", "fips_county",
         axis("from_lat_u", "to_lat_u").alias("lat"), axis("from_lon_u", "to_lon_u").alias("lon"),
         F.col("p_prenum").alias("prenum"), F.col("p_number").alias("number"), F.lit("range").alias("precision"),
-        "city_norm", "street_norm", "edits", "p_street",
+        "city_norm", "street_norm", "edits", "p_street", "p_zip", "p_city", "p_state",
     )
     hit_keys = ranged.select("norm", "zip", "street_norm").distinct()
     misses = m.join(hit_keys, ["norm", "zip", "street_norm"], "left_anti")
@@ -160,7 +163,7 @@ def range_interpolate(parsed: DataFrame, matches: DataFrame, gaz: Gazetteer) ->
         F.col("_st_fips_county").alias("fips_county"), F.col("_st_lat").alias("lat"), F.col("_st_lon").alias("lon"),
         F.lit(None).cast("string").alias("prenum"), F.lit(None).cast("string").alias("number"),
         F.lit("street").alias("precision"), F.col("_st_city_norm").alias("city_norm"), "street_norm", "edits",
-        "p_street",
+        "p_street", "p_zip", "p_city", "p_state",
     )
     return ranged.unionByName(centred)
 
@@ -171,7 +174,8 @@ def area_fallback(parsed: DataFrame, matches: DataFrame, gaz: Gazetteer) -> Data
     place = ("zip", "city", "state", "fips_county", "lat", "lon", "city_norm")
     z = gaz.zips.select(*[F.col(c).alias("_z_" + c) for c in place])
     by_zip = unmatched.join(z, F.col("p_zip") == F.col("_z_zip")).select(
-        "norm", *[F.col("_z_" + c).alias(c) for c in place], F.lit("zip").alias("precision")
+        "norm", *[F.col("_z_" + c).alias(c) for c in place], F.lit("zip").alias("precision"),
+        "p_zip", "p_city", "p_state",
     )
     no_zip = unmatched.join(z.select("_z_zip"), F.col("p_zip") == F.col("_z_zip"), "left_anti")
     c = gaz.cities.select(*[F.col(x).alias("_c_" + x) for x in ("city_norm", "state", "city", "fips_county", "lat", "lon")])
@@ -182,6 +186,7 @@ def area_fallback(parsed: DataFrame, matches: DataFrame, gaz: Gazetteer) -> Data
         "norm", F.lit(None).cast("string").alias("zip"), F.col("_c_city").alias("city"), F.col("_c_state").alias("state"),
         F.col("_c_fips_county").alias("fips_county"), F.col("_c_lat").alias("lat"), F.col("_c_lon").alias("lon"),
         F.lit("city").alias("precision"), F.col("_c_city_norm").alias("city_norm"),
+        "p_zip", "p_city", "p_state",
     )
     out = by_zip.unionByName(by_city)
     return out.select(
@@ -189,7 +194,7 @@ def area_fallback(parsed: DataFrame, matches: DataFrame, gaz: Gazetteer) -> Data
         "zip", "city", "state", "fips_county", "lat", "lon",
         F.lit(None).cast("string").alias("prenum"), F.lit(None).cast("string").alias("number"), "precision",
         "city_norm", F.lit(None).cast("string").alias("street_norm"), F.lit(None).cast("int").alias("edits"),
-        F.lit(None).cast("string").alias("p_street"),
+        F.lit(None).cast("string").alias("p_street"), "p_zip", "p_city", "p_state",
     )
 
 
@@ -204,7 +209,9 @@ def score_candidates(parsed: DataFrame, candidates: DataFrame) -> DataFrame:
     edit distance; 0 on ZIP and city rows), plus 20 for a range hit and 15, 10
     and 5 for an equal ZIP, normalised city and state. NULL never counts as equal.
     """
-    c = candidates.join(parsed.select("norm", "p_zip", "p_city", "p_state"), "norm")
+    c = candidates
+    if "p_zip" not in c.columns:
+        c = c.join(parsed.select("norm", "p_zip", "p_city", "p_state"), "norm")
     longer = F.greatest(F.length("p_street"), F.length("street_norm"))
     street_pts = F.when(
         F.col("precision").isin("range", "street"), F.floor(F.lit(50) * (longer - F.col("edits")) / longer)
