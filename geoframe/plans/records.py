@@ -50,7 +50,7 @@ def approx_frequent_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.frequent_norms(table(spark, data_dir, "address_rows"))
 
 
-# Reference SQL (DuckDB dialect) over the tables registered as views under their names.
+# SQL stating the expected result (DuckDB dialect), over the tables registered as views under their names.
 
 DUPLICATE_SUBMISSIONS_SQL = """
 SELECT id, address, site_id, submitted_at, loaded_at, count(*) AS copies
