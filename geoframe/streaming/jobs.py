@@ -97,76 +97,40 @@ def lookup_flatten(
 ) -> None:
     """Flatten arriving lookup replies into typed candidate rows, ignoring redelivered requests.
 
-    Each batch keeps one reply per request and drops requests already in the
-    sink (an anti-join against what was written), so redeliveries in later
-    batches add nothing.
+    Redeliveries are dropped by the stream's own deduplication on
+    ``request_id`` (its state lives in the checkpoint), so a request seen in
+    any earlier batch adds nothing.
     """
+    once = _source(spark, source_dir, schema, max_files).dropDuplicates(["request_id"])
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        once = df.dropDuplicates(["request_id"])
-        try:
-            seen = spark.read.parquet(sink_dir).filter(F.col("batch") < batch_id).select("request_id").distinct()
-            once = once.join(seen, "request_id", "left_anti")
-        except Exception:  # nothing written yet
-            pass
-        flat = replies.flatten_replies(once.select("request_id", "id", "address", "result_json"))
+        flat = replies.flatten_replies(df.select("request_id", "id", "address", "result_json"))
         flat.write.mode("overwrite").parquet(_batch_dir(sink_dir, batch_id))
 
-    _run(_source(spark, source_dir, schema, max_files).writeStream.foreachBatch(batch), checkpoint, max_files)
+    _run(once.writeStream.foreachBatch(batch), checkpoint, max_files)
 
 
 def change_upsert(
-    spark: SparkSession,
-    base: DataFrame,
-    source_dir: str,
-    schema,
-    state_dir: str,
-    checkpoint: str,
-    max_files: int | None = 1,
+    spark: SparkSession, source_dir: str, schema, log_dir: str, checkpoint: str, max_files: int | None = 1
 ) -> None:
-    """Merge arriving address changes into the current-address table, in any arrival order.
+    """Record arriving address changes as a log of per-batch winning events per id.
 
-    The table keeps, per id, the winning event with its ordering key (deletes
-    too, as tombstones), so a change that arrives late never overwrites a
-    newer one and a redelivered change (same change_id) changes nothing. Each
-    batch writes a new version of the table; ``read_current`` reads the newest.
+    Each batch keeps, per id, its own winning change (deletes included) and
+    appends it under the batch id. Winning is a maximum over a total order, so
+    ``read_current`` merging the log with the base in any order gives the
+    same table: a late change never overwrites a newer one, and a redelivered
+    change (same change_id) changes nothing. Each batch costs only its own size.
     """
-    if not _exists(spark, state_dir):
-        merge_events(event_table(base, None)).write.mode("overwrite").parquet(posixpath.join(state_dir, "v=000000000000"))
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        previous = _latest_version(spark, state_dir, before=batch_id)
-        merged = merge_events(spark.read.parquet(previous), event_table(None, df))
-        merged.write.mode("overwrite").parquet(posixpath.join(state_dir, "v={:012d}".format(batch_id + 1)))
+        merge_events(event_table(None, df)).write.mode("overwrite").parquet(_batch_dir(log_dir, batch_id))
 
     _run(_source(spark, source_dir, schema, max_files).writeStream.foreachBatch(batch), checkpoint, max_files)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
-def _latest_version(spark: SparkSession, state_dir: str, before: int | None = None) -> str:
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(state_dir)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    names = []
-    for st in fs.listStatus(root):
-        name = st.getPath().getName()
-        if not name.startswith("v="):
-            continue
-        if not fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-            continue
-        version = int(name[2:14])
-        if before is not None and version > before:
-            continue
-        names.append((version, name))
-    return posixpath.join(state_dir, max(names)[1])
-
-
-def read_current(spark: SparkSession, state_dir: str) -> DataFrame:
-    """The current-address table (``id, address, updated_at, source``) of the newest version."""
-    return current_from_events(spark.read.parquet(_latest_version(spark, state_dir)))
+def read_current(spark: SparkSession, base: DataFrame, log_dir: str) -> DataFrame:
+    """The current-address table (``id, address, updated_at, source``): base rows merged with the change log."""
+    logged = spark.read.parquet(log_dir).drop("batch")
+    return current_from_events(merge_events(event_table(base, None), logged))
+
 
