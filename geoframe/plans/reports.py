@@ -20,7 +20,11 @@ def _thresholded(spark: SparkSession, data_dir: str, **kw) -> DataFrame:
 
 def geocode_status_by_site(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows per site and status (geocoded, below_threshold, no_match, error) with shares."""
-    return reports.status_by_site(_thresholded(spark, data_dir), table(spark, data_dir, "sites"))
+    rows = table(spark, data_dir, "address_rows")
+    gaz = Gazetteer.build(table(spark, data_dir, "street_segments"))
+    addresses = gc.address_dictionary(rows)
+    statuses = gc.threshold_results(addresses, gaz, 0.5)
+    return reports.status_counts_by_site(rows, addresses, statuses, table(spark, data_dir, "sites"))
 
 
 def geocode_precision_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
