@@ -16,12 +16,21 @@ from pyspark.sql import functions as F
 
 DEFAULT_HOT_ROWS = 200_000  # rows per key before a key is spread over salts
 DEFAULT_MAX_HOT_KEYS = 10_000  # hot keys broadcast at most
+DEFAULT_MAX_SALTS = 4_096  # salt values per hot key; more than a shuffle has partitions brings nothing
 
 
-def hot_keys(counts: DataFrame, key: str, count_col: str, hot_rows: int, max_hot_keys: int) -> DataFrame:
-    """Bounded table ``(key, _salts)`` of keys with at least ``hot_rows`` rows."""
+def hot_keys(
+    counts: DataFrame, key: str, count_col: str, hot_rows: int, max_hot_keys: int, max_salts: int = DEFAULT_MAX_SALTS
+) -> DataFrame:
+    """Bounded table ``(key, _salts)`` of keys with at least ``hot_rows`` rows.
+
+    At most ``max_hot_keys`` keys (the busiest), each spread over
+    ``ceil(rows / hot_rows)`` salts, at most ``max_salts``. The bounds only
+    limit how far a key is spread; every row is still joined.
+    """
     hot = counts.filter(F.col(count_col) >= hot_rows).orderBy(F.col(count_col).desc()).limit(max_hot_keys)
-    return hot.select(F.col(key).alias("_hot_key"), F.ceil(F.col(count_col) / F.lit(hot_rows)).cast("int").alias("_salts"))
+    salts = F.least(F.ceil(F.col(count_col) / F.lit(hot_rows)), F.lit(max_salts)).cast("int")
+    return hot.select(F.col(key).alias("_hot_key"), salts.alias("_salts"))
 
 
 def salted_join(
