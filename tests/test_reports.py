@@ -95,3 +95,51 @@ def test_points_lie_on_their_segments(spark, odd):
     out = reports.point_on_segment_check(spark, odd)
     assert out.count() > 0
     assert out.filter("not on_segment").count() == 0
+
+
+def _brute_candidates(odd_data):
+    rows, _, _, gaz, _ = odd_data
+    norms = collections.Counter(brute.normalize(r["address"]) for r in rows)
+    norms.pop(None, None)
+    return norms, {n: brute.candidates(n, gaz) for n in norms}
+
+
+def test_ambiguous_and_state_zip_mismatch(spark, odd, odd_data):
+    norms, cands = _brute_candidates(odd_data)
+    want = {n: (len(c), c[0]["score"], sorted({x["precision"] for x in c}), norms[n])
+            for n, c in cands.items() if len(c) > 1}
+    got = {r["norm"]: (r["candidates"], r["score"], list(r["precisions"]), r["rows"])
+           for r in reports.ambiguous_addresses(spark, odd).collect()}
+    assert got == want
+    gaz = odd_data[3]
+    zip_states = collections.defaultdict(set)
+    for s in gaz.segs:
+        zip_states[s["zip"]].add(s["state"])
+    want = {}
+    for n, c in norms.items():
+        p = brute.parse(n)
+        if p["zip"] and p["state"] and p["zip"] in zip_states and p["state"] not in zip_states[p["zip"]]:
+            want[n] = (p["zip"], p["state"], sorted(zip_states[p["zip"]]), c)
+    got = {r["norm"]: (r["zip"], r["state"], list(r["zip_states"]), r["rows"])
+           for r in reports.state_zip_mismatch(spark, odd).collect()}
+    assert got == want
+
+
+def test_quantiles_and_sampled_rates_within_tolerance(spark, odd, odd_data):
+    rows, _, _, _, thr = odd_data
+    scores = collections.defaultdict(list)
+    status = collections.defaultdict(list)
+    for r in thr:
+        if r["score"] is not None:
+            scores[r["site_id"]].append(r["score"])
+        status[r["site_id"]].append(r["status"] == "geocoded")
+    for r in reports.approx_score_quantiles(spark, odd).collect():
+        s = sorted(scores[r["site_id"]])
+        assert r["scored"] == len(s)
+        for q, v in ((0.5, r["p50"]), (0.9, r["p90"])):
+            positions = [i for i, x in enumerate(s) if x == v]
+            assert positions and min(abs(i - q * len(s)) for i in positions) <= max(1.0, 0.01 * len(s))
+    for r in reports.match_rate_estimate(spark, odd).collect():
+        exact = sum(status[r["site_id"]]) / len(status[r["site_id"]])
+        assert abs(r["share"] - exact) <= 4 * math.sqrt(0.25 / r["sampled"]) + 0.01
+        assert r["low"] <= r["share"] <= r["high"]
