@@ -37,21 +37,20 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 6
             .agg(F.min("nl").alias("nl"))
         )
         step = labels.join(nbr, labels["node"] == nbr["src"], "left").select(
-            "node", F.least(F.col("label"), F.coalesce(F.col("nl"), F.col("label"))).alias("label")
+            "node",
+            F.col("label").alias("old"),
+            F.least(F.col("label"), F.coalesce(F.col("nl"), F.col("label"))).alias("label"),
         )
         hop = step.select(F.col("node").alias("_n"), F.col("label").alias("_l"))
         jumped = step.join(hop, step["label"] == hop["_n"], "left").select(
-            "node", F.least(F.col("label"), F.coalesce(F.col("_l"), F.col("label"))).alias("label")
+            "node",
+            F.least(F.col("label"), F.coalesce(F.col("_l"), F.col("label"))).alias("label"),
+            "old",
         )
-        new = materialize(jumped, "labels")
-        changed = (
-            new.join(labels.select("node", F.col("label").alias("old")), "node")
-            .filter(F.col("label") != F.col("old"))
-            .limit(1)
-            .count()
-        )
-        labels = new
-        if changed == 0:
+        # labels only decrease, so a round changed something exactly when some label fell
+        new = materialize(jumped.withColumn("changed", F.col("label") < F.col("old")).drop("old"), "labels")
+        labels = new.drop("changed")
+        if new.filter(F.col("changed")).limit(1).count() == 0:
             return labels.select("node", F.col("label").alias("component"))
     raise RuntimeError("connected components did not converge in {} rounds".format(max_rounds))
 
