@@ -143,3 +143,44 @@ def test_quantiles_and_sampled_rates_within_tolerance(spark, odd, odd_data):
         exact = sum(status[r["site_id"]]) / len(status[r["site_id"]])
         assert abs(r["share"] - exact) <= 4 * math.sqrt(0.25 / r["sampled"]) + 0.01
         assert r["low"] <= r["share"] <= r["high"]
+
+
+def _valid_segments(segs, counties):
+    content = ["street", "zip", "city", "state", "fips_county", "prenum", "from_number", "to_number",
+               "from_lat", "from_lon", "to_lat", "to_lon"]
+    first = {}
+    for s in sorted(segs, key=lambda s: s["segment_id"]):
+        first.setdefault(tuple(s[c] for c in content), s["segment_id"])
+    out = []
+    for s in segs:
+        ok = s["from_number"] is not None and s["to_number"] is not None
+        ok &= len(s["zip"]) == 5 and s["zip"].isascii() and s["zip"].isdigit()
+        ok &= len(s["state"]) == 2 and s["state"].isascii() and s["state"].isalpha() and s["state"].isupper()
+        f = s["fips_county"]
+        ok &= len(f) == 5 and f.isascii() and f.isdigit() and f in counties
+        ok &= all(not math.isnan(v) and abs(v) <= 90 for v in (s["from_lat"], s["to_lat"]))
+        ok &= all(not math.isnan(v) and abs(v) <= 180 for v in (s["from_lon"], s["to_lon"]))
+        ok &= not (s["from_lat"] == s["to_lat"] and s["from_lon"] == s["to_lon"])
+        ok &= first[tuple(s[c] for c in content)] == s["segment_id"]
+        if ok:
+            out.append(s)
+    return out
+
+
+def test_update_diff(spark, odd, odd_data):
+    rows, segs, counties, gaz, _ = odd_data
+    norms = collections.Counter(brute.normalize(r["address"]) for r in rows)
+    norms.pop(None, None)
+    probe = [{"address": n} for n in sorted(norms)]
+    old = brute.threshold(probe, gaz)
+    new = brute.threshold(probe, brute.Gaz(_valid_segments(segs, counties)))
+    fields = ("status", "precision", "score", "lat", "lon")
+    want = {}
+    for o, n in zip(old, new):
+        if any(o[f] != n[f] for f in fields):
+            want[o["address"]] = tuple(o[f] for f in fields) + tuple(n[f] for f in fields) + (norms[o["address"]],)
+    got = {}
+    for r in reports.gazetteer_update_diff(spark, odd).collect():
+        got[r["norm"]] = (r["old_status"], r["old_precision"], r["old_score"], r["old_lat"], r["old_lon"],
+                          r["new_status"], r["new_precision"], r["new_score"], r["new_lat"], r["new_lon"], r["rows"])
+    assert got == want
