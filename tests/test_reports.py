@@ -184,3 +184,58 @@ def test_update_diff(spark, odd, odd_data):
         got[r["norm"]] = (r["old_status"], r["old_precision"], r["old_score"], r["old_lat"], r["old_lon"],
                           r["new_status"], r["new_precision"], r["new_score"], r["new_lat"], r["new_lon"], r["rows"])
     assert got == want
+
+
+def _their_best(text):
+    import json
+    import re as _re
+
+    try:
+        value = json.loads(text)
+    except Exception:
+        return None
+    if not isinstance(value, list) or not all(isinstance(o, dict) for o in value):
+        return None
+    best = None
+    for pos, obj in enumerate(value):
+        vals = {k: (v if v is None or isinstance(v, str) else json.dumps(v)) for k, v in obj.items()}
+
+        def num(k):
+            v = vals.get(k)
+            ok = v is not None and _re.match(r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$", v)
+            return float(v.strip()) if ok else None
+
+        lat, lon, score = num("lat"), num("lon"), num("score")
+        if lat is None or lon is None:
+            continue
+        key = (score is not None, score if score is not None else 0.0, -pos)
+        if best is None or key > best[0]:
+            best = (key, lat, lon, vals.get("zip"))
+    return best
+
+
+def test_lookup_agreement(spark, odd, odd_data):
+    _, _, _, gaz, _ = odd_data
+    replies = {r["request_id"]: r.asDict() for r in spark.read.parquet(odd + "/lookup_results.parquet").collect()}
+    want = {}
+    for rid, r in replies.items():
+        theirs = _their_best(r["result_json"]) if r["result_json"] is not None else None
+        norm = brute.normalize(r["address"]) if r["address"] is not None else None
+        if theirs is None or norm is None:
+            continue
+        cs = brute.candidates(norm, gaz)
+        if not cs:
+            continue
+        cs.sort(key=lambda c: (-c["score"], brute._nulls_last(c["state"]), brute._nulls_last(c["zip"]),
+                               brute._nulls_last(c["street"]), (c["segment_id"] is None, c["segment_id"] or 0)))
+        ours = cs[0]
+        want[rid] = (theirs[1], theirs[2], ours["lat"], ours["lon"], theirs[3] is not None and theirs[3] == ours["zip"])
+    got = {r["request_id"]: (r["their_lat"], r["their_lon"], r["our_lat"], r["our_lon"], r["same_zip"], r["distance_m"])
+           for r in reports.lookup_vs_geocode_agreement(spark, odd).collect()}
+    assert set(got) == set(want)
+    for rid, w in want.items():
+        g = got[rid]
+        assert g[:5] == w
+        p1, p2 = math.radians(w[0]), math.radians(w[2])
+        a = math.sin((p2 - p1) / 2) ** 2 + math.cos(p1) * math.cos(p2) * math.sin(math.radians(w[3] - w[1]) / 2) ** 2
+        assert abs(g[5] - 2 * 6371008.8 * math.asin(min(1.0, math.sqrt(a)))) < 1e-6
