@@ -15,6 +15,7 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from geoframe.functions.calendar import utc_day
 from geoframe.operators import geocode as gc
 from geoframe.operators import replies
 from geoframe.operators.gazetteer import Gazetteer
@@ -74,7 +75,7 @@ def site_daily_counts(
     """
     rows = _source(spark, source_dir, schema, max_files)
     late = F.col("loaded_at") > F.col("submitted_at") + F.expr("INTERVAL " + LATE_AFTER)
-    agg = rows.groupBy("site_id", F.to_date("submitted_at").alias("day")).agg(
+    agg = rows.groupBy("site_id", utc_day("submitted_at").alias("day")).agg(
         F.sum(F.when(late, 0).otherwise(1)).cast("long").alias("rows"),
         F.sum(F.when(late, 1).otherwise(0)).cast("long").alias("late"),
     )
