@@ -81,3 +81,17 @@ def test_three_lookup_forms_agree(df):
     got = [(r["request_id"], r["lat"], r["error"]) for r in flat.collect()]
     assert (10, 42.5, None) in got and (8, None, "invalid result") in got
     assert len(got) == sum(len(v) for v in ea.values())
+
+
+def test_lookup_called_once_per_row_through_explode(spark):
+    calls = spark.sparkContext.accumulator(0)
+
+    def counted(text):
+        calls.add(1)
+        return [{"zip": "01001"}, {"zip": "01002"}] if text.split()[0].endswith("1") else []
+
+    rows = spark.createDataFrame([(str(i), "{} Main St".format(i)) for i in range(40)], "id string, address string")
+    with_cands = lookup.lookup_udf(rows.repartition(4), "address", counted)
+    out = replies.explode_results(with_cands).filter("candidate is not null")
+    assert out.count() == 8
+    assert calls.value == 40
