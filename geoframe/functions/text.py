@@ -41,9 +41,6 @@ STATE_CODES: tuple[str, ...] = (
     "SC", "SD", "TN", "TX", "UT", "VT", "VA", "WA", "WV", "WI", "WY", "DC",
 )
 
-HOUSE_NUMBER = r"^[A-Z]?[0-9]{1,6}$"
-
-
 @functools.lru_cache(maxsize=1)
 def _fold_table() -> tuple[str, str]:
     """Translate table for accent folding, derived from Unicode data.

@@ -27,7 +27,6 @@ from geoframe.schema import CANDIDATE_FIELDS, RESULT_FIELDS, RESULT_TYPES
 from geoframe.session import materialize
 
 EMPTY_ADDRESS = "empty address"
-STATUSES = ("geocoded", "below_threshold", "no_match", "error")
 
 
 def distinct_addresses(rows: DataFrame, col: str = "address") -> DataFrame:

@@ -13,15 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geoframe.operators import geocode as gc
-from geoframe.operators import lookup, replies
+from geoframe.operators import gazetteer, lookup, replies
 from geoframe.operators.gazetteer import Gazetteer
 from geoframe.operators.records import apply_changes
 from geoframe.schema import RESULT_FIELDS
+from geoframe.session import materialize
 from geoframe.sources import io
 
-RESULT_COLUMNS = ["id", "address", *RESULT_FIELDS]
-
-
 def _gaz(segments: DataFrame | Gazetteer) -> Gazetteer:
     return segments if isinstance(segments, Gazetteer) else Gazetteer.build(segments)
 
@@ -107,6 +105,20 @@ def lookup_partitions_to_table(
     return io.table_replace(lookup.lookup_partitions(df, col, fn, keep=keep), dst, path=path)
 
 
+def publish_validated_gazetteer(
+    segments: DataFrame, counties: DataFrame, clean_path: str, quarantine_path: str
+) -> DataFrame:
+    """Validate the street segments and write the clean ones and the quarantined ones (with reasons).
+
+    Both folders are replaced. Returns the per-segment validation rows.
+    """
+    checks = materialize(gazetteer.validate(segments, counties), "validation")
+    clean, quarantine = gazetteer.split_valid(segments, checks)
+    clean.write.mode("overwrite").parquet(clean_path)
+    quarantine.write.mode("overwrite").parquet(quarantine_path)
+    return checks
+
+
 # --- incremental runs -------------------------------------------------------
 
 def _read_mark(spark: SparkSession, state_path: str):

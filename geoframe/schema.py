@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
     DoubleType,
@@ -45,11 +43,3 @@ RESULT_SCHEMA = StructType(
     ]
 )
 
-
-def null_results(prefix: str = "", error: Column | None = None) -> list[Column]:
-    """Typed NULL result columns, with an optional error message."""
-    cols = []
-    for name, kind in RESULT_TYPES.items():
-        value = error if (name == "error" and error is not None) else F.lit(None)
-        cols.append(value.cast(kind).alias(prefix + name))
-    return cols

@@ -69,3 +69,19 @@ def test_geocode_refuses_result_column_without_prefix(spark):
                                      "from_lat double, from_lon double, to_lat double, to_lon double")
     with pytest.raises(ValueError):
         geocode(rows, segs)
+
+
+def test_validated_gazetteer_is_split_into_clean_and_quarantine(spark, odd, tmp_dir):
+    from geoframe.plans import jobs
+
+    segs = spark.read.parquet(odd + "/street_segments.parquet")
+    counties = spark.read.parquet(odd + "/counties.parquet")
+    clean_path, bad_path = os.path.join(tmp_dir, "clean"), os.path.join(tmp_dir, "quarantine")
+    checks = jobs.publish_validated_gazetteer(segs, counties, clean_path, bad_path)
+    clean, bad = spark.read.parquet(clean_path), spark.read.parquet(bad_path)
+    assert clean.count() + bad.count() == segs.count()
+    assert clean.count() == checks.filter("valid").count()
+    assert bad.filter("size(reasons) = 0").count() == 0
+    assert {r[0] for r in clean.select("segment_id").collect()} == {
+        r[0] for r in checks.filter("valid").select("segment_id").collect()
+    }
