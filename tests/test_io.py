@@ -85,3 +85,14 @@ def test_validated_gazetteer_is_split_into_clean_and_quarantine(spark, odd, tmp_
     assert {r[0] for r in clean.select("segment_id").collect()} == {
         r[0] for r in checks.filter("valid").select("segment_id").collect()
     }
+
+
+def test_geocode_with_prefix_keeps_input_columns(spark):
+    from geoframe.operators.geocode import geocode
+    from tests.test_text import SEGMENT_SCHEMA, SEGMENTS
+
+    rows = spark.createDataFrame([("1", "3333 Burnet Ave Cincinnati OH 45229", "input zip")],
+                                 "id string, address string, zip string")
+    out = geocode(rows, spark.createDataFrame(SEGMENTS, SEGMENT_SCHEMA), prefix="geo_").collect()
+    assert len(out) == 1 and out[0]["zip"] == "input zip" and out[0]["geo_zip"] == "45229"
+    assert out[0]["geo_precision"] == "range" and out[0]["geo_score"] == 1.0
