@@ -9,8 +9,9 @@ logarithm of the component diameter rather than the diameter itself.
 
 Each round is a few joins and one aggregation; the labels are written to the
 shared checkpoint folder between rounds, so lineage stays one round long and a
-lost executor only repeats the current round. The driver loop runs over rounds,
-not over data.
+lost executor only repeats the current round. A node or label with very many
+rows is only ever on the repeated side of a join with a unique side, which
+adaptive execution splits. The driver loop runs over rounds, not over data.
 """
 
 from __future__ import annotations
@@ -18,41 +19,42 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from geoframe.session import materialize
+from geoframe.session import Workspace
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 60) -> DataFrame:
+def connected_components(nodes: DataFrame | None, edges: DataFrame) -> DataFrame:
     """``(node, component)`` for every node; ``component`` is the smallest node of its component.
 
     ``nodes`` has one column ``node``; ``edges`` has ``src`` and ``dst`` (any
     direction, self-loops and repeats allowed) between nodes of ``nodes``.
+    Without ``nodes``, the nodes are those that the edges name.
     """
-    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    adj = materialize(both.filter(F.col("src") != F.col("dst")).distinct(), "edges")
-    labels = materialize(nodes.select("node", F.col("node").alias("label")).distinct(), "labels")
-    for _ in range(max_rounds):
+    own = Workspace(edges.sparkSession)
+    both = edges.select(F.explode(F.array(F.struct("src", "dst"), F.struct(F.col("dst").alias("src"), F.col("src").alias("dst")))).alias("e"))
+    adj = own.write(both.select("e.src", "e.dst").distinct(), "edges")
+    ids = adj.select(F.col("src").alias("node")) if nodes is None else nodes.select("node")
+    first = adj.groupBy("src").agg(F.min("dst").alias("nl"))
+    start = ids.distinct().join(first, F.col("node") == F.col("src"), "left")
+    labels = own.write(start.select("node", F.least("node", F.coalesce("nl", "node")).alias("label")), "labels")
+    while True:
         nbr = (
             adj.join(labels.select(F.col("node").alias("dst"), F.col("label").alias("nl")), "dst")
             .groupBy("src")
             .agg(F.min("nl").alias("nl"))
         )
-        step = labels.join(nbr, labels["node"] == nbr["src"], "left").select(
-            "node",
-            F.col("label").alias("old"),
-            F.least(F.col("label"), F.coalesce(F.col("nl"), F.col("label"))).alias("label"),
-        )
-        hop = step.select(F.col("node").alias("_n"), F.col("label").alias("_l"))
-        jumped = step.join(hop, step["label"] == hop["_n"], "left").select(
-            "node",
-            F.least(F.col("label"), F.coalesce(F.col("_l"), F.col("label"))).alias("label"),
-            "old",
+        hop = labels.select(F.col("node").alias("_n"), F.col("label").alias("_l"))
+        step = (
+            labels.join(nbr, labels["node"] == nbr["src"], "left")
+            .join(hop, F.col("label") == F.col("_n"), "left")
+            .select("node", F.col("label").alias("old"), F.least("label", F.coalesce("nl", "label"), F.coalesce("_l", "label")).alias("label"))
         )
         # labels only decrease, so a round changed something exactly when some label fell
-        new = materialize(jumped.withColumn("changed", F.col("label") < F.col("old")).drop("old"), "labels")
-        labels = new.drop("changed")
-        if new.filter(F.col("changed")).limit(1).count() == 0:
+        new = own.write(step.select("node", "label", (F.col("label") < F.col("old")).alias("changed")), "labels")
+        own.drop(labels)
+        labels = new
+        if new.filter("changed").isEmpty():
+            own.drop(adj)
             return labels.select("node", F.col("label").alias("component"))
-    raise RuntimeError("connected components did not converge in {} rounds".format(max_rounds))
 
 
 def with_component_size(components: DataFrame) -> DataFrame:

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import posixpath
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,8 +22,9 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder of this session.
 
     Uses the folder already set on the SparkContext, else the cluster's
-    ``spark.checkpoint.dir`` setting. Only when neither is set does it fall
-    back to a folder inside the SQL warehouse (where managed tables live).
+    ``spark.checkpoint.dir`` setting. When neither is set, a local session
+    falls back to a folder inside the SQL warehouse; on a cluster that folder
+    may be the driver's own disk, so there a missing setting is an error.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -29,24 +32,85 @@ def checkpoint_dir(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
     if not configured:
-        warehouse = spark.conf.get("spark.sql.warehouse.dir")
-        configured = posixpath.join(warehouse, "_checkpoints")
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+        configured = posixpath.join(spark.conf.get("spark.sql.warehouse.dir"), "_checkpoints")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
 
 
-def materialize(df: DataFrame, name: str = "table") -> DataFrame:
-    """Write ``df`` as Parquet under the shared checkpoint folder and read it back.
+class Workspace:
+    """One folder of intermediate tables under the shared checkpoint folder.
+
+    The folder's name is new for each workspace, so concurrent jobs never
+    share one, and only folders made here are ever deleted.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self.spark = spark
+        self.root = posixpath.join(checkpoint_dir(spark), "geoframe-{}".format(uuid.uuid4().hex))
+        self._count = 0
+        _OPEN.append(self)
+
+    def write(self, df: DataFrame, name: str = "table") -> DataFrame:
+        """Write ``df`` as Parquet and read it back.
+
+        Cuts the lineage: a lost executor re-reads the written copy instead of
+        replaying the upstream plan, and later plans stay small.
+        """
+        self._count += 1
+        path = posixpath.join(self.root, "{}-{}".format(name, self._count))
+        df.write.parquet(path)
+        back = self.spark.read.schema(df.schema).parquet(path)
+        back.workspace_path = path
+        return back
+
+    def drop(self, *tables: DataFrame) -> None:
+        """Delete tables of this workspace that nothing will read again."""
+        for table in tables:
+            self._delete(table.workspace_path)
+
+    def release(self) -> None:
+        """Delete the whole folder; DataFrames that read it stop working."""
+        self._delete(self.root)
+        if self in _OPEN:
+            _OPEN.remove(self)
+
+    def _delete(self, path: str) -> None:
+        target = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+        target.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(target, True)
 
-    Cuts the lineage (a lost executor re-reads the written copy instead of
-    replaying the upstream plan) and keeps later plans small when one
-    intermediate table feeds many branches. One write job, no recomputation;
-    each call writes a new folder, so concurrent jobs never share one.
+
+_OPEN: list[Workspace] = []
+_ACTIVE: list[Workspace] = []
+
+
+@contextmanager
+def workspace(spark: SparkSession) -> Iterator[Workspace]:
+    """Intermediate tables made inside the block go to one folder, deleted at its end."""
+    own = Workspace(spark)
+    _ACTIVE.append(own)
+    try:
+        yield own
+    finally:
+        _ACTIVE.remove(own)
+        own.release()
+
+
+def release_intermediate(spark: SparkSession) -> None:
+    """Delete every intermediate table this process has made for ``spark``.
+
+    Lazy queries read their intermediate tables when their result is used;
+    call this once the results are written.
     """
-    spark = df.sparkSession
-    path = posixpath.join(checkpoint_dir(spark), "geoframe", "{}-{}".format(name, uuid.uuid4().hex))
-    df.write.parquet(path)
-    return spark.read.parquet(path)
+    for own in [w for w in _OPEN if w.spark is spark and w not in _ACTIVE]:
+        own.release()
+
+
+def materialize(df: DataFrame, name: str = "table") -> DataFrame:
+    """Write ``df`` to the active workspace, or a new one, and read it back."""
+    own = _ACTIVE[-1] if _ACTIVE else Workspace(df.sparkSession)
+    return own.write(df, name)
 
 
 def apply_recommended_conf(spark: SparkSession) -> None:
