@@ -147,6 +147,8 @@ def find_matches(texts: pa.Array, test: Windows) -> tuple[np.ndarray, dict[int,
     high = search(words, suffixes, test.words, test.sizes, after=True)
     starts = place[suffixes[_ranges(low, high)]]
     window = np.repeat(np.arange(len(low)), high - low)
+    if not len(window):
+        return counts, found
     ends = np.cumsum(counts)
     text = np.searchsorted(ends, starts, "right")
     owners = _ranges(test.owner_at[window], test.owner_at[window + 1])

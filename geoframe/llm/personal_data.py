@@ -88,12 +88,14 @@ DIGIT_WORDS = {
 _DIGIT = "(?:{})".format("|".join(sorted(DIGIT_WORDS, key=len, reverse=True)))
 _DOT = "(?:dot|punkt|point|punto)"
 _NAME = "[A-Za-z0-9-]+"
+# last parts of addresses that spelled-out ones must have, since "at" and "dot" are plain words too
+_LAST = "(?:com|org|net|edu|gov|mil|info|biz|io|ai|app|dev|co|eu|uk|us|ca|au|de|at|ch|fr|be|es|mx|ar|it|nl)"
 _OPEN, _SHUT = r"[ \t]*[\[({<][ \t]*", r"[ \t]*[\])}>][ \t]*"
 _RULES = re.compile(
     "|".join([
         r"(?P<digits>\b(?:plus[ -]+)?{0}(?:[ -]+{0}){{2,}}\b)".format(_DIGIT),
-        r"(?P<at>{0}(?:at|@|arroba){1}|[ \t]+at[ \t]+(?={2}(?:[ \t]+{3}[ \t]+{2})+))".format(_OPEN, _SHUT, _NAME, _DOT),
-        r"(?P<dot>{0}(?:{1}|\.){2}|(?<=[A-Za-z0-9])[ \t]+{1}[ \t]+(?=[A-Za-z0-9]))".format(_OPEN, _DOT, _SHUT),
+        r"(?P<at>{0}(?:at|@|arroba){1}|[ \t]+at[ \t]+(?={2}(?:[ \t]+dot[ \t]+{2})*[ \t]+dot[ \t]+{3}\b))".format(_OPEN, _SHUT, _NAME, _LAST),
+        r"(?P<dot>{0}(?:{1}|\.){2}|(?<=[A-Za-z0-9])[ \t]+dot[ \t]+(?=[A-Za-z0-9]))".format(_OPEN, _DOT, _SHUT),
         r"(?P<other>[^\x00-\x7f])",
     ]),
     re.IGNORECASE,
@@ -101,7 +103,7 @@ _RULES = re.compile(
 _WORD = re.compile("plus|" + _DIGIT, re.IGNORECASE)
 _BRACKETED = re.compile(r"[\[({{<][ \t]*(?:at|@|arroba|\.|{0})[ \t]*[\])}}>]".format(_DOT), re.IGNORECASE)
 # words that a text must hold for the rules on words to matter ("un" is an article too, and no number is all ones)
-_SIGNAL_WORDS = (DIGIT_WORDS.keys() - {"un"}) | {"dot", "punkt", "point", "punto"}
+_SIGNAL_WORDS = (DIGIT_WORDS.keys() - {"un"}) | {"dot"}
 _HIDDEN = "­​‌‍⁠﻿"  # characters that are not seen
 
 

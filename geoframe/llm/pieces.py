@@ -61,6 +61,7 @@ class PieceTable:
         for b, i in enumerate(self.byte_ids):
             self.bytes_of[i] = bytes([b])
         self.bytes_of[library.unk_id()] = " ⁇ ".encode()
+        self.spaced = {i for i in plain if self.names[i].startswith(SPACE)}
 
     def _merge(self, text: str) -> tuple[list[str], tuple[str, str] | None]:
         """Plain merging of a short text, best rank first and leftmost among equals; used on pieces only."""
@@ -145,8 +146,9 @@ class PieceTable:
         return [i for part in parts for i in words[part]]
 
     def decode(self, ids: list[int]) -> str:
-        """The text of a list of ids."""
-        return b"".join(map(self.bytes_of.__getitem__, ids)).decode("utf-8", "sign_per_byte").removeprefix(" ")
+        """The text of a list of ids, without the space that encoding puts first."""
+        text = b"".join(map(self.bytes_of.__getitem__, ids)).decode("utf-8", "sign_per_byte")
+        return text[1:] if next((i for i in ids if self.bytes_of[i]), None) in self.spaced else text
 
 
 class _Words(dict):
