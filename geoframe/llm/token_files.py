@@ -18,6 +18,7 @@ import json
 import posixpath
 import re
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -34,7 +35,7 @@ BLOCK_IDS = 1 << 18
 CHECKPOINT_STEPS = 128
 PRECISION = 20  # frequencies sum to 2^20
 LOWEST = np.uint64(1 << 31)  # coder states stay in [2^31, 2^63)
-REMEMBERED = 700_000  # words kept in a worker's memory; all are dropped when it is full
+REMEMBERED = 600_000  # words kept in a worker's memory; all are dropped when it is full
 
 # ---- texts to ids ----
 
@@ -61,6 +62,8 @@ class WordIds(dict):
         own = [*range(33, 127), *range(161, 173), *range(174, 256)]  # bytes that byte-level vocabularies write as themselves
         others = [b for b in range(256) if b not in own]
         self.written = {b: chr(b) for b in own} | {b: chr(256 + i) for i, b in enumerate(others)}
+        self.line_break = self.whole("\n")
+        self.parts: dict[str, bytes] = {}  # words without the marks around them
 
     def whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32).tobytes()
@@ -69,19 +72,29 @@ class WordIds(dict):
         if word in ("", "\n") or word[-1].isspace() or word[0] == "\n" and word[1].isspace():
             packed = None
         elif word[0] == "\n":
-            packed = self.whole("\n") + self.whole(word[1:])
-        elif _PLAIN.fullmatch(word):
-            model = self.tokenizer.model
-            parts = (part.encode().decode("latin-1").translate(self.written) for part in _SPLIT.findall(" " + word))
-            packed = np.array([t.id for part in parts for t in model.tokenize(part)], np.uint32).tobytes()
+            packed = self.line_break + self.joined(word[1:])
         else:
-            packed = self.whole(" " + word)
+            packed = self.joined(" " + word)
         if len(word) <= 40:
             if len(self) >= REMEMBERED:
                 self.clear()
             self[word] = packed
         return packed
 
+    def joined(self, word: str) -> bytes:
+        """The ids of one word, with the space before it if any; simple words part by part."""
+        if not _PLAIN.fullmatch(word, word[0] == " "):
+            return self.whole(word)
+        return b"".join([self.parts.get(part) or self.part(part) for part in _SPLIT.findall(word)])
+
+    def part(self, part: str) -> bytes:
+        """The ids of letters, digits or marks alone, with the space before them."""
+        found = self.tokenizer.model.tokenize(part.encode().decode("latin-1").translate(self.written))
+        if len(self.parts) >= REMEMBERED:
+            self.parts.clear()
+        packed = self.parts[part] = array("I", [t.id for t in found]).tobytes()
+        return packed
+
     def encode(self, text: str) -> bytes:
         """The ids of a text as packed unsigned 32-bit numbers."""
         first, *rest = text.replace("\n", " \n").split(" ")
