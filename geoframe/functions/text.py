@@ -7,6 +7,7 @@ normaliser and the parser share one whole-stage-codegen span.
 from __future__ import annotations
 
 import functools
+import sys
 import unicodedata
 
 from pyspark.sql import Column, DataFrame
@@ -41,6 +42,10 @@ STATE_CODES: tuple[str, ...] = (
     "SC", "SD", "TN", "TX", "UT", "VT", "VA", "WA", "WV", "WI", "WY", "DC",
 )
 
+# Unicode categories of combining marks: without width, with width, enclosing.
+MARKS = ("Mn", "Mc", "Me")
+
+
 @functools.lru_cache(maxsize=1)
 def _fold_table() -> tuple[str, str]:
     """Translate table for accent folding, derived from Unicode data.
@@ -51,16 +56,16 @@ def _fold_table() -> tuple[str, str]:
     text that arrives already decomposed folds the same way.
     """
     source, target, marks = [], [], []
-    for code in range(0x80, 0x30000):
+    for code in range(0x80, sys.maxunicode + 1):
         ch = chr(code)
-        if unicodedata.category(ch) == "Mn":
+        if unicodedata.category(ch) in MARKS:
             marks.append(ch)
             continue
         decomposed = unicodedata.normalize("NFD", ch)
         base, rest = decomposed[0], decomposed[1:]
         if decomposed == ch or not ("A" <= base.upper() <= "Z" and base.isascii()):
             continue
-        if all(unicodedata.category(m) == "Mn" for m in rest):
+        if all(unicodedata.category(m) in MARKS for m in rest):
             source.append(ch)
             target.append(base.upper())
     return "".join(source) + "".join(marks), "".join(target)
@@ -78,7 +83,7 @@ def normalize(col: Column) -> Column:
     cleaned = F.trim(F.regexp_replace(folded, r"[^A-Z0-9]+", " "))
     mapping = F.create_map(*[F.lit(x) for kv in TOKEN_ABBREVIATIONS.items() for x in kv])
     tokens = F.transform(F.split(cleaned, " "), lambda t: F.coalesce(mapping[t], t))
-    return F.when(cleaned != "", F.array_join(tokens, " "))
+    return _nonempty(F.array_join(tokens, " "))  # evaluates the cleaned text once
 
 
 PARSED_FIELDS = ("prenum", "number", "street", "city", "state", "zip")
@@ -92,8 +97,8 @@ def _nonempty(col: Column) -> Column:
     return F.nullif(col, F.lit(""))
 
 
-def parse_columns(norm: Column) -> dict[str, Column]:
-    """Parts of a normalised address: prenum, number, street, city, state, zip.
+def with_parsed(df: DataFrame, norm_col: str = "norm", prefix: str = "p_") -> DataFrame:
+    """Add the parsed parts of ``norm_col`` as ``prefix``-named columns, in staged projections.
 
     Works from the right (a four-digit ZIP+4 extension after a five-digit
     token is dropped, then a final five-digit token is the ZIP, then a final
@@ -105,50 +110,8 @@ def parse_columns(norm: Column) -> dict[str, Column]:
     Without a suffix the rest is the street when a number was taken and the
     city otherwise. Every part is NULL when ``norm`` is NULL or the part is empty.
 
-    Each part is a few anchored regular expressions over the text, so the
-    expression stays small when the optimizer inlines it into pushed filters.
-    """
-    s1 = F.regexp_replace(norm, r"^((?:.+ )?[0-9]{5}) [0-9]{4}$", "$1")
-    zip_ = _nonempty(F.regexp_extract(s1, r"(?:^| )([0-9]{5})$", 1))
-    s2 = F.regexp_replace(s1, r"(?:^| )[0-9]{5}$", "")
-
-    state_tok = F.regexp_extract(s2, r"(?:^| )(" + _STATES + r")$", 1)
-    starts_with_number = s2.rlike(r"^" + _NUM + r"(?: |$)")
-    # every pattern here is linear in the text length (notes can be thousands of characters)
-    suffix_before_ct = F.regexp_replace(s2, r" CT$", "").rlike(r"(?:^| )(?:" + _SUF + r")(?: |$)")
-    has_state = (state_tok != "") & ((state_tok != "CT") | ~starts_with_number | suffix_before_ct)
-    state = F.when(has_state, state_tok)
-    s3 = F.when(has_state, F.regexp_replace(s2, r"(?:^| )[A-Z]{2}$", "")).otherwise(s2)
-
-    has_number = s3.rlike(r"^" + _NUM + r"(?: |$)")
-    prenum = _nonempty(F.regexp_extract(s3, r"^([A-Z])[0-9]{1,6}(?: |$)", 1))
-    number = _nonempty(F.regexp_extract(s3, r"^[A-Z]?([0-9]{1,6})(?: |$)", 1))
-    s4 = F.regexp_replace(s3, r"^" + _NUM + r"(?: |$)", "")
-
-    toks = F.split(s4, " ")
-    n = F.size(toks)
-    # 0-based position of the first suffix token after the first token
-    cut = F.array_min(F.transform(toks, lambda x, i: F.when((i > 0) & x.isin(*SUFFIXES), i)))
-    street = F.when(cut.isNotNull(), F.array_join(F.slice(toks, 1, cut + 1), " ")).when(has_number, _nonempty(s4))
-    city = F.when(
-        cut.isNotNull(), F.when(n > cut + 1, F.array_join(F.slice(toks, cut + 2, n - cut - 1), " "))
-    ).when(~has_number, _nonempty(s4))
-    return {
-        "prenum": prenum,
-        "number": number,
-        "street": street,
-        "city": city,
-        "state": state,
-        "zip": zip_,
-    }
-
-
-def with_parsed(df: DataFrame, norm_col: str = "norm", prefix: str = "p_") -> DataFrame:
-    """Add the parsed parts of ``norm_col`` as ``prefix``-named columns, in staged projections.
-
-    Same rules as ``parse_columns``. Each intermediate text is its own
-    projection, so it is computed once per row (subexpression elimination
-    does not reach into conditional branches). Use this where the result is
+    Each intermediate text is its own projection, so it is computed once per
+    row (subexpression elimination does not reach into conditional branches). Use this where the result is
     written out or aggregated; a filter placed directly on the output would be
     inlined back through the stages by the optimizer.
     """

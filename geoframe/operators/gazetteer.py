@@ -134,19 +134,19 @@ class Gazetteer:
 
     @classmethod
     def build(cls, segments: DataFrame) -> "Gazetteer":
-        """Prepare the segments (written once) and derive the lookup tables from them.
+        """Prepare the segments and derive the lookup tables from them, each written once.
 
-        The prepared segments feed several branches of a geocode plan; writing
-        them to the shared checkpoint folder keeps those plans small and lets a
+        They feed several branches of a geocode plan and every micro-batch of a
+        stream; writing them to the shared checkpoint folder keeps those plans small and lets a
         lost executor resume from the written copy.
         """
         prepared = materialize(prepare_segments(segments), "segments")
         return cls(
             segments=prepared,
-            streets=street_centres(prepared),
-            zips=zip_centres(prepared),
-            cities=city_centres(prepared),
-            city_zips=city_zips(prepared),
+            streets=materialize(street_centres(prepared), "streets"),
+            zips=materialize(zip_centres(prepared), "zips"),
+            cities=materialize(city_centres(prepared), "cities"),
+            city_zips=materialize(city_zips(prepared), "city_zips"),
         )
 
 

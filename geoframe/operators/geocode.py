@@ -22,7 +22,7 @@ from pyspark.sql import Window
 from geoframe.functions.text import PARSED_FIELDS, normalize, with_parsed
 from geoframe.operators.gazetteer import Gazetteer
 from geoframe.operators.matching import candidate_score
-from geoframe.operators.skew import DEFAULT_HOT_ROWS, salted_join
+from geoframe.operators.skew import salted_join
 from geoframe.schema import CANDIDATE_FIELDS, RESULT_FIELDS, RESULT_TYPES
 from geoframe.session import materialize
 
@@ -100,6 +100,13 @@ def _result_select(prefix: str, lat_lon_if=None):
     return cols
 
 
+def _to_rows(rows: DataFrame, col: str, addresses: DataFrame, results: DataFrame, hot_rows: float | None) -> DataFrame:
+    """Join per-text ``results`` back to the rows; rows of a hot text are told apart by their id where they have one."""
+    counts = addresses.select(F.col("address").alias(col), F.col("rows").alias("_rows"))
+    spread_by = ["id"] if "id" in rows.columns else None
+    return salted_join(rows, results.withColumnRenamed("address", col), col, counts, "_rows", "inner", hot_rows, spread_by)
+
+
 def address_results(addresses: DataFrame, gaz: Gazetteer, max_edits: int = 2) -> DataFrame:
     """Per distinct raw text: one row per kept candidate, or one error row.
 
@@ -125,7 +132,7 @@ def geocode(
     keep_unmatched: bool = False,
     prefix: str = "",
     max_edits: int = 2,
-    hot_rows: int = DEFAULT_HOT_ROWS,
+    hot_rows: float | None = None,
 ) -> DataFrame:
     """Geocode every row: input columns, then the twelve result fields.
 
@@ -147,16 +154,7 @@ def geocode(
         results = results.unionByName(
             unmatched.select("address", *[F.lit(None).cast(RESULT_TYPES[f]).alias("_r_" + f) for f in RESULT_FIELDS])
         )
-    keyed = rows.withColumn("_addr_key", F.col(col))
-    joined = salted_join(
-        keyed,
-        results.withColumnRenamed("address", "_addr_key"),
-        "_addr_key",
-        addresses.withColumnRenamed("address", "_addr_key"),
-        "rows",
-        "inner",
-        hot_rows=hot_rows,
-    )
+    joined = _to_rows(rows, col, addresses, results, hot_rows)
     return joined.select(*rows.columns, *_result_select(prefix))
 
 
@@ -188,7 +186,7 @@ def geocode_threshold(
     col: str = "address",
     prefix: str = "",
     max_edits: int = 2,
-    hot_rows: int = DEFAULT_HOT_ROWS,
+    hot_rows: float | None = None,
     keep_lat_lon: bool = False,
     keep_norm: bool = False,
 ) -> DataFrame:
@@ -204,16 +202,7 @@ def geocode_threshold(
     addresses = address_dictionary(rows, col)
     results = threshold_results(addresses, gaz, min_score, max_edits).drop("rows", "_segment_id")
     results = results.withColumnRenamed("norm", "_norm") if keep_norm else results.drop("norm")
-    keyed = rows.withColumn("_addr_key", F.col(col))
-    joined = salted_join(
-        keyed,
-        results.withColumnRenamed("address", "_addr_key"),
-        "_addr_key",
-        addresses.withColumnRenamed("address", "_addr_key"),
-        "rows",
-        "inner",
-        hot_rows=hot_rows,
-    )
+    joined = _to_rows(rows, col, addresses, results, hot_rows)
     keep = None if keep_lat_lon else (F.col("_status") == "geocoded")
     extra = [F.col("_norm").alias("norm")] if keep_norm else []
     return joined.select(

@@ -8,7 +8,7 @@ candidate for that row instead of failing the job:
   candidate-list column.
 * ``lookup_json_udf``: the function returns JSON text, decoded in Spark.
 * ``lookup_partitions``: the function is applied over Arrow batches of each
-  partition (``mapInPandas``), emitting flat typed candidate rows directly.
+  partition (``mapInArrow``), emitting flat typed candidate rows directly.
 
 This is the slow path by nature (Python per address); the built-in geocoder
 in ``geocode`` needs none of it.
@@ -19,7 +19,7 @@ from __future__ import annotations
 import re
 from collections.abc import Callable, Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -101,24 +101,25 @@ def lookup_partitions(df: DataFrame, col: str, fn: Callable[[str], list], keep=N
     The output does not depend on how the input is partitioned.
     """
     keep = list(keep) if keep is not None else [c for c in df.columns if c != col]
-    fields = [f for f in RESULT_SCHEMA.fields]
-    if not typed:
-        fields = [StructField(f.name, StringType()) for f in fields]
+    fields = RESULT_SCHEMA.fields if typed else [StructField(f, StringType()) for f in RESULT_FIELDS]
     schema = StructType([df.schema[c] for c in keep] + fields)
     safe = _safe_candidates(fn)
-    names = keep + RESULT_FIELDS
     source = df.select(*keep, F.col(col).alias("_lookup_in"))
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            out = []
-            for rec in pdf.itertuples(index=False):
-                base = list(rec[: len(keep)])
-                for cand in safe(rec[len(keep)]):
-                    vals = [cand.get(f) for f in RESULT_FIELDS]
-                    if typed:
-                        vals = [_typed(f, v) for f, v in zip(RESULT_FIELDS, vals)]
-                    out.append(base + vals)
-            yield pd.DataFrame(out, columns=names)
-
-    return source.mapInPandas(run, schema)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            row, found = [], []
+            for i, text in enumerate(batch.column(len(keep)).to_pylist()):
+                for cand in safe(text):
+                    row.append(i)
+                    found.append(cand)
+            results = []
+            for field in RESULT_FIELDS:
+                values = [cand.get(field) for cand in found]
+                number = typed and field in NUMERIC_FIELDS
+                results.append(pa.array([_typed(field, v) for v in values] if number else values, pa.float64() if number else pa.string()))
+            # kept columns stay in Arrow, so their values come out as they went in
+            kept = [batch.column(i).take(pa.array(row, pa.int64())) for i in range(len(keep))]
+            yield pa.RecordBatch.from_arrays(kept + results, keep + RESULT_FIELDS)
+
+    return source.mapInArrow(run, schema)

@@ -19,6 +19,7 @@ from geoframe.operators.gazetteer import Gazetteer
 from geoframe.session import materialize
 
 NUMBER_BLOCK = 100  # house numbers per block in the segment range join
+MAX_HOUSE_NUMBER = 999_999  # parsed house numbers have at most six digits
 
 # Parsed parts carried along with matches and candidates, so later steps need no join back.
 CARRIED = ("p_street", "p_number", "p_prenum", "p_zip", "p_city", "p_state")
@@ -83,7 +84,8 @@ def street_match(parsed: DataFrame, gaz: Gazetteer, max_edits: int = 2) -> DataF
         F.length("p_street").between(F.col("_minlen") - max_edits, F.col("_maxlen") + max_edits)
     )
     left = pending.select("norm", "zip", *CARRIED, F.explode(deletion_variants("p_street", max_edits)).alias("_v"))
-    right = gaz.streets.select(
+    # only streets of ZIPs that still have addresses to match
+    right = gaz.streets.join(pending.select("zip").distinct(), "zip", "left_semi").select(
         "zip", "street_norm", F.explode(deletion_variants("street_norm", max_edits)).alias("_v")
     )
     proposed = left.join(right, ["zip", "_v"]).select("norm", "zip", *CARRIED, "street_norm").dropDuplicates(
@@ -114,9 +116,10 @@ def range_interpolate(parsed: DataFrame, matches: DataFrame, gaz: Gazetteer) ->
         matches = matches.join(parsed.select("norm", *CARRIED), "norm")
     m = matches.withColumn("_n", _house_number("p_number"))
     seg = gaz.segments.filter(F.col("from_number").isNotNull() & F.col("to_number").isNotNull())
-    lo = F.least("from_number", "to_number").cast("long")
-    hi = F.greatest("from_number", "to_number").cast("long")
-    seg = seg.withColumn(
+    # only numbers that a parsed address can have, so a wrong range of millions is not listed block by block
+    lo = F.greatest(F.least("from_number", "to_number"), F.lit(0)).cast("long")
+    hi = F.least(F.greatest("from_number", "to_number"), F.lit(MAX_HOUSE_NUMBER)).cast("long")
+    seg = seg.filter(lo <= hi).withColumn(
         "_blk", F.explode(F.sequence(F.floor(lo / NUMBER_BLOCK).cast("long"), F.floor(hi / NUMBER_BLOCK).cast("long")))
     )
     mm = m.filter(F.col("_n").isNotNull()).withColumn("_blk", F.floor(F.col("_n") / NUMBER_BLOCK).cast("long"))

@@ -13,18 +13,34 @@ from pyspark.sql import functions as F
 
 from geoframe.operators.skew import salted_join
 from geoframe.schema import NUMERIC_FIELDS, RESULT_FIELDS, RESULT_TYPES
+from geoframe.session import materialize
 
 REPLY_TYPE = "array<map<string,string>>"
 INVALID_RESULT = "invalid result"
+# A JSON number outside strings, after anything that is neither a number nor a cut string. Numbers
+# are read as marked strings, since a JSON reader would respell them.
+NUMBER_OUTSIDE_STRINGS = (
+    r'\G([^"0-9-]*+(?:"[^"\\]*+(?:\\.[^"\\]*+)*+"[^"0-9-]*+)*+)(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?)'
+)
+NUMBER_MARK = "\ufdd0"  # a code point that never stands for a character
 DECIMAL_TEXT = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 
 
 def decode(col: Column) -> Column:
     """Reply text to a list of candidate maps; NULL when the text is not an array of objects.
 
-    String values are kept as is and other values become their JSON text.
+    String values are kept as is and other values become their JSON text, with
+    numbers spelled as they came (``1.50`` stays ``1.50``). Text after the array
+    and elements that are not objects make the reply undecodable.
     """
-    return F.from_json(col, REPLY_TYPE)
+    marked = F.regexp_replace(col, NUMBER_OUTSIDE_STRINGS, '$1"{}$2"'.format(NUMBER_MARK))
+    # the second field is only found when the array is the whole text
+    wrapped = F.concat(F.lit('{"reply":'), marked, F.lit(',"whole":"yes"}'))
+    options = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    parsed = F.from_json(wrapped, "reply {}, whole string".format(REPLY_TYPE), options)
+    reply = F.when((parsed["whole"] == "yes") & ~F.exists(parsed["reply"], F.isnull), parsed["reply"])
+    unmarked = '"?{}([-+.0-9eE]*)"?'.format(NUMBER_MARK)
+    return F.transform(reply, lambda c: F.transform_values(c, lambda _, v: F.regexp_replace(v, unmarked, "$1")))
 
 
 def parse_results(df: DataFrame, col: str = "result_json", out: str = "candidates") -> DataFrame:
@@ -68,16 +84,13 @@ def widen_results(df: DataFrame, col: str = "candidate", fields=RESULT_FIELDS, p
     return df.select(*keep, *[F.col(col)[f].alias(prefix + f) for f in fields])
 
 
-def widen_dynamic(df: DataFrame, col: str = "candidate", max_keys: int = 1000, prefix: str = "") -> DataFrame:
+def widen_dynamic(df: DataFrame, col: str = "candidate", prefix: str = "") -> DataFrame:
     """One text column per key seen in any map of ``col``, sorted by name.
 
     The distinct keys are aggregated in Spark; only the sorted key names reach
-    the driver, and more than ``max_keys`` of them is refused rather than cut.
+    the driver, as the header of the result.
     """
-    keys_df = df.select(F.explode(F.map_keys(col)).alias("k")).distinct().orderBy("k").limit(max_keys + 1)
-    keys = [r["k"] for r in keys_df.collect()]
-    if len(keys) > max_keys:
-        raise ValueError("more than {} distinct keys in {}".format(max_keys, col))
+    keys = sorted(r["k"] for r in df.select(F.explode(F.map_keys(col)).alias("k")).distinct().collect())
     return widen_results(df, col, keys, prefix)
 
 
@@ -119,7 +132,7 @@ def attach_results(
     """
     check_no_collision(rows, RESULT_FIELDS, "")
     cands = results.select(F.col(on).alias("_k"), *RESULT_FIELDS).distinct()
-    counts = rows.groupBy(F.col(on).alias("_k")).agg(F.count(F.lit(1)).alias("_n"))
+    counts = materialize(rows.groupBy(F.col(on).alias("_k")).agg(F.count(F.lit(1)).alias("_n")), "text_counts")
     keyed = rows.withColumn("_k", F.col(on))
     joined = salted_join(keyed, cands, "_k", counts, "_n", "left" if keep_unmatched else "inner")
     return joined.select(*rows.columns, *[F.col(f).cast(RESULT_TYPES[f]).alias(f) for f in RESULT_FIELDS])

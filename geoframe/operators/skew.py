@@ -2,35 +2,36 @@
 
 One address can recur in a third of all rows. A plain shuffle join would send
 all of them to one task, so hot keys are spread over several salt values: the
-row side gets a deterministic salt from a hash of the whole row, and the result
-side is replicated once per salt for hot keys only. The hot-key table is the
-top of an exact per-key count, bounded in size (``max_hot_keys``) before it is
-broadcast; keys beyond that bound are still joined exactly, just unsalted, and
-adaptive execution's skew-join splitting handles them.
+row side gets a deterministic salt from a hash of the row, and the result side
+is replicated once per salt for hot keys only. A key is hot when it holds more
+than one shuffle partition's even share of the rows. There are therefore fewer
+hot keys than shuffle partitions, whatever the size of the data, and their table
+is small enough to broadcast.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-DEFAULT_HOT_ROWS = 200_000  # rows per key before a key is spread over salts
-DEFAULT_MAX_HOT_KEYS = 10_000  # hot keys broadcast at most
-DEFAULT_MAX_SALTS = 4_096  # salt values per hot key; more than a shuffle has partitions brings nothing
 
+def fair_share(counts: DataFrame, count_col: str) -> float:
+    """Rows per shuffle partition if the rows counted in ``counts`` were dealt evenly."""
+    total = counts.agg(F.sum(count_col)).first()[0] or 0
+    return max(1.0, total / int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
-def hot_keys(
-    counts: DataFrame, key: str, count_col: str, hot_rows: int, max_hot_keys: int, max_salts: int = DEFAULT_MAX_SALTS
-) -> DataFrame:
-    """Bounded table ``(key, _salts)`` of keys with at least ``hot_rows`` rows.
 
-    At most ``max_hot_keys`` keys (the busiest), each spread over
-    ``ceil(rows / hot_rows)`` salts, at most ``max_salts``. The bounds only
-    limit how far a key is spread; every row is still joined.
-    """
-    hot = counts.filter(F.col(count_col) >= hot_rows).orderBy(F.col(count_col).desc()).limit(max_hot_keys)
-    salts = F.least(F.ceil(F.col(count_col) / F.lit(hot_rows)), F.lit(max_salts)).cast("int")
-    return hot.select(F.col(key).alias("_hot_key"), salts.alias("_salts"))
+def hot_keys(counts: DataFrame, key: str, count_col: str, hot_rows: float) -> DataFrame:
+    """``(_hot_key, _salts)`` of keys with more than ``hot_rows`` rows, one salt per ``hot_rows``."""
+    hot = counts.filter(F.col(count_col) > hot_rows)
+    return hot.select(F.col(key).alias("_hot_key"), F.ceil(F.col(count_col) / F.lit(hot_rows)).cast("int").alias("_salts"))
+
+
+def _hashable(rows: DataFrame) -> list[str]:
+    """Columns that Spark can hash: those without a map inside."""
+    return [f.name for f in rows.schema.fields if "map<" not in f.dataType.simpleString()]
 
 
 def salted_join(
@@ -40,33 +41,35 @@ def salted_join(
     counts: DataFrame,
     count_col: str,
     how: str = "inner",
-    hot_rows: int = DEFAULT_HOT_ROWS,
-    max_hot_keys: int = DEFAULT_MAX_HOT_KEYS,
+    hot_rows: float | None = None,
+    spread_by: Sequence[str] | None = None,
 ) -> DataFrame:
     """``rows`` joined to ``results`` on ``key`` (NULL matching NULL), hot keys salted.
 
-    ``counts`` holds ``key`` and its exact row count ``count_col``. The output
-    has the columns of ``rows`` followed by those of ``results`` except ``key``.
+    ``counts`` holds ``key`` and its exact row count ``count_col``; it is read
+    twice, so pass a written table. ``hot_rows`` defaults to ``fair_share``.
+    ``spread_by`` names the columns that tell rows of a hot key apart (all by
+    default). The output has the columns of ``rows`` followed by those of
+    ``results`` except ``key``.
     """
-    hot = F.broadcast(hot_keys(counts, key, count_col, hot_rows, max_hot_keys))
+    if hot_rows is None:
+        hot_rows = fair_share(counts, count_col)
+    hot = F.broadcast(hot_keys(counts, key, count_col, hot_rows))
     row_cols = rows.columns
+    spread = [rows["`{}`".format(c)] for c in (spread_by or _hashable(rows))]
+    kept = [rows["`{}`".format(c)] for c in row_cols]
     salted_rows = rows.join(hot, rows[key].eqNullSafe(hot["_hot_key"]), "left").select(
-        *[rows[c] for c in row_cols],
-        F.when(
-            F.col("_salts").isNotNull(), F.pmod(F.xxhash64(*[rows[c] for c in row_cols]), F.col("_salts"))
-        ).otherwise(F.lit(0)).cast("int").alias("_salt"),
+        *kept, F.coalesce(F.pmod(F.xxhash64(*spread), F.col("_salts")), F.lit(0)).cast("int").alias("_salt")
     )
     res_cols = [c for c in results.columns if c != key]
     r = results.withColumnRenamed(key, "_rkey")
     salted_results = r.join(hot, r["_rkey"].eqNullSafe(hot["_hot_key"]), "left").select(
         "_rkey",
         *res_cols,
-        F.explode(
-            F.when(F.col("_salts").isNotNull(), F.sequence(F.lit(0), F.col("_salts") - 1)).otherwise(F.array(F.lit(0)))
-        ).alias("_rsalt"),
+        F.explode(F.sequence(F.lit(0), F.coalesce(F.col("_salts"), F.lit(1)) - 1)).alias("_rsalt"),
     )
     cond: Column = salted_rows[key].eqNullSafe(salted_results["_rkey"]) & (
         salted_rows["_salt"] == salted_results["_rsalt"]
     )
     joined = salted_rows.join(salted_results, cond, how)
-    return joined.select(*[salted_rows[c] for c in row_cols], *[salted_results[c] for c in res_cols])
+    return joined.select(*[salted_rows["`{}`".format(c)] for c in row_cols], *[salted_results[c] for c in res_cols])

@@ -17,7 +17,7 @@ from geoframe.operators import gazetteer, lookup, replies
 from geoframe.operators.gazetteer import Gazetteer
 from geoframe.operators.records import apply_changes
 from geoframe.schema import RESULT_FIELDS
-from geoframe.session import materialize
+from geoframe.session import materialize, workspace
 from geoframe.sources import io
 
 def _gaz(segments: DataFrame | Gazetteer) -> Gazetteer:
@@ -25,9 +25,9 @@ def _gaz(segments: DataFrame | Gazetteer) -> Gazetteer:
 
 
 def csv_to_geocoded_csv(spark: SparkSession, src: str, dst: str, segments: DataFrame | Gazetteer) -> str:
-    """Geocode every row of the address CSV ``src`` and publish one CSV file at ``dst``."""
-    rows = io.csv_scan(spark, src).select("id", "address")
-    return io.csv_export(gc.geocode(rows, _gaz(segments)), dst)
+    """Geocode every row of the address CSV ``src`` and publish one CSV file at ``dst``, input columns first."""
+    with workspace(spark):
+        return io.csv_export(gc.geocode(io.csv_scan(spark, src), _gaz(segments)), dst)
 
 
 def csv_to_staging_table(spark: SparkSession, src: str, staging: str, path: str | None = None) -> DataFrame:
@@ -52,7 +52,8 @@ def table_to_geocoded_table(
     if src == dst:
         raise ValueError("source and results table must differ")
     rows = io.table_scan(spark, src)
-    return io.table_replace(gc.geocode(rows, _gaz(segments), prefix=prefix), dst, path=path)
+    with workspace(spark):
+        return io.table_replace(gc.geocode(rows, _gaz(segments), prefix=prefix), dst, path=path)
 
 
 def csv_to_geocoded_table(
@@ -73,26 +74,32 @@ def batch_geocode_threshold_csv(
     spark: SparkSession, src: str, dst_dir: str, segments: DataFrame | Gazetteer, min_score: float = 0.5
 ) -> str:
     """One CSV with one thresholded row per input row, named after the threshold; returns its path."""
-    rows = io.csv_scan(spark, src).select("id", "address")
-    out = gc.geocode_threshold(rows, _gaz(segments), min_score)
     name = "geocoded_min_score_{}.csv".format(str(min_score).replace(".", "_"))
-    return io.csv_export(out, posixpath.join(dst_dir, name))
+    with workspace(spark):
+        out = gc.geocode_threshold(io.csv_scan(spark, src), _gaz(segments), min_score)
+        return io.csv_export(out, posixpath.join(dst_dir, name))
 
 
 def lookup_udf_to_table(
-    df: DataFrame, col: str, fn: Callable[[str], list], dst: str, path: str | None = None
+    df: DataFrame, col: str, fn: Callable[[str], list], dst: str, path: str | None = None, keep=None
 ) -> DataFrame:
-    """Apply the caller's lookup once per row and write one text row per candidate to ``dst``."""
-    keep = [c for c in df.columns]
+    """Apply the caller's lookup once per row and write one text row per candidate to ``dst``.
+
+    ``keep`` names the input columns to write, all by default.
+    """
+    keep = keep or df.columns
     with_cands = lookup.lookup_udf(df, col, fn, "_cands")
     flat = replies.widen_results(replies.explode_results(with_cands, "_cands", pos="_pos", out="_c").drop("_pos"), "_c")
     return io.table_replace(flat.select(*keep, *RESULT_FIELDS), dst, path=path)
 
 
-def lookup_json_udf_csv_to_csv(spark: SparkSession, src: str, col: str, fn: Callable[[str], str], dst: str) -> str:
-    """Read a CSV, call a JSON-returning lookup once per row, flatten the replies, publish one CSV."""
+def lookup_json_udf_csv_to_csv(spark: SparkSession, src: str, col: str, fn: Callable[[str], str], dst: str, keep=None) -> str:
+    """Read a CSV, call a JSON-returning lookup once per row, flatten the replies, publish one CSV.
+
+    ``keep`` names the input columns to publish, all by default.
+    """
     rows = io.csv_scan(spark, src)
-    keep = rows.columns
+    keep = keep or rows.columns
     with_cands = lookup.lookup_json_udf(rows, col, fn, "_cands")
     flat = replies.widen_results(replies.explode_results(with_cands, "_cands", pos="_pos", out="_c").drop("_pos"), "_c")
     return io.csv_export(flat.select(*keep, *RESULT_FIELDS), dst)
@@ -121,12 +128,11 @@ def publish_validated_gazetteer(
 
 # --- incremental runs -------------------------------------------------------
 
-def _read_mark(spark: SparkSession, state_path: str):
-    try:
-        got = spark.read.parquet(state_path).agg(F.max("high_mark")).first()
-    except Exception:  # no state yet: nothing processed
+def _read_mark(spark: SparkSession, state_path: str) -> int | None:
+    """The stored high mark in microseconds since 1970 UTC; None when no run has stored one."""
+    if not io.path_exists(spark, state_path):
         return None
-    return got[0] if got else None
+    return spark.read.schema("high_mark long").parquet(state_path).agg(F.max("high_mark")).first()[0]
 
 
 def incremental_geocode(
@@ -143,19 +149,21 @@ def incremental_geocode(
     are replaced as a whole; only then is the new mark (the highest
     ``loaded_at`` processed) stored. A run that stopped before storing its mark
     is redone from the same mark into the same folder, so rows are neither lost
-    nor doubled. A run with no new rows changes nothing. Returns the number of
-    rows processed.
+    nor doubled. Rows that arrive while a run reads are left to the next one. A
+    run with no new rows changes nothing, and neither does one that cannot read
+    its state. Rows need a ``loaded_at``. Returns the number of rows processed.
     """
     mark = _read_mark(spark, state_path)
-    fresh = rows if mark is None else rows.filter(F.col("loaded_at") > F.lit(mark))
-    top = fresh.agg(F.max("loaded_at").alias("m"), F.count(F.lit(1)).alias("n")).first()
-    if top is None or top["n"] == 0:
+    fresh = rows if mark is None else rows.filter(F.col("loaded_at") > F.timestamp_micros(F.lit(mark)))
+    top, n = fresh.agg(F.unix_micros(F.max("loaded_at")), F.count("loaded_at")).first()
+    if n == 0:
         return 0
-    key = "start" if mark is None else mark.strftime("%Y%m%dT%H%M%S%f")
-    out = gc.geocode_threshold(fresh, _gaz(segments), min_score)
-    out.write.mode("overwrite").parquet(posixpath.join(results_path, "run_from={}".format(key)))
-    spark.createDataFrame([(top["m"],)], "high_mark timestamp").write.mode("append").parquet(state_path)
-    return int(top["n"])
+    key = "start" if mark is None else str(mark)
+    with workspace(spark):
+        out = gc.geocode_threshold(fresh.filter(F.col("loaded_at") <= F.timestamp_micros(F.lit(top))), _gaz(segments), min_score)
+        out.write.mode("overwrite").parquet(posixpath.join(results_path, "run_from={}".format(key)))
+    spark.createDataFrame([(top,)], "high_mark long").write.mode("append").parquet(state_path)
+    return n
 
 
 # --- cache of geocoded normal forms ----------------------------------------
@@ -172,19 +180,16 @@ def upsert_geocode_cache(
     New entries go to a new folder under ``cache_path``; rerunning with the
     same rows adds nothing. Returns the whole cache.
     """
-    gaz = _gaz(segments)
-    try:
-        cached = spark.read.parquet(cache_path).select("norm")
-    except Exception:  # empty cache
-        cached = None
-    addresses = gc.address_dictionary(rows)
-    if cached is not None:
-        known = addresses.filter(F.col("norm").isNotNull()).join(cached, "norm", "left_semi")
-        addresses = addresses.join(known.select("address"), ["address"], "left_anti")
-    new = cache_entries_from(addresses, gaz, min_score)
-    if new.limit(1).count() > 0:
-        new.write.mode("append").parquet(cache_path)
-    return spark.read.parquet(cache_path)
+    known = io.path_exists(spark, cache_path)
+    with workspace(spark):
+        addresses = gc.address_dictionary(rows)
+        if known:
+            cached = spark.read.schema("norm string").parquet(cache_path)
+            addresses = materialize(addresses.join(cached, "norm", "left_anti"), "uncached")
+        new = cache_entries_from(addresses, _gaz(segments), min_score)
+        if not known or not new.isEmpty():
+            new.write.mode("append").parquet(cache_path)
+    return spark.read.schema(new.schema).parquet(cache_path)
 
 
 def cache_entries_from(addresses: DataFrame, gaz: Gazetteer, min_score: float = 0.5) -> DataFrame:

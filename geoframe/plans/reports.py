@@ -24,7 +24,7 @@ def geocode_status_by_site(spark: SparkSession, data_dir: str) -> DataFrame:
     gaz = Gazetteer.build(table(spark, data_dir, "street_segments"))
     addresses = gc.address_dictionary(rows)
     statuses = gc.threshold_results(addresses, gaz, 0.5)
-    return reports.status_counts_by_site(rows, addresses, statuses, table(spark, data_dir, "sites"))
+    return reports.status_counts_by_site(rows, statuses, table(spark, data_dir, "sites"))
 
 
 def geocode_precision_by_state(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ back the same rows.
 
 from __future__ import annotations
 
+import posixpath
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +21,6 @@ READ_OPTIONS = {
     "inferSchema": "false",
     "quote": '"',
     "escape": '"',
-    "multiLine": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "timestampFormat": TIMESTAMP_FORMAT,
@@ -37,15 +37,20 @@ WRITE_OPTIONS = {
 }
 
 
-def csv_scan(spark: SparkSession, path: str, schema=None, keep_empty: bool = False) -> DataFrame:
+def csv_scan(
+    spark: SparkSession, path: str, schema=None, keep_empty: bool = False, multi_line: bool = True
+) -> DataFrame:
     """Read CSV with a header row; every column is text unless ``schema`` is given.
 
     Empty fields and quoted empty fields both read as NULL. With
     ``keep_empty`` a quoted empty field (how ``csv_sink`` writes an empty
     string) reads back as an empty string and only an empty field is NULL, so
     a sink followed by this scan returns exactly the rows written.
+
+    With ``multi_line`` fields may hold line breaks, and each file is read by
+    one task; turn it off for large files without such fields.
     """
-    reader = spark.read.options(**READ_OPTIONS)
+    reader = spark.read.options(**READ_OPTIONS).option("multiLine", multi_line)
     if keep_empty:
         reader = reader.option("nullValue", "\u0000")
     if schema is not None:
@@ -73,6 +78,20 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is at ``path``; trouble reaching the store is an error, not an absence."""
+    fs, p, _ = _fs(spark, path)
+    return fs.exists(p)
+
+
+def single_part(fs, folder):
+    """The one CSV part file in ``folder``; none or several are an error."""
+    parts = [st.getPath() for st in fs.listStatus(folder) if st.getPath().getName().endswith(".csv")]
+    if len(parts) != 1:
+        raise RuntimeError("expected exactly one CSV part in {}, found {}".format(folder, len(parts)))
+    return parts[0]
+
+
 def csv_export(df: DataFrame, path: str) -> str:
     """Publish ``df`` as exactly one CSV file at ``path`` (with header); returns ``path``.
 
@@ -88,16 +107,19 @@ def csv_export(df: DataFrame, path: str) -> str:
     staging = "{}.staging-{}".format(path.rstrip("/"), uuid.uuid4().hex)
     df.repartition(1).write.mode("errorifexists").options(**WRITE_OPTIONS).csv(staging)
     fs, staging_p, jvm = _fs(spark, staging)
-    parts = [st.getPath() for st in fs.listStatus(staging_p) if st.getPath().getName().endswith(".csv")]
-    if len(parts) != 1:
+    try:
+        part = single_part(fs, staging_p)
+    except RuntimeError:
         fs.delete(staging_p, True)
-        raise RuntimeError("expected exactly one CSV part in {}, found {}".format(staging, len(parts)))
+        raise
     target = jvm.org.apache.hadoop.fs.Path(path)
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(target.toUri(), conf)
     overwrite = spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 1)
     overwrite[0] = jvm.org.apache.hadoop.fs.Options.Rename.OVERWRITE
-    context.rename(parts[0], target, overwrite)
+    context.rename(part, target, overwrite)
+    # local file systems move the part's checksum file along
+    fs.delete(jvm.org.apache.hadoop.fs.Path(target.getParent(), ".{}.crc".format(target.getName())), False)
     if not fs.delete(staging_p, True):
         raise RuntimeError("could not remove staging folder {}".format(staging))
     return path
@@ -110,17 +132,35 @@ def table_scan(spark: SparkSession, name: str, by_sql: bool = False) -> DataFram
     return spark.table(name)
 
 
+def _replaces_tables(spark: SparkSession, name: str) -> bool:
+    """Whether the catalog of table ``name`` can create or replace a table in one step."""
+    parts = name.split(".")
+    catalog = parts[0] if len(parts) > 2 else spark.catalog.currentCatalog()
+    return catalog != "spark_catalog" or spark.conf.get("spark.sql.catalog.spark_catalog", None) is not None
+
+
 def table_replace(df: DataFrame, name: str, fmt: str = "parquet", path: str | None = None) -> DataFrame:
     """Create or replace the catalog table ``name`` with exactly the rows and columns of ``df``.
 
-    Nothing of an earlier content or schema remains. With ``path`` the table
-    data lives there (an external table); pass a fresh path per run. Returns the
-    table as read back.
+    All rows are written before the table is switched, so a failed write leaves
+    the old table as it was. Catalogs that can replace a table do so in one
+    step; otherwise the old table is dropped and the new one takes its name.
+    With ``path`` the table is external and its data lives in a new folder
+    below ``path``; folders of earlier versions stay for readers that still use
+    them. Returns the table as read back.
     """
     spark = df.sparkSession
-    writer = df.write.mode("overwrite").format(fmt)
-    if path is not None:
+    version = uuid.uuid4().hex
+    if path is None and _replaces_tables(spark, name):
+        df.writeTo(name).using(fmt).createOrReplace()
+    elif path is None:
+        staged = "{}_{}".format(name, version)
+        df.write.format(fmt).saveAsTable(staged)
+        spark.sql("DROP TABLE IF EXISTS {}".format(name))
+        spark.sql("ALTER TABLE {} RENAME TO {}".format(staged, name))
+    else:
+        folder = posixpath.join(path, "version-{}".format(version))
+        df.write.format(fmt).save(folder)
         spark.sql("DROP TABLE IF EXISTS {}".format(name))
-        writer = writer.option("path", path)
-    writer.saveAsTable(name)
+        spark.catalog.createTable(name, path=folder, source=fmt, schema=df.schema)
     return spark.table(name)

@@ -1,7 +1,8 @@
 """Continuous versions of the geocoding jobs, on Structured Streaming.
 
 Sources are folders of Parquet files read as file streams (new files are
-picked up oldest first). Sinks are written per micro-batch into a folder keyed
+picked up oldest first, all that have arrived in one micro-batch unless
+``max_files`` limits it). Sinks are written per micro-batch into a folder keyed
 by the batch id with overwrite, so a batch replayed after a restart replaces
 its own output instead of adding to it; progress lives in the query's
 checkpoint folder. ``trigger(availableNow=True)`` drains what has arrived and
@@ -51,7 +52,7 @@ def geocode_append(
     sink_dir: str,
     checkpoint: str,
     min_score: float = 0.5,
-    max_files: int | None = 1,
+    max_files: int | None = None,
 ) -> None:
     """Geocode arriving address rows (one thresholded row per input row) into ``sink_dir``.
 
@@ -65,7 +66,7 @@ def geocode_append(
 
 
 def site_daily_counts(
-    spark: SparkSession, source_dir: str, schema, sink_dir: str, checkpoint: str, max_files: int | None = 1
+    spark: SparkSession, source_dir: str, schema, sink_dir: str, checkpoint: str, max_files: int | None = None
 ) -> None:
     """Rows per site and UTC day of submission, with rows more than seven days late counted apart.
 
@@ -94,7 +95,7 @@ def read_latest_counts(spark: SparkSession, sink_dir: str) -> DataFrame:
 
 
 def lookup_flatten(
-    spark: SparkSession, source_dir: str, schema, sink_dir: str, checkpoint: str, max_files: int | None = 1
+    spark: SparkSession, source_dir: str, schema, sink_dir: str, checkpoint: str, max_files: int | None = None
 ) -> None:
     """Flatten arriving lookup replies into typed candidate rows, ignoring redelivered requests.
 
@@ -112,7 +113,7 @@ def lookup_flatten(
 
 
 def change_upsert(
-    spark: SparkSession, source_dir: str, schema, log_dir: str, checkpoint: str, max_files: int | None = 1
+    spark: SparkSession, source_dir: str, schema, log_dir: str, checkpoint: str, max_files: int | None = None
 ) -> None:
     """Record arriving address changes as a log of per-batch winning events per id.
 

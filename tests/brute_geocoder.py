@@ -31,7 +31,7 @@ def normalize(text):
     if text is None:
         return None
     decomposed = unicodedata.normalize("NFD", text.upper())
-    folded = "".join(ch for ch in decomposed if unicodedata.category(ch) != "Mn")
+    folded = "".join(ch for ch in decomposed if unicodedata.category(ch)[0] != "M")
     cleaned = re.sub(r"[^A-Z0-9]+", " ", folded).strip()
     if not cleaned:
         return None

@@ -23,7 +23,7 @@ def test_csv_round_trip_and_single_file(spark, tmp_dir):
     df = spark.createDataFrame(ROWS, "id string, address string").repartition(3)
     path = io.csv_export(df, os.path.join(tmp_dir, "out.csv"))
     assert os.path.isfile(path)
-    assert sorted(os.listdir(tmp_dir)) in (["out.csv"], [".out.csv.crc", "out.csv"])
+    assert os.listdir(tmp_dir) == ["out.csv"]
     back = sorted(io.csv_scan(spark, path).collect(), key=lambda r: (r[0], r[1] or ""))
     expected = sorted([(i, a if a else None) for i, a in ROWS], key=lambda r: (r[0], r[1] or ""))
     assert [tuple(r) for r in back] == expected
@@ -96,3 +96,37 @@ def test_geocode_with_prefix_keeps_input_columns(spark):
     out = geocode(rows, spark.createDataFrame(SEGMENTS, SEGMENT_SCHEMA), prefix="geo_").collect()
     assert len(out) == 1 and out[0]["zip"] == "input zip" and out[0]["geo_zip"] == "45229"
     assert out[0]["geo_precision"] == "range" and out[0]["geo_score"] == 1.0
+
+
+@pytest.mark.parametrize("parts", [0, 2])
+def test_export_needs_exactly_one_part(spark, tmp_dir, monkeypatch, parts):
+    df = spark.createDataFrame(ROWS, "id string, address string")
+    path = io.csv_export(df, os.path.join(tmp_dir, "out.csv"))
+    before = open(path).read()
+
+    def listed(fs, folder):
+        for i in range(2):
+            fs.create(type_path(folder, "part-{}.csv".format(i))).close()
+        if parts == 0:
+            for status in fs.listStatus(folder):
+                fs.delete(status.getPath(), False)
+        return real(fs, folder)
+
+    type_path = spark._jvm.org.apache.hadoop.fs.Path
+    real = io.single_part
+    monkeypatch.setattr(io, "single_part", listed)
+    with pytest.raises(RuntimeError):
+        io.csv_export(df.limit(1), path)
+    assert os.listdir(tmp_dir) == ["out.csv"] and open(path).read() == before
+
+
+@pytest.mark.parametrize("external", [False, True])
+def test_failed_replacement_leaves_the_old_table(spark, tmp_dir, external):
+    name, path = "kept_{}".format(external).lower(), tmp_dir if external else None
+    io.table_replace(spark.range(3), name, path=path)
+    with pytest.raises(Exception):
+        io.table_replace(spark.range(5).selectExpr("raise_error('stopped') as id"), name, path=path)
+    assert spark.table(name).count() == 3
+    # a table may be replaced by rows computed from itself
+    assert io.table_replace(spark.table(name).selectExpr("id", "id + 1 as next"), name, path=path).columns == ["id", "next"]
+    assert spark.table(name).count() == 3

@@ -110,3 +110,13 @@ def test_overlaps_and_near_duplicates(spark):
         if z1 == z2 and a != b and 1 <= brute.lev(a, b) <= 2:
             want.add((z1, min(a, b), max(a, b), brute.lev(a, b)))
     assert near == want
+
+
+def test_changes_without_or_with_reused_ids_all_count(spark):
+    at = "timestamp '2026-01-0{} 00:00:00'"
+    rows = spark.sql("select 'x' id, 'old' address, 1L site_id, {0} submitted_at, {0} loaded_at".format(at.format(1)))
+    change = "select {} change_id, '{}' id, 'U' op, '{}' address, {} changed_at, {} loaded_at"
+    made = [("null", "x", "new", 2), ("null", "y", "other", 2), ("7", "z", "a", 3), ("7", "w", "b", 3)]
+    changes = spark.sql(" union all ".join(change.format("cast({} as long)".format(c), i, a, at.format(d), at.format(d)) for c, i, a, d in made))
+    got = {r["id"]: r["address"] for r in records.apply_changes(rows, changes).collect()}
+    assert got == {"x": "new", "y": "other", "z": "a", "w": "b"}

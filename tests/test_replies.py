@@ -95,3 +95,60 @@ def test_lookup_called_once_per_row_through_explode(spark):
     out = replies.explode_results(with_cands).filter("candidate is not null")
     assert out.count() == 8
     assert calls.value == 40
+
+
+def test_decoding_keeps_number_text_and_refuses_other_text(spark):
+    # made-up replies: reply text, decoded candidates
+    cases = {
+        '[{"a": 1.50, "b": 1e-5, "c": 0.12345678901234567890, "d": -0}]': [
+            {"a": "1.50", "b": "1e-5", "c": "0.12345678901234567890", "d": "-0"}
+        ],
+        '[{"a": "x: 12, \\"7\\" 3.0", "b": true, "c": null}]': [{"a": 'x: 12, "7" 3.0', "b": "true", "c": None}],
+        '[{"a": {"b": [1.0, "2"]}}]': [{"a": '{"b":[1.0,"2"]}'}],
+        "[null]": None,
+        "[1]": None,
+        '[{"a":1}] junk': None,
+        '[{"a":1}]} x': None,
+        '[{"a": 01}]': None,
+        "[{'a': 1}]": None,
+        " [] ": [],
+        '[{"a": "' + "long 1 " * 20000 + '"}]': [{"a": "long 1 " * 20000}],
+    }
+    df = spark.createDataFrame([(t,) for t in cases], "result_json string")
+    got = {r[0]: r[1] for r in df.select("result_json", replies.decode(df["result_json"])).collect()}
+    for text, expected in cases.items():
+        assert got[text] == expected, text[:80]
+
+
+def test_widen_dynamic_takes_any_number_of_keys(spark):
+    df = spark.range(1500).selectExpr("id", "map(concat('k', id), 'v') as candidate")
+    wide = replies.widen_dynamic(df)
+    assert len(wide.columns) == 1501
+    assert wide.filter("id = 7").select("k7", "k8").first() == ("v", None)
+
+
+def test_partition_lookup_keeps_large_ids_beside_nulls(spark):
+    df = spark.createDataFrame([(9007199254740993, "a"), (None, "b")], "big long, address string").coalesce(1)
+    out = lookup.lookup_partitions(df, "address", lambda t: [{"zip": t}], keep=["big"]).collect()
+    assert {(r["big"], r["zip"]) for r in out} == {(9007199254740993, "a"), (None, "b")}
+
+
+def test_attach_results_equals_a_plain_join(spark):
+    from geoframe.schema import RESULT_FIELDS, RESULT_TYPES
+
+    rows = spark.createDataFrame(
+        [(i, [None, "hot", "hot", "cold{}".format(i), "none"][i % 5], {"k": str(i)}) for i in range(200)],
+        "id long, address string, extra map<string,string>",
+    )
+    found = [("hot", "1"), ("hot", "2"), ("hot", "2"), (None, "3"), ("cold3", "4")]
+    typed = ["cast({} as {}) as {}".format("zip" if f == "zip" else "null", RESULT_TYPES[f], f) for f in RESULT_FIELDS]
+    results = spark.createDataFrame(found, "address string, zip string").selectExpr("address", *typed)
+    for keep in (False, True):
+        expected = []
+        for r in rows.collect():
+            zips = sorted({z for a, z in found if a == r["address"]}) or ([None] if keep else [])
+            expected += [(r["id"], z) for z in zips]
+        out = replies.attach_results(rows, results, keep_unmatched=keep)
+        assert out.columns == ["id", "address", "extra", *RESULT_FIELDS]
+        got = [(r["id"], r["zip"]) for r in out.collect()]
+        assert sorted(got, key=str) == sorted(expected, key=str)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from geoframe.functions.text import normalize, parse_columns, PARSED_FIELDS
+from geoframe.functions.text import normalize, with_parsed, PARSED_FIELDS
 from geoframe.operators.geocode import geocode
 from tests import brute_geocoder as brute
 
@@ -28,14 +28,14 @@ SAMPLES = [
     "ÉCOLE 5 RUE",
     "1234567 Long Number St",
     "Rockcrest NC",
+    "A\u20ddB \u0903C Rd",
 ]
 
 
 def test_normalize_and_parse_match_the_rules(spark):
     df = spark.createDataFrame([(s,) for s in SAMPLES], "address string")
     normed = df.select("address", normalize(F.col("address")).alias("norm"))
-    parts = parse_columns(F.col("norm"))
-    rows = normed.select("address", "norm", *[parts[k].alias(k) for k in PARSED_FIELDS]).collect()
+    rows = with_parsed(normed, "norm", "").collect()
     for r in rows:
         assert r["norm"] == brute.normalize(r["address"]), r["address"]
         exp = brute.parse(r["norm"])
