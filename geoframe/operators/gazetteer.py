@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from geoframe.functions.fuzzy import deletion_variants
@@ -261,6 +261,39 @@ def overlaps(segments: DataFrame, block: int = 100) -> DataFrame:
     ).drop("_clash", "_blk")
 
 
+def coverage_gaps(segments: DataFrame) -> DataFrame:
+    """House numbers that no segment of a street covers, as ranges of its odd and its even side.
+
+    Only numbers between the smallest and largest covered one of a side count.
+    Returns ``zip, street_norm, prenum, side, first_missing, last_missing, missing``.
+    """
+    low = F.least("from_number", "to_number").cast("long")
+    high = F.greatest("from_number", "to_number").cast("long")
+    one_side = F.pmod(low, F.lit(2)) == F.pmod(high, F.lit(2))
+    sides = F.when(one_side, F.array(F.pmod(low, F.lit(2)))).otherwise(F.array(F.lit(0).cast("long"), F.lit(1).cast("long")))
+    street = ("zip", "street_norm", "prenum", "odd")
+    covered = (
+        segments.filter(F.col("from_number").isNotNull() & F.col("to_number").isNotNull())
+        .select(
+            "zip", normalize(F.col("street")).alias("street_norm"), F.nullif(F.upper("prenum"), F.lit("")).alias("prenum"),
+            low.alias("low"), high.alias("high"), F.explode(sides).alias("odd"),
+        )
+        .filter(F.col("street_norm").isNotNull())
+        # the first and last number of the side itself
+        .select(*street, (F.col("low") + F.pmod(F.col("low") - F.col("odd"), F.lit(2))).alias("low"),
+                (F.col("high") - F.pmod(F.col("high") - F.col("odd"), F.lit(2))).alias("high"))
+        .groupBy(*street, "low").agg(F.max("high").alias("high"))
+    )
+    before = Window.partitionBy(*street).orderBy("low").rowsBetween(Window.unboundedPreceding, -1)
+    first, last = F.max("high").over(before) + 2, F.col("low") - 2
+    gaps = covered.select(*street, first.alias("first"), last.alias("last")).filter(F.col("first") <= F.col("last"))
+    return gaps.select(
+        "zip", "street_norm", "prenum", F.when(F.col("odd") == 1, "odd").otherwise("even").alias("side"),
+        F.col("first").cast("int").alias("first_missing"), F.col("last").cast("int").alias("last_missing"),
+        F.expr("(last - first) div 2 + 1").alias("missing"),
+    )
+
+
 def street_near_duplicates(segments: DataFrame, max_edits: int = 2) -> DataFrame:
     """Street names of one ZIP within 1..``max_edits`` edits: ``zip, street_a, street_b, edits``.
 

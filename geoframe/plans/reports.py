@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geoframe.operators import geocode as gc
-from geoframe.operators import profiling, records, reports
+from geoframe.operators import backlog, profiling, records, reports
 from geoframe.operators import gazetteer as gz
 from geoframe.operators.gazetteer import Gazetteer
 from geoframe.plans.tables import table
@@ -37,6 +37,21 @@ def county_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.county_counts(_thresholded(spark, data_dir), table(spark, data_dir, "counties"))
 
 
+def geocode_by_county_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows by geocoding status per county, per state and overall, for hand-off at several levels."""
+    return reports.county_rollup(_thresholded(spark, data_dir))
+
+
+def lookup_reply_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long submitted addresses waited for the outside lookup, per site and day."""
+    return backlog.reply_latency(table(spark, data_dir, "address_rows"), table(spark, data_dir, "lookup_results"))
+
+
+def lookup_pending_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Addresses that the outside lookup has yet to answer."""
+    return backlog.pending_addresses(table(spark, data_dir, "address_rows"), table(spark, data_dir, "lookup_results"))
+
+
 def county_monthly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Geocoded rows and records per county and month of submission."""
     return reports.county_monthly_counts(_thresholded(spark, data_dir))
