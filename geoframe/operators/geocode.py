@@ -83,7 +83,8 @@ def choose_one(candidates: DataFrame) -> DataFrame:
 
 
 def _check_prefix(rows: DataFrame, prefix: str) -> None:
-    clash = sorted({prefix + f for f in RESULT_FIELDS} & set(rows.columns))
+    taken = {c.lower() for c in rows.columns}
+    clash = [prefix + f for f in RESULT_FIELDS if (prefix + f).lower() in taken]
     if clash:
         raise ValueError(
             "input already has result column(s) {}; pass a prefix for the result columns".format(", ".join(clash))
@@ -100,11 +101,13 @@ def _result_select(prefix: str, lat_lon_if=None):
     return cols
 
 
-def _to_rows(rows: DataFrame, col: str, addresses: DataFrame, results: DataFrame, hot_rows: float | None) -> DataFrame:
+def join_to_rows(
+    rows: DataFrame, col: str, addresses: DataFrame, results: DataFrame, hot_rows: float | None = None, how: str = "inner"
+) -> DataFrame:
     """Join per-text ``results`` back to the rows; rows of a hot text are told apart by their id where they have one."""
     counts = addresses.select(F.col("address").alias(col), F.col("rows").alias("_rows"))
     spread_by = ["id"] if "id" in rows.columns else None
-    return salted_join(rows, results.withColumnRenamed("address", col), col, counts, "_rows", "inner", hot_rows, spread_by)
+    return salted_join(rows, results.withColumnRenamed("address", col), col, counts, "_rows", how, hot_rows, spread_by)
 
 
 def address_results(addresses: DataFrame, gaz: Gazetteer, max_edits: int = 2) -> DataFrame:
@@ -154,7 +157,7 @@ def geocode(
         results = results.unionByName(
             unmatched.select("address", *[F.lit(None).cast(RESULT_TYPES[f]).alias("_r_" + f) for f in RESULT_FIELDS])
         )
-    joined = _to_rows(rows, col, addresses, results, hot_rows)
+    joined = join_to_rows(rows, col, addresses, results, hot_rows)
     return joined.select(*rows.columns, *_result_select(prefix))
 
 
@@ -202,7 +205,7 @@ def geocode_threshold(
     addresses = address_dictionary(rows, col)
     results = threshold_results(addresses, gaz, min_score, max_edits).drop("rows", "_segment_id")
     results = results.withColumnRenamed("norm", "_norm") if keep_norm else results.drop("norm")
-    joined = _to_rows(rows, col, addresses, results, hot_rows)
+    joined = join_to_rows(rows, col, addresses, results, hot_rows)
     keep = None if keep_lat_lon else (F.col("_status") == "geocoded")
     extra = [F.col("_norm").alias("norm")] if keep_norm else []
     return joined.select(

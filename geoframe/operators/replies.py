@@ -122,6 +122,22 @@ def flatten_replies(df: DataFrame, col: str = "result_json", keep_unmatched: boo
     return typed_results(widen_results(exploded, "_cand"))
 
 
+def typed_points(replies: DataFrame) -> DataFrame:
+    """Candidates that have a point, each distinct request once.
+
+    Columns ``request_id, id, address, returned_at, pos`` (the place in the
+    reply, from 0), ``zip, fips_county`` as text and ``lat, lon, score`` as
+    doubles.
+    """
+    once = replies.dropDuplicates(["request_id"]).select("request_id", "id", "address", "returned_at", "result_json")
+    found = once.select("request_id", "id", "address", "returned_at", F.posexplode(decode(F.col("result_json"))))
+    typed = found.select(
+        "request_id", "id", "address", "returned_at", "pos", *[F.col("col")[k].alias(k) for k in ("zip", "fips_county")],
+        *[to_double(F.col("col")[k]).alias(k) for k in ("lat", "lon", "score")],
+    )
+    return typed.filter(F.col("lat").isNotNull() & F.col("lon").isNotNull())
+
+
 def attach_results(
     rows: DataFrame, results: DataFrame, on: str = "address", keep_unmatched: bool = False
 ) -> DataFrame:

@@ -15,7 +15,10 @@ from pyspark.sql import functions as F
 from geoframe.operators import geocode as gc
 from geoframe.operators import gazetteer, lookup, replies
 from geoframe.operators.gazetteer import Gazetteer
+from geoframe.operators.locations import best_locations
 from geoframe.operators.records import apply_changes
+from geoframe.operators.refresh import refresh
+from geoframe.operators.residence import residence_periods
 from geoframe.schema import RESULT_FIELDS
 from geoframe.session import materialize, workspace
 from geoframe.sources import io
@@ -238,3 +241,59 @@ def merge_changed_ids(
 def current_addresses(rows: DataFrame, changes: DataFrame) -> DataFrame:
     """``(id, address)`` after merging the change feed into the submitted rows."""
     return apply_changes(rows, changes).select("id", "address")
+
+
+# --- published tables --------------------------------------------------------
+
+def csv_to_published_table(
+    spark: SparkSession,
+    src: str,
+    dst: str,
+    segments: DataFrame | Gazetteer,
+    col: str = "address",
+    prefix: str = "",
+    path: str | None = None,
+) -> DataFrame:
+    """Geocode the column ``col`` of a CSV and publish every CSV column with the result fields as table ``dst``.
+
+    Readers see the old table until all new rows are written. A CSV column
+    named like a result field is an error unless ``prefix`` tells them apart.
+    """
+    with workspace(spark):
+        return io.table_replace(gc.geocode(io.csv_scan(spark, src), _gaz(segments), col=col, prefix=prefix), dst, path=path)
+
+
+def publish_best_locations(
+    rows: DataFrame, lookups: DataFrame, segments: DataFrame | Gazetteer, dst: str, path: str | None = None
+) -> DataFrame:
+    """Create or replace ``dst`` with one location per row, from the outside lookup or this library's geocode."""
+    with workspace(rows.sparkSession):
+        return io.table_replace(best_locations(rows, lookups, _gaz(segments)), dst, path=path)
+
+
+def geocoded_periods(rows: DataFrame, changes: DataFrame, segments: DataFrame | Gazetteer, min_score: float = 0.5) -> DataFrame:
+    """Each record's stays with the place, precision and status of their address."""
+    periods = materialize(residence_periods(rows, changes), "periods")
+    return gc.geocode_threshold(periods, _gaz(segments), min_score).select(
+        *periods.columns, "zip", "lat", "lon", "fips_county", "precision", "status"
+    )
+
+
+def publish_residence_history(
+    rows: DataFrame, changes: DataFrame, segments: DataFrame | Gazetteer, dst: str, path: str | None = None
+) -> DataFrame:
+    """Create or replace ``dst`` with the geocoded address history of every record."""
+    with workspace(rows.sparkSession):
+        return io.table_replace(geocoded_periods(rows, changes, segments), dst, path=path)
+
+
+def refresh_published_table(
+    spark: SparkSession, name: str, old: DataFrame, new: DataFrame, min_score: float = 0.5, path: str | None = None
+) -> DataFrame:
+    """Bring the thresholded geocodes in table ``name`` from street release ``old`` to ``new``.
+
+    Only addresses that the differences can affect are geocoded. The table is
+    replaced once all rows are written, so a failed refresh changes nothing.
+    """
+    with workspace(spark):
+        return io.table_replace(refresh(io.table_scan(spark, name), old, new, min_score), name, path=path)
