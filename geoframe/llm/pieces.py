@@ -187,6 +187,13 @@ def read_model(path: str) -> bytes:
         return file.read()
 
 
+def small_batches(batches: Iterator[pa.RecordBatch], rows: int = 200) -> Iterator[pa.RecordBatch]:
+    """The same rows in smaller batches: ids as Python numbers take ten times the room of their text."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, rows):
+            yield batch.slice(at, rows)
+
+
 def encode(docs: DataFrame, model: bytes) -> DataFrame:
     """Add ``ids array<int>`` to ``docs``: the encoding of ``text``, without begin and end ids.
 
@@ -197,10 +204,9 @@ def encode(docs: DataFrame, model: bytes) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = piece_table(model)
-        for batch in batches:
-            for part in (batch.slice(at, 500) for at in range(0, batch.num_rows, 500)):
-                ids = [table.encode(t or "") for t in part["text"].to_pylist()]
-                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(ids, pa.list_(pa.int32()))], [*part.schema.names, "ids"])
+        for batch in small_batches(batches):
+            ids = [table.encode(t or "") for t in batch["text"].to_pylist()]
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(ids, pa.list_(pa.int32()))], [*batch.schema.names, "ids"])
 
     return docs.mapInArrow(run, T.StructType([*docs.schema, T.StructField("ids", T.ArrayType(T.IntegerType()))]))
 
@@ -211,7 +217,7 @@ def decode(encoded: DataFrame, model: bytes) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = piece_table(model)
-        for batch in batches:
+        for batch in small_batches(batches):
             ids = batch["ids"].cast(pa.list_(pa.int32()))
             ends = np.cumsum(np.diff(ids.offsets.to_numpy())) if len(ids) else []
             flat, texts, at = ids.flatten().to_pylist(), [], 0

@@ -41,7 +41,7 @@ def piece_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         written = [str(i) for i in range(1 << 16)]
-        for batch in batches:
+        for batch in pieces.small_batches(batches):
             ids = batch["ids"].to_pylist()
             sums = [hashlib.sha256(",".join([written[i] for i in x]).encode()).hexdigest() for x in ids]
             texts = [hashlib.sha256(t.encode()).hexdigest() for t in batch["decoded"].to_pylist()]
