@@ -1,8 +1,7 @@
 """Removal of blocks of lines that an earlier document has in the same order.
 
-Documents that overlap are found through their lines: each document looks at the
-rarer half of the lines it shares with others and takes, for each, the earliest
-document that has it. The number of pairs is therefore at most the number of
+Documents that overlap are found through their lines: for each line that a
+document shares with others, it takes the earliest document that has it. The number of pairs is therefore at most the number of
 lines, also where thousands of documents share one. Each pair is aligned with
 patience diff on line hashes, and the aligned blocks go from the later document.
 The earliest document with a line always keeps it.
@@ -18,7 +17,7 @@ from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from geoframe.session import Workspace
@@ -113,9 +112,7 @@ def remove_shared_blocks(docs: DataFrame) -> DataFrame:
     held = nodes.filter(F.aggregate("words", F.lit(0), lambda a, b: a + b) >= MIN_WORDS)
     entries = held.select("node", "doc", F.explode(F.array_distinct("lines")).alias("line")).filter(F.col("line") != F.xxhash64(F.lit("")))
     heads = entries.groupBy("line").agg(F.count("*").alias("n"), F.min(F.struct("doc", "node")).alias("head")).filter("n > 1")
-    rarer = F.percent_rank().over(Window.partitionBy("node").orderBy("n", "line"))  # one document's lines
-    shared = entries.join(heads, "line").withColumn("rank", rarer).filter("rank <= 0.5")
-    pairs = shared.filter(F.col("node") != F.col("head.node")).select("node", F.col("head.node").alias("with")).distinct()
+    pairs = entries.join(heads, "line").filter(F.col("node") != F.col("head.node")).select("node", F.col("head.node").alias("with")).distinct()
     earlier = nodes.select(F.col("node").alias("with"), F.col("lines").alias("earlier"))
     aligned = pairs.join(earlier, "with").join(nodes.select("node", "lines", "words"), "node")
     blocks = aligned.mapInArrow(_align, "node long, blocks array<struct<first:long,last:long>>").filter(F.size("blocks") > 0)

@@ -96,6 +96,21 @@ def test_line_blocks(spark, odd_docs, no_docs):
     assert left.count() == odd_docs.count()
 
 
+def kept_texts(spark, texts):
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    return [r["text"] for r in line_blocks.remove_shared_blocks(rows).orderBy("doc_id").collect()]
+
+
+def passage(name, words=25):
+    return " ".join("{}{}".format(name, i) for i in range(words))
+
+
+def test_passages_from_two_sources(spark):
+    rare, common = passage("r"), passage("c")
+    texts = ["one\n" + rare, *("start {}\n{}".format(i, common) for i in range(4)), "own\n" + rare + "\nmiddle\n" + common]
+    assert kept_texts(spark, texts)[-1] == "own\nmiddle"
+
+
 def test_vectors_match_all_pairs(spark):
     rng = np.random.default_rng(5)
     base = rng.normal(size=(300, 16))
