@@ -1,8 +1,10 @@
 """Removal of blocks of lines that an earlier document has in the same order.
 
-Documents that overlap are found through their lines: for each line that a
-document shares with others, it takes the earliest document that has it. The number of pairs is therefore at most the number of
-lines, also where thousands of documents share one. Each pair is aligned with
+Documents that overlap are found through runs of lines: the shortest ones that
+reach MIN_WORDS words, from each line on and up to each line. For each run that a
+document shares with others, it takes the earliest document that has it. Every
+line of a shared block is in such a run, and there are at most two pairs per
+line, also where thousands of documents share one. Each pair is aligned with
 patience diff on line hashes, and the aligned blocks go from the later document.
 The earliest document with a line always keeps it.
 
@@ -12,9 +14,11 @@ and keeps its lines.
 
 from __future__ import annotations
 
+from array import array
 from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -74,6 +78,45 @@ def aligned_blocks(later: list[int], earlier: list[int]) -> list[tuple[int, int]
     return blocks
 
 
+def shortest_runs(lines: list[int], words: list[int], shared: set[int]) -> set[int]:
+    """Digests of the shortest runs of shared lines with MIN_WORDS words, from each line on and up to each line."""
+    runs: set[tuple[int, int]] = set()
+    start = 0
+    while start < len(lines):
+        end = start
+        while end < len(lines) and (words[end] == 0 or lines[end] in shared):
+            end += 1
+        full = [i for i in range(start, end) if words[i]]
+        last = size = 0
+        for i in full:
+            while last < len(full) and size < MIN_WORDS:
+                size += words[full[last]]
+                last += 1
+            if size < MIN_WORDS:
+                break
+            runs.add((i, full[last - 1] + 1))
+            size -= words[i]
+        first = size = 0
+        for i in full:
+            size += words[i]
+            while size - words[full[first]] >= MIN_WORDS:
+                size -= words[full[first]]
+                first += 1
+            if size >= MIN_WORDS:
+                runs.add((full[first], i + 1))
+        start = end + 1
+    data = array("q", lines).tobytes()
+    return {int.from_bytes(blake2b(data[8 * a : 8 * b], digest_size=8).digest(), "little", signed=True) for a, b in runs}
+
+
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for part in (batch.slice(at, 200) for at in range(0, batch.num_rows, 200)):
+            columns = (part[c] for c in ("lines", "words", "shared"))
+            found = [list(shortest_runs(a.as_py(), b.as_py(), set(c.as_py()))) for a, b, c in zip(*columns, strict=True)]
+            yield pa.RecordBatch.from_arrays([part["node"], part["doc"], pa.array(found, pa.list_(pa.int64()))], ["node", "doc", "runs"])
+
+
 def _align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     kind = pa.list_(pa.struct([("first", pa.int64()), ("last", pa.int64())]))
     for batch in batches:
@@ -110,13 +153,17 @@ def remove_shared_blocks(docs: DataFrame) -> DataFrame:
         "lines",
     )
     held = nodes.filter(F.aggregate("words", F.lit(0), lambda a, b: a + b) >= MIN_WORDS)
-    entries = held.select("node", "doc", F.explode(F.array_distinct("lines")).alias("line")).filter(F.col("line") != F.xxhash64(F.lit("")))
-    heads = entries.groupBy("line").agg(F.count("*").alias("n"), F.min(F.struct("doc", "node")).alias("head")).filter("n > 1")
-    pairs = entries.join(heads, "line").filter(F.col("node") != F.col("head.node")).select("node", F.col("head.node").alias("with")).distinct()
+    entries = held.select("node", F.explode(F.array_distinct("lines")).alias("line")).filter(F.col("line") != F.xxhash64(F.lit("")))
+    repeated = entries.groupBy("line").agg(F.count("*").alias("n")).filter("n > 1")
+    shared = entries.join(repeated, "line").groupBy("node").agg(F.collect_list("line").alias("shared"))
+    found = nodes.join(shared, "node").select("node", "doc", "lines", "words", "shared").mapInArrow(_runs, "node long, doc long, runs array<long>")
+    runs = own.write(found.select("node", "doc", F.explode("runs").alias("run")), "runs")
+    heads = runs.groupBy("run").agg(F.count("*").alias("n"), F.min(F.struct("doc", "node")).alias("head")).filter("n > 1")
+    pairs = runs.join(heads, "run").filter(F.col("node") != F.col("head.node")).select("node", F.col("head.node").alias("with")).distinct()
     earlier = nodes.select(F.col("node").alias("with"), F.col("lines").alias("earlier"))
     aligned = pairs.join(earlier, "with").join(nodes.select("node", "lines", "words"), "node")
     blocks = aligned.mapInArrow(_align, "node long, blocks array<struct<first:long,last:long>>").filter(F.size("blocks") > 0)
-    removed = blocks.groupBy("node").agg(F.flatten(F.collect_set("blocks")).alias("blocks"))  # at most one entry per line
+    removed = blocks.groupBy("node").agg(F.flatten(F.collect_set("blocks")).alias("blocks"))  # at most two entries per line
     plan = own.write(nodes.select("node", "doc", F.aggregate("words", F.lit(0), lambda a, b: a + b).alias("size")).join(removed, "node", "left"), "blocks")
 
     # the rows travel as one column, so theirs may have any name

@@ -111,6 +111,19 @@ def test_passages_from_two_sources(spark):
     assert kept_texts(spark, texts)[-1] == "own\nmiddle"
 
 
+def test_block_whose_lines_occur_first_elsewhere(spark):
+    a, b, c = passage("a", 12), passage("b", 1), passage("c", 12)
+    texts = [passage("x") + "\n" + a, passage("y") + "\n" + b, passage("z") + "\n" + c, "\n".join(["whole", a, b, c]), "\n".join(["own", a, b, c, "end"])]
+    assert kept_texts(spark, texts) == [*texts[:4], "own\nend"]
+
+
+def test_shortest_runs():
+    runs = lambda lines, words: line_blocks.shortest_runs(lines, words, {1, 2, 3, 4})
+    assert runs([1, 2, 3], [12, 1, 12]) == runs([9, 1, 2, 3, 8], [30, 12, 1, 12, 30]) != set()
+    assert len(runs([1, 2, 3, 4], [20, 5, 15, 5])) == 4
+    assert runs([1, 9, 2], [12, 1, 12]) == runs([], []) == set()
+
+
 def test_vectors_match_all_pairs(spark):
     rng = np.random.default_rng(5)
     base = rng.normal(size=(300, 16))
