@@ -6,6 +6,11 @@ document shares with others, it takes the earliest document that has it. Every
 line of a shared block is in such a run, and there are at most two pairs per
 line, also where thousands of documents share one. Each pair is aligned with
 patience diff on line hashes, and the aligned blocks go from the later document.
+
+Lines too short for such a run are judged by how many texts have them: the fewer
+words, the more texts it takes to tell boilerplate from chance. They are counted
+and need no alignment.
+
 The earliest document with a line always keeps it.
 
 Copies of a whole text are one document here; only the earliest copy is aligned
@@ -26,7 +31,9 @@ from pyspark.sql import functions as F
 
 from geoframe.session import Workspace
 
-MIN_WORDS = 20  # a shorter block stays: single short lines recur by chance
+MIN_WORDS = 20  # a shorter block recurs by chance, unless many texts have its lines
+# words of a line times texts that have it, from which on it is boilerplate: as many as the shortest block has in two texts
+MIN_SPREAD = 2 * MIN_WORDS
 
 
 def _rising(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -137,7 +144,8 @@ def remove_shared_blocks(docs: DataFrame) -> DataFrame:
     """``docs`` with their columns, and in ``text`` only the lines that stay, then ``_n_lines`` and ``_n_removed``.
 
     "Earlier" means a smaller doc_id; rows without one come last. Lines are
-    compared without outer white space, and blocks under MIN_WORDS words stay.
+    compared without outer white space. Of blocks under MIN_WORDS words only the
+    lines that reach MIN_SPREAD go; lines without letters and digits stay there.
     Rows with the same doc_id and text are one document and all keep what it
     keeps. A null text stays null.
     """
@@ -152,10 +160,12 @@ def remove_shared_blocks(docs: DataFrame) -> DataFrame:
         .agg(F.min("doc").alias("doc"), F.first("lines").alias("lines"), F.first("words").alias("words")),
         "lines",
     )
-    held = nodes.filter(F.aggregate("words", F.lit(0), lambda a, b: a + b) >= MIN_WORDS)
-    entries = held.select("node", F.explode(F.array_distinct("lines")).alias("line")).filter(F.col("line") != F.xxhash64(F.lit("")))
-    repeated = entries.groupBy("line").agg(F.count("*").alias("n")).filter("n > 1")
-    shared = entries.join(repeated, "line").groupBy("node").agg(F.collect_list("line").alias("shared"))
+    entries = nodes.select("node", "doc", F.explode(F.array_distinct(F.arrays_zip("lines", "words"))).alias("at")).filter("at.words > 0")
+    entries = entries.select("node", "doc", F.col("at.lines").alias("line"), F.col("at.words").alias("size"))
+    repeated = entries.groupBy("line").agg(F.count("*").alias("n"), F.min(F.struct("doc", "node"))["node"].alias("head")).filter("n > 1")
+    common, first = F.col("n") * F.col("size") >= MIN_SPREAD, F.col("node") == F.col("head")
+    lists = {"shared": F.lit(True), "common": common & ~first, "common_first": common & first}
+    shared = own.write(entries.join(repeated, "line").groupBy("node").agg(*(F.collect_list(F.when(x, F.col("line"))).alias(name) for name, x in lists.items())), "shared")
     found = nodes.join(shared, "node").select("node", "doc", "lines", "words", "shared").mapInArrow(_runs, "node long, doc long, runs array<long>")
     runs = own.write(found.select("node", "doc", F.explode("runs").alias("run")), "runs")
     heads = runs.groupBy("run").agg(F.count("*").alias("n"), F.min(F.struct("doc", "node")).alias("head")).filter("n > 1")
@@ -164,15 +174,19 @@ def remove_shared_blocks(docs: DataFrame) -> DataFrame:
     aligned = pairs.join(earlier, "with").join(nodes.select("node", "lines", "words"), "node")
     blocks = aligned.mapInArrow(_align, "node long, blocks array<struct<first:long,last:long>>").filter(F.size("blocks") > 0)
     removed = blocks.groupBy("node").agg(F.flatten(F.collect_set("blocks")).alias("blocks"))  # at most two entries per line
-    plan = own.write(nodes.select("node", "doc", F.aggregate("words", F.lit(0), lambda a, b: a + b).alias("size")).join(removed, "node", "left"), "blocks")
+    plan = own.write(nodes.select("node", "doc", F.aggregate("words", F.lit(0), lambda a, b: a + b).alias("size")).join(removed, "node", "left").join(shared.drop("shared"), "node", "left"), "blocks")
 
     # the rows travel as one column, so theirs may have any name
     rows = docs.select(F.struct("*").alias("row"), order.alias("own"), F.xxhash64(line).alias("node")).join(plan, "node")
-    copy = (F.col("own") > F.col("doc")) & (F.col("size") >= MIN_WORDS)
+    later = F.col("own") > F.col("doc")
     lines = _lines(F.col("row.text"))
-    stays = F.when(copy, F.array().cast("array<string>")).when(
-        F.col("blocks").isNotNull(),
-        F.filter(lines, lambda x, i: ~F.exists("blocks", lambda b: (i >= b["first"]) & (i < b["last"]))),
+    common = F.when(later, F.concat("common", "common_first")).otherwise(F.col("common"))
+    in_block = lambda i: F.coalesce(F.exists("blocks", lambda b: (i >= b["first"]) & (i < b["last"])), F.lit(False))
+    is_common = lambda x: F.array_contains("common", F.xxhash64(F.trim(x))) & x.rlike(r"[\p{L}\p{N}]")
+    rows = rows.withColumn("common", F.coalesce(common, F.array().cast("array<long>")))
+    stays = F.when(later & (F.col("size") >= MIN_WORDS), F.array().cast("array<string>")).when(
+        F.col("blocks").isNotNull() | (F.size("common") > 0),
+        F.filter(lines, lambda x, i: ~in_block(i) & ~is_common(x)),
     ).otherwise(lines)
     result = rows.select("row", lines.alias("lines"), stays.alias("stays"))
     text = F.when(F.col("row.text").isNotNull(), F.array_join("stays", "\n"))

@@ -117,6 +117,13 @@ def test_block_whose_lines_occur_first_elsewhere(spark):
     assert kept_texts(spark, texts) == [*texts[:4], "own\nend"]
 
 
+def test_short_lines_of_many_texts(spark):
+    often, seldom = passage("o", 8), passage("s", 8)
+    texts = ["{}\n{}\n----".format(passage("t{}_".format(i), 3), often) for i in range(50)]
+    texts += [seldom + "\nfour", seldom + "\nfive", often, often]
+    assert kept_texts(spark, texts) == [texts[0], *(t.replace(often + "\n", "") for t in texts[1:50]), *texts[50:52], "", ""]
+
+
 def test_shortest_runs():
     runs = lambda lines, words: line_blocks.shortest_runs(lines, words, {1, 2, 3, 4})
     assert runs([1, 2, 3], [12, 1, 12]) == runs([9, 1, 2, 3, 8], [30, 12, 1, 12, 30]) != set()
