@@ -161,7 +161,7 @@ def rewrite(text: str) -> tuple[str, list[int], list[int]]:
 
 
 def disguised_spans(text: str, plain: list[Span]) -> list[Span]:
-    """Spans that only the rewritten text shows; none overlaps a plain span."""
+    """Spans that only the rewritten text shows in full; none lies inside a plain span of its kind."""
     if not may_hide(text):
         return []
     new, starts, ends = rewrite(text)
@@ -169,7 +169,7 @@ def disguised_spans(text: str, plain: list[Span]) -> list[Span]:
         again, inner_starts, inner_ends = rewrite(new)
         new, starts, ends = again, [starts[i] for i in inner_starts], [ends[i - 1] for i in inner_ends]
     found = (Span(starts[s.start], s.kind, ends[s.end - 1]) for s in plain_spans(new))
-    return [s for s in found if not any(s.start < p.end and p.start < s.end for p in plain)]
+    return [s for s in found if not any(s.kind == p.kind and p.start <= s.start and s.end <= p.end for p in plain)]
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
