@@ -88,13 +88,28 @@ DIGIT_WORDS = {
 _DIGIT = "(?:{})".format("|".join(sorted(DIGIT_WORDS, key=len, reverse=True)))
 _DOT = "(?:dot|punkt|point|punto)"
 _NAME = "[A-Za-z0-9-]+"
-# last parts of addresses that spelled-out ones must have, since "at" and "dot" are plain words too
-_LAST = "(?:com|org|net|edu|gov|mil|info|biz|io|ai|app|dev|co|eu|uk|us|ca|au|de|at|ch|fr|be|es|mx|ar|it|nl)"
+# last parts of addresses that spelled-out ones must have, since "at" and "dot" are plain words too: countries, then others
+_COUNTRIES = """ac ad ae af ag ai al am ao aq ar as at au aw ax az ba bb bd be bf bg bh bi bj bm bn bo br bs bt bw by bz ca cc cd cf cg
+ch ci ck cl cm cn co cr cu cv cw cx cy cz de dj dk dm do dz ec ee eg er es et eu fi fj fk fm fo fr ga gd ge gf gg gh gi gl gm gn gp gq
+gr gs gt gu gw gy hk hm hn hr ht hu id ie il im in io iq ir is it je jm jo jp ke kg kh ki km kn kp kr kw ky kz la lb lc li lk lr ls lt
+lu lv ly ma mc md me mg mh mk ml mm mn mo mp mq mr ms mt mu mv mw mx my mz na nc ne nf ng ni nl no np nr nu nz om pa pe pf pg ph pk pl
+pm pn pr ps pt pw py qa re ro rs ru rw sa sb sc sd se sg sh si sk sl sm sn so sr ss st su sv sx sy sz tc td tf tg th tj tk tl tm tn to
+tr tt tv tw tz ua ug uk us uy uz va vc ve vg vi vn vu wf ws ye yt za zm zw"""
+_GENERIC = """com org net edu gov mil int info biz name pro aero asia cat coop jobs mobi museum post tel travel academy agency app art
+bank berlin bio blog business cafe capital care center chat church city cloud club codes community company consulting cool design dev
+digital earth education email energy engineering events expert finance foundation fun fund games global gmbh green group health help
+host house icu inc institute international law legal life link live llc london ltd management marketing media money network news ngo
+nyc one online page paris partners photography photos plus press productions school science services shop site social software
+solutions space store studio support systems team tech technology today tools top training university video vip website wiki work
+works world xyz zone"""
+_LAST = "(?:{})".format("|".join((_COUNTRIES + " " + _GENERIC).split()))
+# "at the dot in the middle" is no address: many endings are words
+_PROSE = r"(?:the|an?|this|that|each|every|any|my|your|his|her|its|our|their)[ \t]+dot[ \t]+(?!(?:com|org|net)\b)"
 _OPEN, _SHUT = r"[ \t]*[\[({<][ \t]*", r"[ \t]*[\])}>][ \t]*"
 _RULES = re.compile(
     "|".join([
         r"(?P<digits>\b(?:plus[ -]+)?{0}(?:[ -]+{0}){{2,}}\b)".format(_DIGIT),
-        r"(?P<at>{0}(?:at|@|arroba){1}|[ \t]+at[ \t]+(?={2}(?:[ \t]+dot[ \t]+{2})*[ \t]+dot[ \t]+{3}\b))".format(_OPEN, _SHUT, _NAME, _LAST),
+        r"(?P<at>{0}(?:at|@|arroba){1}|[ \t]+at[ \t]+(?!{4})(?={2}(?:[ \t]+dot[ \t]+{2})*[ \t]+dot[ \t]+{3}\b))".format(_OPEN, _SHUT, _NAME, _LAST, _PROSE),
         r"(?P<dot>{0}(?:{1}|\.){2}|(?<=[A-Za-z0-9])[ \t]+dot[ \t]+(?=[A-Za-z0-9]))".format(_OPEN, _DOT, _SHUT),
         r"(?P<other>[^\x00-\x7f])",
     ]),
