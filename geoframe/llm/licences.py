@@ -8,6 +8,9 @@ speak of a licence, are joined with the digests of known licences.
 
 from __future__ import annotations
 
+import re
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,7 +34,7 @@ NAMES = {
 # how notices begin before the name
 OPENINGS = ["", "Licensed under", "Released under", "Distributed under", "Available under", "Published under", "This work is licensed under", "This file is licensed under", "This program is licensed under"]
 # spellings that mean the same
-EQUIVALENT = {"licence": "license", "licenced": "licensed", "non commercial": "noncommercial", "share alike": "sharealike", "copyright holders": "copyright owners"}
+EQUIVALENT = {"licence": "license", "licenced": "licensed", "non commercial": "noncommercial", "share alike": "sharealike", "copyright holders": "copyright owners", "copyright holder": "copyright owner", "https": "http"}
 
 MIT_TEXT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
 documentation files (the "Software"), to deal in the Software without restriction, including without limitation the
@@ -51,11 +54,48 @@ INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS
 ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF
 THIS SOFTWARE."""
 
+# standard texts of the longer licences, one file each, named by SPDX identifier
+TEXTS = Path(__file__).with_name("licence_texts")
+# headings that files put above texts that have none of their own
+HEADINGS = {
+    "MIT": ["MIT License", "MIT License (MIT)"],
+    "ISC": ["ISC License", "ISC License (ISC)", "ISC License (ISCL)"],
+    "BSD-2-Clause": ["BSD 2-Clause License", 'BSD 2-Clause "Simplified" License', "Simplified BSD License", "BSD License"],
+    "BSD-3-Clause": ["BSD 3-Clause License", 'BSD 3-Clause "New" or "Revised" License', "New BSD License", "Modified BSD License", "BSD License"],
+}
+BSD_THIRD_CLAUSE = """3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote
+products derived from this software without specific prior written permission.
+"""
+# lines that name the owner, with or without a year; "Copyright" may also begin a line of a licence's own sentences
+NOTICES = "|".join([
+    r"^\W*(?i:copyright|\(c\)|©)\W.*\d{4}",
+    r"^\W*(?i:copyright)\W*(?i:\(c\)|©)",
+    r"^\W*©",
+    r"^\W*Copyright[ \t:]+(?!(?:Licen[cs]e|Holder|Owner|Notice|Law|Act|Treaty|Interest|Statement|Right|Office|And)s?\b)(?:by\b|[\p{Lu}<\[{])",
+    r"^\W*(?i:all rights reserved)\W*$",
+])
+
+
+def standard_texts() -> list[tuple[str, str]]:
+    """Licences and their whole texts, in every form that files usually have."""
+    texts = {path.stem: path.read_text(encoding="utf-8") for path in sorted(TEXTS.glob("*.txt"))} | {"MIT": MIT_TEXT, "ISC": ISC_TEXT}
+    texts["BSD-3-Clause"] = texts["BSD-2-Clause"].replace("THIS SOFTWARE IS", BSD_THIRD_CLAUSE + "THIS SOFTWARE IS", 1)
+    forms = []
+    for spdx, text in texts.items():
+        bodies = [text]
+        if spdx.startswith("BSD"):
+            bodies.append(re.sub(r"(?m)^\d\. ", "* ", text))
+        terms, end, appendix = text.partition("END OF TERMS AND CONDITIONS")
+        if appendix:  # on how to apply the licence; often left out
+            bodies += [terms, terms + end]
+        headings = ["", *(article + heading for heading in HEADINGS.get(spdx, []) for article in ("", "The "))]
+        forms += [(spdx, heading + "\n" + body) for body in bodies for heading in headings]
+    return forms
+
 
 def canonical(text: Column) -> Column:
     """The canonical form of a text; null for null."""
-    notice = r"(?i)^\W*(copyright|\(c\)|©)\W.*\d{4}"
-    kept = F.array_join(F.filter(F.split(text, "\n"), lambda line: ~line.rlike(notice)), " ")
+    kept = F.array_join(F.filter(F.split(text, "\n"), lambda line: ~line.rlike(NOTICES)), " ")
     # spaces around the words let whole words be replaced
     plain = F.concat(F.lit(" "), F.regexp_replace(F.lower(kept), r"[^\p{L}\p{N}]+", " "), F.lit(" "))
     for spelling, usual in EQUIVALENT.items():
@@ -70,7 +110,7 @@ def known_licences(like: DataFrame, texts: DataFrame | None = None) -> DataFrame
     """
     rows = [(spdx, " ".join([opening, article + name]).strip()) for spdx, names in NAMES.items() for name in names for opening in OPENINGS for article in ("", "the ")]
     rows += [(spdx, "SPDX-License-Identifier: " + spdx) for spdx in NAMES]
-    rows += [("MIT", MIT_TEXT), ("MIT", "MIT License\n" + MIT_TEXT), ("ISC", ISC_TEXT), ("ISC", "ISC License\n" + ISC_TEXT)]
+    rows += standard_texts()
     known = like.sparkSession.createDataFrame(rows, "licence string, text string")
     known = known if texts is None else known.unionByName(texts.select("licence", "text"))
     return known.select(F.sha2(canonical(F.col("text")), 256).alias("digest"), "licence").groupBy("digest").agg(F.min("licence").alias("licence"))
