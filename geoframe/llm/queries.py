@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geoframe.llm import licences, line_blocks, ngram_join, overlap, personal_data, pieces, quality, repeats, token_files, vector_dups
+from geoframe.llm import licences, line_blocks, ngram_join, overlap, personal_data, pieces, quality, repeats, resampling, token_counts, token_files, vector_dups
 from geoframe.session import checkpoint_dir
 
 
@@ -55,10 +55,14 @@ def vector_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return vector_dups.near_duplicate_vectors(table(spark, folder, "embeddings"))
 
 
+def byte_tokenizer() -> str:
+    with open(tokenizer_file("byte_bpe_50k.json"), encoding="utf-8") as file:
+        return file.read()
+
+
 def packed_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's place, length and checksum in compressed token files written from the corpus."""
-    with open(tokenizer_file("byte_bpe_50k.json"), encoding="utf-8") as file:
-        tokenizer = file.read()
+    tokenizer = byte_tokenizer()
     path = posixpath.join(checkpoint_dir(spark), "token-files-{}".format(uuid.uuid4().hex))
     token_files.write_token_files(table(spark, folder, "documents"), tokenizer, path, end_id=2)
     read = token_files.read_token_files(spark, path)
@@ -104,3 +108,14 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
     return found.select(
         "doc_id", "n_words", hits.alias("n_hit"), F.size("items").cast("long").alias("n_items"), F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (hits > 0).alias("contaminated"), "longest"
     )
+
+
+def benchmark_like_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """A quarter of the documents, drawn in favour of those that resemble the benchmark texts."""
+    return resampling.resample(table(spark, folder, "documents"), table(spark, folder, "benchmark"), percent=25)
+
+
+def document_lengths(spark: SparkSession, folder: str) -> DataFrame:
+    """Bytes and tokens of every document, and whether it is too long for a context of 1,024 tokens."""
+    counted = token_counts.count_tokens(table(spark, folder, "documents").select("doc_id", "text"), byte_tokenizer(), limit=1024)
+    return counted.select("doc_id", "n_bytes", "n_tokens", "over_limit")
