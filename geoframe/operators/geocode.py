@@ -6,8 +6,8 @@ Plan shape, for any input size:
    row counts (map-side combine collapses hot addresses before the shuffle).
 2. Normalise and parse each distinct text once, then match, interpolate, fall
    back and score each distinct normal form once (``matching``).
-3. Join the per-address results back to the rows on the raw text, with hot
-   texts spread over salts (``skew.salted_join``).
+3. Join the per-address results back to the rows on the raw text, rows of hot
+   texts without a shuffle (``skew.join_with_hot_keys``).
 
 No Python runs in this plan; every step is a built-in expression, aggregation
 or equi-join.
@@ -22,7 +22,7 @@ from pyspark.sql import Window
 from geoframe.functions.text import PARSED_FIELDS, normalize, with_parsed
 from geoframe.operators.gazetteer import Gazetteer
 from geoframe.operators.matching import candidate_score
-from geoframe.operators.skew import salted_join
+from geoframe.operators.skew import join_with_hot_keys
 from geoframe.schema import CANDIDATE_FIELDS, RESULT_FIELDS, RESULT_TYPES
 from geoframe.session import materialize
 
@@ -104,10 +104,9 @@ def _result_select(prefix: str, lat_lon_if=None):
 def join_to_rows(
     rows: DataFrame, col: str, addresses: DataFrame, results: DataFrame, hot_rows: float | None = None, how: str = "inner"
 ) -> DataFrame:
-    """Join per-text ``results`` back to the rows; rows of a hot text are told apart by their id where they have one."""
+    """Join per-text ``results`` back to the rows."""
     counts = addresses.select(F.col("address").alias(col), F.col("rows").alias("_rows"))
-    spread_by = ["id"] if "id" in rows.columns else None
-    return salted_join(rows, results.withColumnRenamed("address", col), col, counts, "_rows", how, hot_rows, spread_by)
+    return join_with_hot_keys(rows, results.withColumnRenamed("address", col), col, counts, "_rows", how, hot_rows)
 
 
 def address_results(addresses: DataFrame, gaz: Gazetteer, max_edits: int = 2) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from geoframe.operators.skew import salted_join
+from geoframe.operators.skew import join_with_hot_keys
 from geoframe.schema import NUMERIC_FIELDS, RESULT_FIELDS, RESULT_TYPES
 from geoframe.session import materialize
 
@@ -144,13 +144,13 @@ def attach_results(
     """Each row of ``rows`` beside every candidate of ``results`` with the same ``on`` text (NULL = NULL).
 
     ``results`` holds ``on`` and the twelve typed result fields; its distinct
-    rows are used. Hot texts are salted (see ``skew``).
+    rows are used. Rows of hot texts are joined without a shuffle (see ``skew``).
     """
     check_no_collision(rows, RESULT_FIELDS, "")
     cands = results.select(F.col(on).alias("_k"), *RESULT_FIELDS).distinct()
     counts = materialize(rows.groupBy(F.col(on).alias("_k")).agg(F.count(F.lit(1)).alias("_n")), "text_counts")
     keyed = rows.withColumn("_k", F.col(on))
-    joined = salted_join(keyed, cands, "_k", counts, "_n", "left" if keep_unmatched else "inner")
+    joined = join_with_hot_keys(keyed, cands, "_k", counts, "_n", "left" if keep_unmatched else "inner")
     return joined.select(*rows.columns, *[F.col(f).cast(RESULT_TYPES[f]).alias(f) for f in RESULT_FIELDS])
 
 

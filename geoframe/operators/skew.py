@@ -1,75 +1,58 @@
 """Joining a large row table to a per-key result table when some keys are hot.
 
-One address can recur in a third of all rows. A plain shuffle join would send
-all of them to one task, so hot keys are spread over several salt values: the
-row side gets a deterministic salt from a hash of the row, and the result side
-is replicated once per salt for hot keys only. A key is hot when it holds more
-than one shuffle partition's even share of the rows. There are therefore fewer
-hot keys than shuffle partitions, whatever the size of the data, and their table
-is small enough to broadcast.
+One address can recur in a third of all rows. A shuffle join would send all of
+them to one task, and salts taken from the rows would not help where the rows
+are equal. So rows of hot keys don't move: they are joined where they are read,
+with the results of the hot keys alone. All other rows go through a shuffle
+join. A key is hot when it holds more than one shuffle partition's even share
+of the rows; there are therefore fewer hot keys than shuffle partitions,
+whatever the size of the data.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from geoframe.session import materialize
 
-def fair_share(counts: DataFrame, count_col: str) -> float:
-    """Rows per shuffle partition if the rows counted in ``counts`` were dealt evenly."""
-    total = counts.agg(F.sum(count_col)).first()[0] or 0
-    return max(1.0, total / int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-
-
-def hot_keys(counts: DataFrame, key: str, count_col: str, hot_rows: float) -> DataFrame:
-    """``(_hot_key, _salts)`` of keys with more than ``hot_rows`` rows, one salt per ``hot_rows``."""
-    hot = counts.filter(F.col(count_col) > hot_rows)
-    return hot.select(F.col(key).alias("_hot_key"), F.ceil(F.col(count_col) / F.lit(hot_rows)).cast("int").alias("_salts"))
 
+def hot_keys(counts: DataFrame, key: str, count_col: str, hot_rows: float | None = None) -> DataFrame | None:
+    """Keys with more than ``hot_rows`` rows as a column ``_hot``, or None if there are none.
 
-def _hashable(rows: DataFrame) -> list[str]:
-    """Columns that Spark can hash: those without a map inside."""
-    return [f.name for f in rows.schema.fields if "map<" not in f.dataType.simpleString()]
+    ``hot_rows`` defaults to the rows a shuffle partition would get if all were
+    dealt evenly.
+    """
+    total, most = counts.agg(F.sum(count_col), F.max(count_col)).first()
+    if hot_rows is None:
+        hot_rows = max(1.0, (total or 0) / int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    if (most or 0) <= hot_rows:
+        return None
+    return counts.filter(F.col(count_col) > hot_rows).select(F.col(key).alias("_hot"))
 
 
-def salted_join(
-    rows: DataFrame,
-    results: DataFrame,
-    key: str,
-    counts: DataFrame,
-    count_col: str,
-    how: str = "inner",
-    hot_rows: float | None = None,
-    spread_by: Sequence[str] | None = None,
+def join_with_hot_keys(
+    rows: DataFrame, results: DataFrame, key: str, counts: DataFrame, count_col: str, how: str = "inner", hot_rows: float | None = None
 ) -> DataFrame:
-    """``rows`` joined to ``results`` on ``key`` (NULL matching NULL), hot keys salted.
+    """``rows`` joined to ``results`` on ``key`` (NULL matching NULL), rows of hot keys without a shuffle.
 
     ``counts`` holds ``key`` and its exact row count ``count_col``; it is read
-    twice, so pass a written table. ``hot_rows`` defaults to ``fair_share``.
-    ``spread_by`` names the columns that tell rows of a hot key apart (all by
-    default). The output has the columns of ``rows`` followed by those of
-    ``results`` except ``key``.
+    several times, so pass a written table. ``how`` is ``inner`` or ``left``.
+    The output has the columns of ``rows`` followed by those of ``results``
+    except ``key``.
     """
-    if hot_rows is None:
-        hot_rows = fair_share(counts, count_col)
-    hot = F.broadcast(hot_keys(counts, key, count_col, hot_rows))
-    row_cols = rows.columns
-    spread = [rows["`{}`".format(c)] for c in (spread_by or _hashable(rows))]
-    kept = [rows["`{}`".format(c)] for c in row_cols]
-    salted_rows = rows.join(hot, rows[key].eqNullSafe(hot["_hot_key"]), "left").select(
-        *kept, F.coalesce(F.pmod(F.xxhash64(*spread), F.col("_salts")), F.lit(0)).cast("int").alias("_salt")
-    )
-    res_cols = [c for c in results.columns if c != key]
-    r = results.withColumnRenamed(key, "_rkey")
-    salted_results = r.join(hot, r["_rkey"].eqNullSafe(hot["_hot_key"]), "left").select(
-        "_rkey",
-        *res_cols,
-        F.explode(F.sequence(F.lit(0), F.coalesce(F.col("_salts"), F.lit(1)) - 1)).alias("_rsalt"),
-    )
-    cond: Column = salted_rows[key].eqNullSafe(salted_results["_rkey"]) & (
-        salted_rows["_salt"] == salted_results["_rsalt"]
-    )
-    joined = salted_rows.join(salted_results, cond, how)
-    return joined.select(*[salted_rows["`{}`".format(c)] for c in row_cols], *[salted_results[c] for c in res_cols])
+    added = [c for c in results.columns if c != key]
+
+    def join(part: DataFrame, found: DataFrame) -> DataFrame:
+        found = found.withColumnRenamed(key, "_rkey")
+        joined = part.join(found, part[key].eqNullSafe(found["_rkey"]), how)
+        return joined.select(*[part["`{}`".format(c)] for c in part.columns], *[found[c] for c in added])
+
+    hot = hot_keys(counts, key, count_col, hot_rows)
+    if hot is None:
+        return join(rows, results)
+    hot = F.broadcast(hot)
+    # written, so that Spark sees its size and broadcasts it only if it is small
+    hot_results = materialize(results.join(hot, results[key].eqNullSafe(hot["_hot"]), "left_semi"), "hot_results")
+    is_hot = rows[key].eqNullSafe(hot["_hot"])
+    return join(rows.join(hot, is_hot, "left_semi"), hot_results).unionAll(join(rows.join(hot, is_hot, "left_anti"), results))

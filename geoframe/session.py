@@ -6,6 +6,7 @@ import posixpath
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -49,6 +50,7 @@ class Workspace:
     def __init__(self, spark: SparkSession):
         self.spark = spark
         self.root = posixpath.join(checkpoint_dir(spark), "geoframe-{}".format(uuid.uuid4().hex))
+        self.active = False
         self._count = 0
         _OPEN.append(self)
 
@@ -82,35 +84,39 @@ class Workspace:
 
 
 _OPEN: list[Workspace] = []
-_ACTIVE: list[Workspace] = []
+_ACTIVE: ContextVar[Workspace | None] = ContextVar("active workspace", default=None)  # each thread has its own
 
 
 @contextmanager
 def workspace(spark: SparkSession) -> Iterator[Workspace]:
-    """Intermediate tables made inside the block go to one folder, deleted at its end."""
+    """Intermediate tables made inside the block go to one folder, deleted at its end.
+
+    Holds for the calling thread alone, so jobs in several threads of a session
+    don't touch each other's tables.
+    """
     own = Workspace(spark)
-    _ACTIVE.append(own)
+    own.active = True
+    outer = _ACTIVE.set(own)
     try:
         yield own
     finally:
-        _ACTIVE.remove(own)
+        _ACTIVE.reset(outer)
         own.release()
 
 
 def release_intermediate(spark: SparkSession) -> None:
-    """Delete every intermediate table this process has made for ``spark``.
+    """Delete the intermediate tables this process has made for ``spark``, except those of running jobs.
 
     Lazy queries read their intermediate tables when their result is used;
     call this once the results are written.
     """
-    for own in [w for w in _OPEN if w.spark is spark and w not in _ACTIVE]:
+    for own in [w for w in _OPEN if w.spark is spark and not w.active]:
         own.release()
 
 
 def materialize(df: DataFrame, name: str = "table") -> DataFrame:
     """Write ``df`` to the active workspace, or a new one, and read it back."""
-    own = _ACTIVE[-1] if _ACTIVE else Workspace(df.sparkSession)
-    return own.write(df, name)
+    return (_ACTIVE.get() or Workspace(df.sparkSession)).write(df, name)
 
 
 def apply_recommended_conf(spark: SparkSession) -> None:

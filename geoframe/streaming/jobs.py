@@ -21,6 +21,7 @@ from geoframe.operators import geocode as gc
 from geoframe.operators import replies
 from geoframe.operators.gazetteer import Gazetteer
 from geoframe.operators.records import current_from_events, event_table, merge_events
+from geoframe.session import workspace
 
 LATE_AFTER = "7 days"
 
@@ -60,7 +61,8 @@ def geocode_append(
     """
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        gc.geocode_threshold(df, gaz, min_score).write.mode("overwrite").parquet(_batch_dir(sink_dir, batch_id))
+        with workspace(spark):
+            gc.geocode_threshold(df, gaz, min_score).write.mode("overwrite").parquet(_batch_dir(sink_dir, batch_id))
 
     _run(_source(spark, source_dir, schema, max_files).writeStream.foreachBatch(batch), checkpoint, max_files)
 

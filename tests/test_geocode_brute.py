@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 import collections
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import functions as F
 
 from geoframe.operators.geocode import geocode, geocode_threshold
 from geoframe.plans import geocoding
+from geoframe.session import workspace
 from tests import brute_geocoder as brute
+from tests.test_text import SEGMENT_SCHEMA, SEGMENTS
 
 
 def _key(row, cols):
@@ -41,14 +45,14 @@ def test_geocode_rows_follow_candidates(spark, small):
     assert out.filter("score < 0 or score > 1").count() == 0
 
 
-def test_hot_addresses_are_salted_without_changing_results(spark, small):
+def test_hot_addresses_joined_apart_without_changing_results(spark, small):
     rows = spark.read.parquet(small + "/address_rows.parquet")
     segs = spark.read.parquet(small + "/street_segments.parquet")
     plain = geocode_threshold(rows, segs)
-    salted = geocode_threshold(rows, segs, hot_rows=2)
+    apart = geocode_threshold(rows, segs, hot_rows=2)
     cols = plain.columns
     a = collections.Counter(_key(r.asDict(), cols) for r in plain.collect())
-    b = collections.Counter(_key(r.asDict(), cols) for r in salted.collect())
+    b = collections.Counter(_key(r.asDict(), cols) for r in apart.collect())
     assert a == b
 
 
@@ -69,3 +73,27 @@ def test_geocode_plan_has_no_python_or_cartesian(spark, small):
     plan = geocode(rows, segs)._jdf.queryExecution().executedPlan().toString()
     for bad in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython"):
         assert bad not in plan
+
+
+def test_equal_rows_of_one_id_stay_spread(spark):
+    """A third of all rows repeat one id and address; no task may get them all."""
+    hot = spark.range(9_000, numPartitions=6).selectExpr("'1' AS id", "'3333 Burnet Ave Cincinnati OH 45229' AS address")
+    other = spark.range(18_000, numPartitions=6).selectExpr("string(id) AS id", "concat(id, ' Burnet Ave Cincinnati OH 45229') AS address")
+    out = geocode_threshold(hot.union(other), spark.createDataFrame(SEGMENTS, SEGMENT_SCHEMA))
+    per_task = out.filter("id = '1' AND number = '3333'").groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r["count"] for r in per_task) == 9_000 and max(r["count"] for r in per_task) <= 1_500
+    assert out.count() == 27_000
+
+
+def test_jobs_in_threads_keep_their_tables(spark, small):
+    """Each job deletes its own intermediate tables while the other still reads its own."""
+    segs = spark.read.parquet(small + "/street_segments.parquet")
+    rows = spark.read.parquet(small + "/address_rows.parquet").select("id", "address")
+
+    def job(part: int) -> int:
+        with workspace(spark):
+            return geocode_threshold(rows.filter(F.crc32("id") % 3 == part), segs).filter("status = 'geocoded'").count()
+
+    with ThreadPoolExecutor(3) as pool:
+        together = list(pool.map(job, range(3)))
+    assert together == [job(part) for part in range(3)]
