@@ -14,6 +14,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+VERSION_PROPERTY = "geoframe.version"  # names the table behind a published view
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 READ_OPTIONS = {
@@ -139,28 +140,75 @@ def _replaces_tables(spark: SparkSession, name: str) -> bool:
     return catalog != "spark_catalog" or spark.conf.get("spark.sql.catalog.spark_catalog", None) is not None
 
 
+_FOLDERS: dict[str, str] = {}  # data folders of the external versions that this process has made
+
+
+def _drop_version(spark: SparkSession, version: str) -> None:
+    """Drop one version; the catalog deletes a managed table's data, and external data go if this process made them."""
+    spark.sql("DROP TABLE IF EXISTS {}".format(version))
+    if version in _FOLDERS:
+        fs, folder, _ = _fs(spark, _FOLDERS.pop(version))
+        fs.delete(folder, True)
+
+
+def _published_version(spark: SparkSession, name: str) -> str | None:
+    """The version table behind ``name``, if ``table_replace`` published it."""
+    properties = dict(tuple(r) for r in spark.sql("SHOW TBLPROPERTIES {}".format(name)).collect())
+    return properties.get(VERSION_PROPERTY)
+
+
+def _publish(spark: SparkSession, name: str, version: str) -> str | None:
+    """Let ``name`` stand for the table ``version``; returns the table that is no longer in use."""
+    view = "CREATE OR REPLACE VIEW {} TBLPROPERTIES ('{}' = '{}') AS SELECT * FROM {}".format(name, VERSION_PROPERTY, version, version)
+    if not spark.catalog.tableExists(name):
+        spark.sql(view)
+        return None
+    if spark.catalog.getTable(name).tableType == "VIEW":
+        earlier = _published_version(spark, name)
+        spark.sql(view)
+        return earlier
+    # a table of another origin makes room once; it comes back if the new one can't take its place
+    aside = "{}_before_{}".format(name, version.rpartition("_")[2])
+    spark.sql("ALTER TABLE {} RENAME TO {}".format(name, aside))
+    try:
+        spark.sql(view)
+    except Exception:
+        spark.sql("ALTER TABLE {} RENAME TO {}".format(aside, name))
+        raise
+    return aside
+
+
 def table_replace(df: DataFrame, name: str, fmt: str = "parquet", path: str | None = None) -> DataFrame:
     """Create or replace the catalog table ``name`` with exactly the rows and columns of ``df``.
 
-    All rows are written before the table is switched, so a failed write leaves
-    the old table as it was. Catalogs that can replace a table do so in one
-    step; otherwise the old table is dropped and the new one takes its name.
-    With ``path`` the table is external and its data lives in a new folder
-    below ``path``; folders of earlier versions stay for readers that still use
-    them. Returns the table as read back.
+    Catalogs that can replace a table in one step do so. With others, every
+    content is a table of its own, ``<name>_version_<key>``, and ``name`` is a
+    view of the newest. All rows are written first; then one catalog step
+    switches the view, so readers always find a complete table and a failure at
+    any point leaves the old one. The replaced version is dropped afterwards. A
+    table that is not such a view yet is renamed first, which leaves a moment
+    without ``name``, the first time only.
+
+    With ``path`` a version's data live in a new folder below ``path``. Spark
+    does not delete the data of such tables, and this function deletes only
+    folders that the same process wrote. Returns the table as read back.
     """
     spark = df.sparkSession
-    version = uuid.uuid4().hex
     if path is None and _replaces_tables(spark, name):
         df.writeTo(name).using(fmt).createOrReplace()
-    elif path is None:
-        staged = "{}_{}".format(name, version)
-        df.write.format(fmt).saveAsTable(staged)
-        spark.sql("DROP TABLE IF EXISTS {}".format(name))
-        spark.sql("ALTER TABLE {} RENAME TO {}".format(staged, name))
-    else:
-        folder = posixpath.join(path, "version-{}".format(version))
-        df.write.format(fmt).save(folder)
-        spark.sql("DROP TABLE IF EXISTS {}".format(name))
-        spark.catalog.createTable(name, path=folder, source=fmt, schema=df.schema)
+        return spark.table(name)
+    key = uuid.uuid4().hex
+    version = "{}_version_{}".format(name, key)
+    folder = None if path is None else posixpath.join(path, "version-{}".format(key))
+    if folder is not None:
+        _FOLDERS[version] = folder
+    try:
+        spark.catalog.createTable(version, path=folder, source=fmt, schema=df.schema)
+        df.write.insertInto(version)
+        earlier = _publish(spark, name, version)
+    except Exception:
+        _drop_version(spark, version)
+        raise
+    if earlier:
+        _drop_version(spark, earlier)
     return spark.table(name)

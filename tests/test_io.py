@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import threading
 
 import pytest
 
@@ -126,7 +127,57 @@ def test_failed_replacement_leaves_the_old_table(spark, tmp_dir, external):
     io.table_replace(spark.range(3), name, path=path)
     with pytest.raises(Exception):
         io.table_replace(spark.range(5).selectExpr("raise_error('stopped') as id"), name, path=path)
-    assert spark.table(name).count() == 3
+    assert spark.table(name).count() == 3 and _versions(spark, name, path) == 1
     # a table may be replaced by rows computed from itself
     assert io.table_replace(spark.table(name).selectExpr("id", "id + 1 as next"), name, path=path).columns == ["id", "next"]
     assert spark.table(name).count() == 3
+    assert _versions(spark, name, path) == 1
+
+
+def _versions(spark, name, path):
+    """How many contents of a table exist, in the catalog and as folders."""
+    tables = [t.name for t in spark.catalog.listTables() if t.name.startswith(name + "_")]
+    root = path or spark.conf.get("spark.sql.warehouse.dir").removeprefix("file:")
+    folders = [f for f in os.listdir(root) if f.startswith("version-" if path else name + "_")]
+    assert len(tables) == len(folders)
+    return len(tables)
+
+
+@pytest.mark.parametrize("step", ["saveAsTable", "view"])
+def test_failure_before_the_switch_keeps_plain_and_published_tables(spark, monkeypatch, step):
+    name = "switch_" + step.lower()
+    spark.range(4).write.saveAsTable(name)  # not written by the library
+    real = spark.sql
+
+    def fail_at_view(text, *args, **kwargs):
+        if text.startswith("CREATE OR REPLACE VIEW"):
+            raise RuntimeError("stopped")
+        return real(text, *args, **kwargs)
+
+    new = spark.range(7) if step == "view" else spark.range(7).selectExpr("raise_error('stopped') AS id")
+    for before in (4, 5):
+        with monkeypatch.context() as patch:
+            if step == "view":
+                patch.setattr(type(spark), "sql", lambda self, text, *a, **k: fail_at_view(text, *a, **k))
+            with pytest.raises(Exception, match="stopped"):
+                io.table_replace(new, name)
+        assert spark.table(name).count() == before
+        io.table_replace(spark.range(5), name)
+    assert _versions(spark, name, None) == 1
+
+
+def test_readers_always_find_the_table(spark):
+    name, stop, seen = "always_there", threading.Event(), []
+    io.table_replace(spark.range(1), name)
+
+    def read():
+        while not stop.is_set():
+            seen.append(len(spark.table(name).columns))
+
+    reader = threading.Thread(target=read)
+    reader.start()
+    for n in range(1, 5):
+        io.table_replace(spark.range(3).selectExpr(*("id AS c{}".format(i) for i in range(n))), name)
+    stop.set()
+    reader.join()
+    assert seen and set(seen) <= {1, 2, 3, 4}
