@@ -12,6 +12,7 @@ order, and every grouping is an ordinary partial (map-side) aggregation.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -47,79 +48,77 @@ def prepare_segments(segments: DataFrame) -> DataFrame:
     )
 
 
-def _centre_aggs() -> list[Column]:
-    n = F.count(F.lit(1))
-    return [
-        n.alias("segments"),
-        F.sum(F.col("from_lat_u") + F.col("to_lat_u")).alias("_slat"),
-        F.sum(F.col("from_lon_u") + F.col("to_lon_u")).alias("_slon"),
-    ]
+def segment_sums(prepared: DataFrame) -> DataFrame:
+    """What each segment adds to the centres of its street, ZIP and city.
+
+    ``segments, lat_sum, lon_sum`` are added up and ``first`` (the fields of the
+    lowest segment_id) is a minimum, so rows may be merged in any order and
+    grouping.
+    """
+    return prepared.select(
+        "zip", "street_norm", "city_norm", "state",
+        F.lit(1).cast("long").alias("segments"),
+        (F.col("from_lat_u") + F.col("to_lat_u")).alias("lat_sum"),
+        (F.col("from_lon_u") + F.col("to_lon_u")).alias("lon_sum"),
+        F.struct("segment_id", "street", "city", "state", "fips_county", "city_norm").alias("first"),
+    )
+
+
+def merge_sums(sums: DataFrame, *keys: str, more: tuple[Column, ...] = ()) -> DataFrame:
+    """``sums`` merged to one row per combination of ``keys``."""
+    added = [F.sum(c).alias(c) for c in ("segments", "lat_sum", "lon_sum")]
+    return sums.groupBy(*keys).agg(*added, F.min("first").alias("first"), *more)
 
 
-def _first(*cols: str) -> Column:
-    """Fields of the group's lowest segment_id."""
-    return F.min_by(F.struct(*cols), F.col("segment_id")).alias("_first")
+def _centre_columns() -> list[Column]:
+    return [centre(F.col("lat_sum"), F.col("segments")).alias("lat"), centre(F.col("lon_sum"), F.col("segments")).alias("lon"), F.col("segments")]
 
 
-def street_centres(prepared: DataFrame) -> DataFrame:
+def street_centres(sums: DataFrame) -> DataFrame:
     """One row per (zip, normalised street) with its centre and first segment's fields."""
-    g = prepared.groupBy("zip", "street_norm").agg(
-        *_centre_aggs(),
-        F.min("segment_id").alias("first_segment_id"),
-        _first("street", "city", "state", "fips_county", "city_norm"),
-    )
-    return g.select(
-        "zip",
-        "street_norm",
-        F.col("_first.street").alias("street"),
-        F.col("_first.city").alias("city"),
-        F.col("_first.state").alias("state"),
-        F.col("_first.fips_county").alias("fips_county"),
-        centre(F.col("_slat"), F.col("segments")).alias("lat"),
-        centre(F.col("_slon"), F.col("segments")).alias("lon"),
-        "segments",
-        "first_segment_id",
-        F.col("_first.city_norm").alias("city_norm"),
+    return merge_sums(sums, "zip", "street_norm").select(
+        "zip", "street_norm", "first.street", "first.city", "first.state", "first.fips_county", *_centre_columns(),
+        F.col("first.segment_id").alias("first_segment_id"), "first.city_norm",
     )
 
 
-def zip_centres(prepared: DataFrame) -> DataFrame:
+def zip_centres(sums: DataFrame) -> DataFrame:
     """One row per ZIP with its centre and its lowest segment's place fields."""
-    g = prepared.groupBy("zip").agg(*_centre_aggs(), _first("city", "state", "fips_county", "city_norm"))
-    return g.select(
-        "zip",
-        F.col("_first.city").alias("city"),
-        F.col("_first.city_norm").alias("city_norm"),
-        F.col("_first.state").alias("state"),
-        F.col("_first.fips_county").alias("fips_county"),
-        centre(F.col("_slat"), F.col("segments")).alias("lat"),
-        centre(F.col("_slon"), F.col("segments")).alias("lon"),
-        "segments",
-    )
+    return merge_sums(sums, "zip").select("zip", "first.city", "first.city_norm", "first.state", "first.fips_county", *_centre_columns())
 
 
-def city_centres(prepared: DataFrame) -> DataFrame:
+def city_centres(sums: DataFrame) -> DataFrame:
     """One row per (normalised city, state) with its centre and ZIP count."""
-    g = prepared.groupBy("city_norm", "state").agg(
-        *_centre_aggs(),
-        F.count_distinct("zip").alias("zips"),
-        _first("city", "fips_county"),
-    )
-    return g.select(
-        "city_norm",
-        "state",
-        F.col("_first.city").alias("city"),
-        F.col("_first.fips_county").alias("fips_county"),
-        centre(F.col("_slat"), F.col("segments")).alias("lat"),
-        centre(F.col("_slon"), F.col("segments")).alias("lon"),
-        "segments",
-        "zips",
-    )
+    merged = merge_sums(sums, "city_norm", "state", more=(F.count_distinct("zip").alias("zips"),))
+    return merged.select("city_norm", "state", "first.city", "first.fips_county", *_centre_columns(), "zips")
 
 
-def city_zips(prepared: DataFrame) -> DataFrame:
+def city_zips(sums: DataFrame) -> DataFrame:
     """Distinct (normalised city, state, zip): the ZIPs a city spans."""
-    return prepared.select("city_norm", "state", "zip").distinct()
+    return sums.select("city_norm", "state", "zip").distinct()
+
+
+def street_variants(streets: DataFrame, max_edits: int) -> DataFrame:
+    """``zip, variant, street_norm``: every street under all strings left by deleting up to ``max_edits`` characters."""
+    return streets.select("zip", F.explode(deletion_variants("street_norm", max_edits)).alias("variant"), "street_norm")
+
+
+SMALLEST_BLOCK = 7  # house numbers are looked up in blocks of 2^7 and more
+
+
+def range_level(low: Column, high: Column) -> Column:
+    """The block size, as a power of two, at which a range of house numbers touches two blocks at most."""
+    return F.greatest(F.lit(SMALLEST_BLOCK), F.length(F.bin(high - low)))
+
+
+def touched_blocks(low: str, high: str, level: str) -> Column:
+    """The one or two blocks of size 2^``level`` that hold the columns ``low`` and ``high``."""
+    return F.expr("array_distinct(array(shiftright({0}, {2}), shiftright({1}, {2})))".format(low, high, level))
+
+
+def _levels(ranges: DataFrame) -> list[int]:
+    """The levels that occur, at most one per binary digit of a house number."""
+    return sorted(r[0] for r in ranges.select("level").distinct().collect())
 
 
 @dataclass
@@ -131,6 +130,7 @@ class Gazetteer:
     zips: DataFrame
     cities: DataFrame
     city_zips: DataFrame
+    variants: DataFrame | None = None  # stored index of misspelt street names (``gazetteer_store``)
 
     @classmethod
     def build(cls, segments: DataFrame) -> "Gazetteer":
@@ -141,14 +141,23 @@ class Gazetteer:
         lost executor resume from the written copy.
         """
         prepared = materialize(prepare_segments(segments), "segments")
+        sums = segment_sums(prepared)
         return cls(
             segments=prepared,
-            streets=materialize(street_centres(prepared), "streets"),
-            zips=materialize(zip_centres(prepared), "zips"),
-            cities=materialize(city_centres(prepared), "cities"),
-            city_zips=materialize(city_zips(prepared), "city_zips"),
+            streets=materialize(street_centres(sums), "streets"),
+            zips=materialize(zip_centres(sums), "zips"),
+            cities=materialize(city_centres(sums), "cities"),
+            city_zips=materialize(city_zips(sums), "city_zips"),
         )
 
+    @cached_property
+    def number_ranges(self) -> tuple[DataFrame, list[int]]:
+        """Segments with house numbers, as ``low, high, level``, and the levels that occur."""
+        low, high = F.least("from_number", "to_number").cast("long"), F.greatest("from_number", "to_number").cast("long")
+        ranges = self.segments.filter(F.col("from_number").isNotNull() & F.col("to_number").isNotNull())
+        ranges = ranges.withColumns({"low": low, "high": high, "level": range_level(low, high)})
+        return ranges, _levels(ranges)
+
 
 def zip_crosswalk(segments: DataFrame) -> DataFrame:
     """Per ZIP: the cities, states and counties it spans, its main county and segment count."""
@@ -208,35 +217,35 @@ def validate(segments: DataFrame, counties: DataFrame) -> DataFrame:
     return out.select("segment_id", (F.size("reasons") == 0).alias("valid"), "reasons")
 
 
-def overlaps(segments: DataFrame, block: int = 100) -> DataFrame:
+def overlaps(segments: DataFrame) -> DataFrame:
     """Pairs of segments of one (zip, street, prenum) whose ranges claim a common house number.
 
-    A range join done as an equi-join on number blocks: each segment is listed
-    under every block of ``block`` numbers that its range touches, and a pair is
-    reported only from the block holding the start of the shared interval, so
-    each pair appears once without a global distinct.
+    A range join done as an equi-join on blocks of numbers. Each segment is at
+    home in the one or two blocks, of a size that suits its range, that hold it,
+    and visits the blocks of all larger sizes that occur. A pair meets where the
+    longer range is at home and is reported from the block holding the first
+    shared number, so each pair appears once without a global distinct.
     """
-    prepared = prepare_segments(segments).filter(F.col("from_number").isNotNull() & F.col("to_number").isNotNull())
-    s = prepared.select(
-        "segment_id", "zip", "street_norm", "prenum_key",
-        F.least("from_number", "to_number").alias("lo"),
-        F.greatest("from_number", "to_number").alias("hi"),
+    low, high = F.least("from_number", "to_number").cast("long"), F.greatest("from_number", "to_number").cast("long")
+    one_side = F.pmod("from_number", F.lit(2)) == F.pmod("to_number", F.lit(2))
+    s = prepare_segments(segments).filter(F.col("from_number").isNotNull() & F.col("to_number").isNotNull()).select(
+        "segment_id", "zip", "street_norm", "prenum_key", low.alias("lo"), high.alias("hi"), range_level(low, high).alias("level"),
         # parity of both ends when they share it, else NULL (every number)
-        F.when(F.pmod("from_number", F.lit(2)) == F.pmod("to_number", F.lit(2)), F.pmod("from_number", F.lit(2)))
-        .alias("par"),
-    )
-    s = s.withColumn(
-        "blk", F.explode(F.sequence(F.floor(F.col("lo") / block).cast("long"), F.floor(F.col("hi") / block).cast("long")))
+        F.when(one_side, F.pmod("from_number", F.lit(2))).alias("par"),
     )
-    a = s.select(*[F.col(c).alias(c + "_a") for c in s.columns])
-    b = s.select(*[F.col(c).alias(c + "_b") for c in s.columns])
+    larger = F.filter(F.array(*map(F.lit, _levels(s) or [0])), lambda x: x >= F.col("level"))
+    home = s.withColumn("blk", F.explode(touched_blocks("lo", "hi", "level")))
+    visits = s.withColumn("at", F.explode(larger)).withColumn("blk", F.explode(touched_blocks("lo", "hi", "at")))
+    a = visits.select(*[F.col(c).alias(c + "_a") for c in visits.columns])
+    b = home.select(*[F.col(c).alias(c + "_b") for c in home.columns])
     pairs = a.join(
         b,
         (F.col("zip_a") == F.col("zip_b"))
         & (F.col("street_norm_a") == F.col("street_norm_b"))
         & (F.col("prenum_key_a") == F.col("prenum_key_b"))
+        & (F.col("at_a") == F.col("level_b"))
         & (F.col("blk_a") == F.col("blk_b"))
-        & (F.col("segment_id_a") < F.col("segment_id_b")),
+        & ((F.col("level_a") < F.col("level_b")) | (F.col("segment_id_a") < F.col("segment_id_b"))),
     )
     lo = F.greatest("lo_a", "lo_b")
     hi = F.least("hi_a", "hi_b")
@@ -244,21 +253,19 @@ def overlaps(segments: DataFrame, block: int = 100) -> DataFrame:
     clash = F.col("par_a").isNotNull() & F.col("par_b").isNotNull() & (F.col("par_a") != F.col("par_b"))
     first = F.when(par.isNull(), lo).otherwise(lo + F.pmod(par - lo, F.lit(2)))
     last = F.when(par.isNull(), hi).otherwise(hi - F.pmod(hi - par, F.lit(2)))
-    out = pairs.select(
-        F.col("segment_id_a").alias("segment_a"),
-        F.col("segment_id_b").alias("segment_b"),
+    out = pairs.filter(~clash).select(
+        F.least("segment_id_a", "segment_id_b").alias("segment_a"),
+        F.greatest("segment_id_a", "segment_id_b").alias("segment_b"),
         F.col("zip_a").alias("zip"),
         F.col("street_norm_a").alias("street_norm"),
-        first.cast("int").alias("first_shared"),
-        last.cast("int").alias("last_shared"),
-        clash.alias("_clash"),
-        F.col("blk_a").alias("_blk"),
+        first.alias("first_shared"),
+        last.alias("last_shared"),
+        F.col("blk_b").alias("_blk"),
+        F.col("level_b").alias("_level"),
     )
     return out.filter(
-        ~F.col("_clash")
-        & (F.col("first_shared") <= F.col("last_shared"))
-        & (F.col("_blk") == F.floor(F.col("first_shared") / block).cast("long"))
-    ).drop("_clash", "_blk")
+        (F.col("first_shared") <= F.col("last_shared")) & (F.col("_blk") == F.expr("shiftright(first_shared, _level)"))
+    ).select("segment_a", "segment_b", "zip", "street_norm", F.col("first_shared").cast("int").alias("first_shared"), F.col("last_shared").cast("int").alias("last_shared"))
 
 
 def coverage_gaps(segments: DataFrame) -> DataFrame:

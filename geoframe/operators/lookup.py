@@ -17,7 +17,8 @@ in ``geocode`` needs none of it.
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -92,13 +93,19 @@ def _typed(field: str, value):
     return value
 
 
-def lookup_partitions(df: DataFrame, col: str, fn: Callable[[str], list], keep=None, typed: bool = True) -> DataFrame:
+def lookup_partitions(
+    df: DataFrame, col: str, fn: Callable[[str], list], keep=None, typed: bool = True, calls: int = 8
+) -> DataFrame:
     """Flat candidate rows from ``fn`` applied per partition: ``keep`` columns, then the result fields.
 
     One row per returned candidate, none for an empty list, and one row with
     only ``error`` set when ``fn`` raises. With ``typed`` lat, lon and score
     are doubles (NULL when not a decimal number); otherwise all are text.
     The output does not depend on how the input is partitioned.
+
+    Each task has up to ``calls`` calls of ``fn`` under way at once, in threads,
+    so that waiting for an outside service does not add up; ``fn`` is called
+    once per row. Rows keep their order. Use 1 if ``fn`` can't run in threads.
     """
     keep = list(keep) if keep is not None else [c for c in df.columns if c != col]
     fields = RESULT_SCHEMA.fields if typed else [StructField(f, StringType()) for f in RESULT_FIELDS]
@@ -107,19 +114,22 @@ def lookup_partitions(df: DataFrame, col: str, fn: Callable[[str], list], keep=N
     source = df.select(*keep, F.col(col).alias("_lookup_in"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            row, found = [], []
-            for i, text in enumerate(batch.column(len(keep)).to_pylist()):
-                for cand in safe(text):
-                    row.append(i)
-                    found.append(cand)
-            results = []
-            for field in RESULT_FIELDS:
-                values = [cand.get(field) for cand in found]
-                number = typed and field in NUMERIC_FIELDS
-                results.append(pa.array([_typed(field, v) for v in values] if number else values, pa.float64() if number else pa.string()))
-            # kept columns stay in Arrow, so their values come out as they went in
-            kept = [batch.column(i).take(pa.array(row, pa.int64())) for i in range(len(keep))]
-            yield pa.RecordBatch.from_arrays(kept + results, keep + RESULT_FIELDS)
+        with ThreadPoolExecutor(calls) as pool:
+            for batch in batches:
+                yield flat(batch, pool.map(safe, batch.column(len(keep)).to_pylist()))
+
+    def flat(batch: pa.RecordBatch, replies: Iterable[list[dict]]) -> pa.RecordBatch:
+        row, found = [], []
+        for i, candidates in enumerate(replies):
+            row += [i] * len(candidates)
+            found += candidates
+        results = []
+        for field in RESULT_FIELDS:
+            values = [cand.get(field) for cand in found]
+            number = typed and field in NUMERIC_FIELDS
+            results.append(pa.array([_typed(field, v) for v in values] if number else values, pa.float64() if number else pa.string()))
+        # kept columns stay in Arrow, so their values come out as they went in
+        kept = [batch.column(i).take(pa.array(row, pa.int64())) for i in range(len(keep))]
+        return pa.RecordBatch.from_arrays(kept + results, keep + RESULT_FIELDS)
 
     return source.mapInArrow(run, schema)

@@ -15,12 +15,10 @@ from pyspark.sql import Window
 
 from geoframe.functions.fuzzy import deletion_variants
 from geoframe.functions.geo import degrees, round_ratio
-from geoframe.operators.gazetteer import Gazetteer
+from geoframe.operators.gazetteer import Gazetteer, street_variants, touched_blocks
+from geoframe.operators.gazetteer_store import INDEXED_EDITS, variants_near
 from geoframe.session import materialize
 
-NUMBER_BLOCK = 100  # house numbers per block in the segment range join
-MAX_HOUSE_NUMBER = 999_999  # parsed house numbers have at most six digits
-
 # Parsed parts carried along with matches and candidates, so later steps need no join back.
 CARRIED = ("p_street", "p_number", "p_prenum", "p_zip", "p_city", "p_state")
 
@@ -83,11 +81,13 @@ def street_match(parsed: DataFrame, gaz: Gazetteer, max_edits: int = 2) -> DataF
     pending = pending.join(bounds, "zip").filter(
         F.length("p_street").between(F.col("_minlen") - max_edits, F.col("_maxlen") + max_edits)
     )
-    left = pending.select("norm", "zip", *CARRIED, F.explode(deletion_variants("p_street", max_edits)).alias("_v"))
-    right = gaz.streets.select(
-        "zip", "street_norm", F.explode(deletion_variants("street_norm", max_edits)).alias("_v")
-    )
-    proposed = left.join(right, ["zip", "_v"]).select("norm", "zip", *CARRIED, "street_norm").dropDuplicates(
+    if gaz.variants is not None and max_edits <= INDEXED_EDITS:
+        pending = materialize(pending, "pending")
+        right = variants_near(gaz.variants, pending)
+    else:
+        right = street_variants(gaz.streets, max_edits)
+    left = pending.select("norm", "zip", *CARRIED, F.explode(deletion_variants("p_street", max_edits)).alias("variant"))
+    proposed = left.join(right, ["zip", "variant"]).select("norm", "zip", *CARRIED, "street_norm").dropDuplicates(
         ["norm", "zip", "street_norm"]
     )
     scored = proposed.select(
@@ -109,25 +109,23 @@ def range_interpolate(parsed: DataFrame, matches: DataFrame, gaz: Gazetteer) ->
     both ends when they share it, and an equal prefix (NULL, empty and absent
     equal). A matched street with no hit gives one row at the street centre
     with precision ``street``. The segment lookup is a range join done as an
-    equi-join on ``(zip, street_norm, number block)``.
+    equi-join on ``(zip, street_norm, number block)``, where long ranges have
+    larger blocks, so that no range takes more than two rows.
     """
     if "p_number" not in matches.columns:
         matches = matches.join(parsed.select("norm", *CARRIED), "norm")
     m = matches.withColumn("_n", _house_number("p_number"))
-    seg = gaz.segments.filter(F.col("from_number").isNotNull() & F.col("to_number").isNotNull())
-    # only numbers that a parsed address can have, so a wrong range of millions is not listed block by block
-    lo = F.greatest(F.least("from_number", "to_number"), F.lit(0)).cast("long")
-    hi = F.least(F.greatest("from_number", "to_number"), F.lit(MAX_HOUSE_NUMBER)).cast("long")
-    seg = seg.filter(lo <= hi).withColumn(
-        "_blk", F.explode(F.sequence(F.floor(lo / NUMBER_BLOCK).cast("long"), F.floor(hi / NUMBER_BLOCK).cast("long")))
-    )
-    mm = m.filter(F.col("_n").isNotNull()).withColumn("_blk", F.floor(F.col("_n") / NUMBER_BLOCK).cast("long"))
-    seg_s = seg.select(
-        F.col("zip").alias("_szip"), F.col("street_norm").alias("_sstreet"), F.col("_blk").alias("_sblk"),
+    ranges, levels = gaz.number_ranges
+    seg_s = ranges.select(
+        F.col("zip").alias("_szip"), F.col("street_norm").alias("_sstreet"), F.col("level").alias("_slevel"),
+        F.explode(touched_blocks("low", "high", "level")).alias("_sblk"),
         "segment_id", "street", "city",
         "city_norm", "state", "fips_county", "prenum_key", "from_number", "to_number",
         "from_lat_u", "from_lon_u", "to_lat_u", "to_lon_u",
     )
+    # an address looks into one block of each size that occurs, nearly always one
+    mm = m.filter(F.col("_n").isNotNull()).withColumn("_level", F.explode(F.array(*map(F.lit, levels or [0]))))
+    mm = mm.withColumn("_blk", F.expr("shiftright(_n, _level)"))
     n = F.col("_n")
     fn, tn = F.col("from_number").cast("long"), F.col("to_number").cast("long")
     same_parity = F.pmod(fn, F.lit(2)) == F.pmod(tn, F.lit(2))
@@ -138,7 +136,8 @@ def range_interpolate(parsed: DataFrame, matches: DataFrame, gaz: Gazetteer) ->
     )
     hits = mm.join(
         seg_s,
-        (F.col("zip") == F.col("_szip")) & (F.col("street_norm") == F.col("_sstreet")) & (F.col("_blk") == F.col("_sblk")),
+        (F.col("zip") == F.col("_szip")) & (F.col("street_norm") == F.col("_sstreet"))
+        & (F.col("_level") == F.col("_slevel")) & (F.col("_blk") == F.col("_sblk")),
     ).filter(hit_cond)
 
     def axis(f: str, t: str) -> Column:

@@ -10,8 +10,12 @@ from __future__ import annotations
 
 import posixpath
 import uuid
+from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 VERSION_PROPERTY = "geoframe.version"  # names the table behind a published view
@@ -38,6 +42,79 @@ WRITE_OPTIONS = {
 }
 
 
+def _input_bytes(spark: SparkSession, path: str) -> int:
+    """Size of a file, a folder or all that a pattern matches."""
+    fs, p, _ = _fs(spark, path)
+    return sum(fs.getContentSummary(found.getPath()).getLength() for found in fs.globStatus(p) or [])
+
+
+def _csv_records(spark: SparkSession, path: str) -> DataFrame:
+    """The records of large CSV files as texts (``value``), without headers, each file read by many tasks.
+
+    A line break inside a quoted field does not end a record. Whether a part of
+    a file starts inside such a field depends on the number of quotes before it,
+    so the quotes of each part are counted first; the parts that start inside one
+    are few. Each part then joins its own lines to records, and records that
+    cross from one part into the next are put together from their pieces.
+    """
+    place = [F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("start")]
+    lines = spark.read.option("lineSep", "\n").text(path).select(*place, "value")
+    odd = F.sum(F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))) % 2
+    before = Window.partitionBy("file").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
+    inside = lines.groupBy("file", "start").agg(odd.alias("odd")).withColumn("inside", F.sum("odd").over(before) % 2 == 1)
+    # one row for each part of a file that starts inside a field
+    lines = lines.join(F.broadcast(inside.filter("inside").select("file", "start", "inside")), ["file", "start"], "left")
+
+    def records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """``piece`` is null for whole records, else the piece's place among those of its part."""
+        at, open_, pending = None, False, None  # ``pending`` holds the lines of an unfinished record
+
+        def rows(values: pa.Array, piece: int | None) -> pa.RecordBatch:
+            same = [pa.array([x] * len(values), kind) for x, kind in zip((*at, piece), (pa.string(), pa.int64(), pa.int32()), strict=True)]
+            return pa.RecordBatch.from_arrays([*same, values], ["file", "start", "piece", "value"])
+
+        for batch in batches:
+            files, starts = batch["file"].to_pylist(), batch["start"].to_numpy()
+            cuts = [0, *(i for i in range(1, len(files)) if starts[i] != starts[i - 1] or files[i] != files[i - 1]), len(files)]
+            for low, high in zip(cuts[:-1], cuts[1:], strict=True):
+                if at != (files[low], int(starts[low])):
+                    if pending:
+                        yield rows(pa.array(["\n".join(pending)]), 0 if first else 1)
+                    at = files[low], int(starts[low])
+                    first = open_ = bool(batch["inside"][low].as_py())  # the record at hand began in an earlier part
+                    header, pending = at[1] == 0, []
+                values = batch["value"].slice(low, high - low)
+                quotes = np.cumsum(pc.count_substring(values, '"').to_numpy()) + open_
+                ends = np.flatnonzero(quotes % 2 == 0)  # lines that end a record
+                open_ = bool(quotes[-1] % 2)
+                if not len(ends):
+                    pending += values.to_pylist()
+                    continue
+                if pending or first:
+                    text = pa.array(["\n".join([*pending, *values.slice(0, ends[0] + 1).to_pylist()])])
+                    if first or not header:
+                        yield rows(text, 0 if first else None)
+                    header = header and first
+                    values, ends, pending, first = values.slice(ends[0] + 1), ends[1:] - ends[0] - 1, [], False
+                whole = int(ends[-1]) + 1 if len(ends) else 0
+                pending = values.slice(whole).to_pylist()
+                joined = values.slice(0, whole)
+                if len(ends) < whole:
+                    joined = pc.binary_join(pa.ListArray.from_arrays(pa.array([0, *(ends + 1)], pa.int32()), joined), "\n")
+                if header and len(joined):
+                    joined, header = joined.slice(1), False
+                yield rows(joined, None)
+        if pending:
+            yield rows(pa.array(["\n".join(pending)]), 0 if first else 1)
+
+    found = lines.mapInArrow(records, "file string, start long, piece int, value string")
+    pieces = found.filter(F.col("piece").isNotNull())
+    order = Window.partitionBy("file").orderBy("start", "piece")  # two pieces at most for each part of a file
+    pieces = pieces.withColumn("record", F.sum("piece").over(order)).groupBy("file", "record")
+    crossing = pieces.agg(F.array_sort(F.collect_list(F.struct("start", "piece", "value"))).alias("p")).select(F.array_join("p.value", "\n").alias("value"))
+    return found.filter(F.col("piece").isNull()).select("value").unionAll(crossing).filter("value NOT IN ('', '\r')")
+
+
 def csv_scan(
     spark: SparkSession, path: str, schema=None, keep_empty: bool = False, multi_line: bool = True
 ) -> DataFrame:
@@ -48,20 +125,27 @@ def csv_scan(
     string) reads back as an empty string and only an empty field is NULL, so
     a sink followed by this scan returns exactly the rows written.
 
-    With ``multi_line`` fields may hold line breaks, and each file is read by
-    one task; turn it off for large files without such fields.
+    With ``multi_line`` fields may hold line breaks. Input of more than one
+    partition's size is then read in parallel within each file, which needs
+    quotes to stand only around fields and, doubled, inside quoted ones; all
+    files must have the same columns. Turn it off for files without line breaks
+    in fields.
     """
-    reader = spark.read.options(**READ_OPTIONS).option("multiLine", multi_line)
-    if keep_empty:
-        reader = reader.option("nullValue", "\u0000")
+    options = READ_OPTIONS | ({"nullValue": "\u0000"} if keep_empty else {})
+    reader = spark.read.options(**options).option("multiLine", multi_line)
     if schema is not None:
         reader = reader.schema(schema)
     df = reader.csv(path)
+    partition = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(spark.conf.get("spark.sql.files.maxPartitionBytes"))
+    if multi_line and _input_bytes(spark, path) > partition:
+        columns = ", ".join("`{}` {}".format(f.name.replace("`", "``"), f.dataType.simpleString()) for f in df.schema)
+        parsed = F.from_csv(F.regexp_replace("value", "\r$", ""), columns, options)
+        df = _csv_records(spark, path).select(parsed.alias("r")).select("r.*")
     if keep_empty:
         return df
     cols = []
     for f in df.schema.fields:
-        c = F.col(f.name)
+        c = F.col("`{}`".format(f.name))
         if f.dataType.simpleString() == "string":
             c = F.when(c != "", c)
         cols.append(c.alias(f.name))

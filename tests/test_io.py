@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 import threading
 
 import pytest
@@ -181,3 +182,26 @@ def test_readers_always_find_the_table(spark):
     stop.set()
     reader.join()
     assert seen and set(seen) <= {1, 2, 3, 4}
+
+
+@pytest.mark.parametrize("size", [400, 5_000])
+def test_one_large_csv_is_read_by_many_tasks(spark, tmp_dir, size):
+    rng = random.Random(5)
+    parts = ["a", "b,", '"', "\n", "\n\n", " ", '"x"', "some text", "\r\n", "é"]  # made-up fields with breaks and quotes
+    rows = [(str(i), "".join(rng.choice(parts) for _ in range(rng.randint(0, 12))) if i % 7 else None, "z" * rng.randint(0, 4)) for i in range(400)]
+    rows[200] = ("200", "\n".join("line {}".format(i) for i in range(400)), "end")  # longer than a part
+    path = io.csv_export(spark.createDataFrame(rows, "id string, `my text` string, c string"), os.path.join(tmp_dir, "large.csv"))
+    whole = sorted(map(tuple, io.csv_scan(spark, path, keep_empty=True).collect()), key=str)
+    assert whole == sorted(rows, key=str)
+    settings = {"spark.sql.files.maxPartitionBytes": str(size), "spark.sql.files.openCostInBytes": "1"}
+    before = {key: spark.conf.get(key) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        split = io.csv_scan(spark, path, keep_empty=True)
+        assert split.columns == ["id", "my text", "c"]
+        assert split.rdd.getNumPartitions() > os.path.getsize(path) // size
+        assert sorted(map(tuple, split.collect()), key=str) == whole
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)

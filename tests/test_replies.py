@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import time
 
 import pytest
 
@@ -152,3 +153,22 @@ def test_attach_results_equals_a_plain_join(spark):
         assert out.columns == ["id", "address", "extra", *RESULT_FIELDS]
         got = [(r["id"], r["zip"]) for r in out.collect()]
         assert sorted(got, key=str) == sorted(expected, key=str)
+
+
+def test_partition_lookups_wait_together(spark, tmp_path):
+    """A slow service is asked once per row, several rows at a time, and rows keep their order."""
+    log = str(tmp_path / "calls")
+
+    def slow(text):
+        with open(log, "a") as file:
+            file.write(text + "\n")
+        time.sleep(0.05)
+        return [{"zip": text}] * (int(text) % 3)
+
+    df = spark.range(160, numPartitions=1).selectExpr("string(id) AS address", "id")
+    begun = time.monotonic()
+    out = lookup.lookup_partitions(df, "address", slow, keep=["id"], calls=16).collect()
+    assert time.monotonic() - begun < 0.6 * 160 * 0.05
+    assert [(r["id"], r["zip"]) for r in out] == [(i, str(i)) for i in range(160) for _ in range(i % 3)]
+    with open(log) as file:
+        assert sorted(map(int, file)) == list(range(160))
