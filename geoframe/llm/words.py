@@ -14,7 +14,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-BLOCK_BYTES = 4_000_000  # texts are hashed in blocks of about this size, which bounds a task's memory
+BLOCK_BYTES = 1_000_000  # text is hashed in pieces of about this size, each taking some forty times its room
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -70,27 +70,44 @@ def blocks(offsets: np.ndarray, size: int = BLOCK_BYTES) -> Iterator[tuple[int,
         lo = min(hi, n)
 
 
+def _hash_piece(value: np.ndarray, edges: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Word hashes of some texts' byte numbers, and how many words start before each of the texts' ``edges``."""
+    inside = value != 0
+    starting = inside.copy()
+    starting[1:] &= ~inside[:-1]
+    at = edges[:-1][edges[:-1] < edges[1:]]
+    starting[at] = inside[at]
+    starts = np.flatnonzero(starting)
+    if not len(starts):
+        return np.zeros(0, np.uint64), np.zeros(len(edges), np.int64)
+    value = value[starts[0] :]
+    spans = np.diff(np.append(starts - starts[0], len(value)))
+    place = np.arange(len(value)) - np.repeat(starts - starts[0], spans)
+    hashes = mix(np.add.reduceat(value * odd_numbers(int(spans.max()) + 1, 2)[place], starts - starts[0]))
+    return hashes, np.searchsorted(starts, edges)
+
+
+def _pieces(data: np.ndarray, table: np.ndarray, size: int) -> Iterator[np.ndarray]:
+    """The byte numbers of one long text, cut between words; a word longer than ``size`` stays whole."""
+    at = 0
+    while at < len(data):
+        end = at + size
+        while end < len(data) and table[data[end]]:
+            end += 1
+        yield table[data[at:end]]
+        at = end
+
+
 def hash_words(texts: pa.Array, table: np.ndarray) -> Iterator[Words]:
     """Hash the words of every text, block by block; ``table`` says which bytes make words."""
     data, offsets = text_bytes(texts)
     for lo, hi in blocks(offsets):
-        edges = offsets[lo : hi + 1] - offsets[lo]
-        value = table[data[offsets[lo] : offsets[hi]]]
-        inside = value != 0
-        starting = inside.copy()
-        starting[1:] &= ~inside[:-1]
-        at = edges[:-1][edges[:-1] < edges[1:]]
-        starting[at] = inside[at]
-        starts = np.flatnonzero(starting)
-        if len(starts):
-            spans = np.diff(np.append(starts, len(value)))
-            place = np.arange(len(value)) - np.repeat(starts, spans) if starts[0] == 0 else np.concatenate(
-                [np.zeros(starts[0], np.int64), np.arange(starts[0], len(value)) - np.repeat(starts, spans)]
-            )
-            hashes = mix(np.add.reduceat(value * odd_numbers(int(spans.max()) + 1, 2)[place], starts))
+        part = data[offsets[lo] : offsets[hi]]
+        if hi == lo + 1 and len(part) > BLOCK_BYTES:
+            hashes = np.concatenate([_hash_piece(value, np.array([0, len(value)]))[0] for value in _pieces(part, table, BLOCK_BYTES)])
+            yield Words(lo, hashes, np.array([0, len(hashes)]))
         else:
-            hashes = np.zeros(0, np.uint64)
-        yield Words(lo, hashes, np.searchsorted(starts, edges))
+            yield Words(lo, *_hash_piece(table[part], offsets[lo : hi + 1] - offsets[lo]))
 
 
 def windows(hashes: np.ndarray, size: int) -> np.ndarray:
