@@ -15,7 +15,9 @@ from __future__ import annotations
 
 import codecs
 import re
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
+from typing import NamedTuple
 
 import ahocorasick
 import numpy as np
@@ -26,9 +28,17 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 SPACE = "▁"
-REMEMBERED = 700_000  # words kept in a worker's memory; all are dropped when it is full
+REMEMBERED = 200_000  # words kept in a worker's memory, about 400 bytes each; all are dropped when it is full
 _END = float("inf")
 
+
+class Word(NamedTuple):
+    """A part of a text that is encoded on its own."""
+
+    ids: tuple[int, ...]
+    written: str  # the ids with commas between them
+    decoded: bytes  # what the ids stand for, with the space before the word
+
 # each byte that is not part of a character decodes to a replacement sign of its own
 codecs.register_error("sign_per_byte", lambda e: ("\ufffd" * (e.end - e.start), e.end))
 
@@ -50,12 +60,13 @@ class PieceTable:
             symbols, last = self._merge(piece)
             if len(symbols) == 1:  # others are never the result of merging
                 self.halves[piece] = last
-                self.automaton.add_word(piece, piece)
+                self.automaton.add_word(piece, (piece, len(piece)))
         self.automaton.make_automaton()
         self.starts_anew = all(SPACE not in p.lstrip(SPACE) for p in self.rank)
         # when each piece has a later rank than its halves, merges happen in rank order
         self.ordered = {p for p, h in self.halves.items() if h is None or all(len(x) == 1 or self.rank[x] < self.rank[p] for x in h)}
-        self.pairs: dict[tuple[str, str], bool] = {}
+        self.pairs: dict[str, dict[str, bool]] = defaultdict(dict)
+        self.n_pairs = 0
         self.words = _Words(self)
         self.bytes_of = [self.names[i].replace(SPACE, " ").encode() if self.names[i] in self.id_of else b"" for i in ids]
         for b, i in enumerate(self.byte_ids):
@@ -77,12 +88,12 @@ class PieceTable:
         return symbols, last
 
     def may_follow(self, left: str, right: str) -> bool:
-        """Whether the encoding of ``left + right`` is just these two pieces."""
-        known = self.pairs.get((left, right))
-        if known is None:
-            if len(self.pairs) > 2 * REMEMBERED:
-                self.pairs.clear()
-            known = self.pairs[left, right] = self._stay_apart(left, right)
+        """Whether the encoding of ``left + right`` is just these two pieces; remembered in ``pairs``."""
+        if self.n_pairs > 2 * REMEMBERED:
+            self.pairs.clear()
+            self.n_pairs = 0
+        self.n_pairs += 1
+        known = self.pairs[left][right] = self._stay_apart(left, right)
         return known
 
     def _stay_apart(self, left: str, right: str) -> bool:
@@ -110,64 +121,83 @@ class PieceTable:
 
     def encode_symbols(self, text: str) -> tuple[int, ...]:
         """Ids of a text in which spaces are already markers."""
-        ends: list[str | None] = [None] * (len(text) + 1)  # the last token of each prefix
-        matches = self.automaton.iter(text)
-        match = next(matches, None)
-        for end in range(1, len(text) + 1):
-            while match is not None and match[0] < end:
-                piece = match[1]
-                if ends[end] is None and match[0] == end - 1:
-                    before = ends[end - len(piece)]
-                    if before is None or before not in self.halves or self.may_follow(before, piece):
-                        ends[end] = piece
-                match = next(matches, None)
-            if ends[end] is None:
-                ends[end] = text[end - 1]  # a character without a piece
+        ends: list[str | None] = [None] * (len(text) + 1)  # the last token of each prefix, if that is a piece
+        pairs = self.pairs
+        for last, (piece, length) in self.automaton.iter(text):
+            if ends[last + 1] is None:
+                before = ends[last + 1 - length]
+                if before is not None:
+                    known = pairs[before].get(piece)
+                    if not (self.may_follow(before, piece) if known is None else known):
+                        continue
+                ends[last + 1] = piece
         ids: list[int] = []
         at = len(text)
         while at:
-            piece = ends[at]
+            piece = ends[at] or text[at - 1]  # a character without a piece stands alone
             known = self.id_of.get(piece)
-            ids.extend([known] if known is not None else [self.byte_ids[b] for b in reversed(piece.encode())])
+            if known is not None:
+                ids.append(known)
+            else:
+                ids.extend([self.byte_ids[b] for b in reversed(piece.encode())])
             at -= len(piece)
-        return tuple(reversed(ids))
+        ids.reverse()
+        return tuple(ids)
 
-    def encode(self, text: str) -> list[int]:
-        """The ids of a text."""
+    def word(self, symbols: str) -> Word:
+        """Encode a text in which spaces are already markers, and decode it again."""
+        ids = self.encode_symbols(symbols)
+        return Word(ids, ",".join(map(str, ids)), b"".join(map(self.bytes_of.__getitem__, ids)))
+
+    def split(self, text: str) -> list[Word]:
+        """The words of a text; their ids in a row are its encoding."""
         if not text:
             return []
         if not self.starts_anew:
-            return list(self.encode_symbols(SPACE + text.replace(" ", SPACE)))
-        words = self.words
+            return [self.word(SPACE + text.replace(" ", SPACE))]
         parts = text.replace("\n", " \n").split(" ")
         if "" in parts or SPACE in text:  # runs of spaces can be pieces of their own
-            found = re.findall("\n|{0}*[^{0}\n]+|{0}+".format(SPACE), SPACE + text.replace(" ", SPACE))
-            return [i for part in found for i in self.encode_symbols(part)]
-        return [i for part in parts for i in words[part]]
+            return [self.word(part) for part in re.findall("\n|{0}*[^{0}\n]+|{0}+".format(SPACE), SPACE + text.replace(" ", SPACE))]
+        return list(map(self.words.__getitem__, parts))
+
+    def encode(self, text: str) -> list[int]:
+        """The ids of a text."""
+        return [i for word in self.split(text) for i in word.ids]
+
+    def join(self, words: list[Word]) -> str:
+        """The text that the ids of ``words`` decode to."""
+        text = b"".join([word.decoded for word in words]).decode("utf-8", "sign_per_byte")
+        return text[1:] if self._starts_with_space(i for word in words for i in word.ids) else text
+
+    def _starts_with_space(self, ids: Iterable[int]) -> bool:
+        """Whether the first id that stands for any text has a space that encoding put there."""
+        return next((i for i in ids if self.bytes_of[i]), None) in self.spaced
 
     def decode(self, ids: list[int]) -> str:
         """The text of a list of ids, without the space that encoding puts first."""
         text = b"".join(map(self.bytes_of.__getitem__, ids)).decode("utf-8", "sign_per_byte")
-        return text[1:] if next((i for i in ids if self.bytes_of[i]), None) in self.spaced else text
+        return text[1:] if self._starts_with_space(ids) else text
 
 
 class _Words(dict):
-    """Ids by word; a word that begins a line has the line break before it and no space."""
+    """Words by their text; one that begins a line has the line break before it and no space."""
 
     def __init__(self, table: PieceTable):
         self.table = table
 
-    def __missing__(self, word: str) -> tuple[int, ...]:
+    def __missing__(self, text: str) -> Word:
         table = self.table
-        if word[0] == "\n":
-            ids = table.encode_symbols("\n") + (table.encode_symbols(word[1:]) if len(word) > 1 else ())
+        if text[0] != "\n":
+            word = table.word(SPACE + text)
+        elif len(text) == 1:
+            word = table.word("\n")
         else:
-            ids = table.encode_symbols(SPACE + word)
-        if len(word) <= 40:
+            word = Word(*(x + comma + y for x, comma, y in zip(table.word("\n"), ((), ",", b""), table.word(text[1:]), strict=True)))
+        if len(text) <= 40:
             if len(self) >= REMEMBERED:
                 self.clear()
-            self[word] = ids
-        return ids
+            self[text] = word
+        return word
 
 
 _TABLES: dict[bytes, PieceTable] = {}
@@ -211,6 +241,30 @@ def encode(docs: DataFrame, model: bytes) -> DataFrame:
     return docs.mapInArrow(run, T.StructType([*docs.schema, T.StructField("ids", T.ArrayType(T.IntegerType()))]))
 
 
+def round_trip(docs: DataFrame, model: bytes) -> DataFrame:
+    """Encode and decode ``docs`` in one pass: ``written_ids`` (with commas between), ``n_tokens`` and ``decoded``.
+
+    Equals ``encode`` followed by ``decode``, without passing the ids on as
+    numbers. A null or empty text has no ids. All other columns stay; columns
+    with the new names are replaced.
+    """
+    added = {"n_tokens": T.LongType(), "written_ids": T.StringType(), "decoded": T.StringType()}
+    docs = docs.select(*(F.col("`{}`".format(c)) for c in docs.columns if c.lower() not in added))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = piece_table(model)
+        for batch in small_batches(batches):
+            texts = [table.split(t or "") for t in batch["text"].to_pylist()]
+            columns = [
+                pa.array([sum([len(w.ids) for w in words]) for words in texts], pa.int64()),
+                pa.array([",".join([w.written for w in words]) for words in texts], pa.string()),
+                pa.array([table.join(words) for words in texts], pa.string()),
+            ]
+            yield pa.RecordBatch.from_arrays([*batch.columns, *columns], [*batch.schema.names, *added])
+
+    return docs.mapInArrow(run, T.StructType([*docs.schema, *(T.StructField(*field) for field in added.items())]))
+
+
 def decode(encoded: DataFrame, model: bytes) -> DataFrame:
     """Add ``decoded``, the text of ``ids``, to ``encoded``; null ids decode to an empty text."""
     encoded = encoded.select(*(F.col("`{}`".format(c)) for c in encoded.columns if c.lower() != "decoded"))

@@ -6,13 +6,10 @@ and digests, which are small and easy to compare.
 
 from __future__ import annotations
 
-import hashlib
 import os
 import posixpath
 import uuid
-from collections.abc import Iterator
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,17 +34,8 @@ def ngram_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def piece_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Ids of every document under the SentencePiece model, and the text they decode to, as digests."""
     model = pieces.read_model(tokenizer_file("piece_bpe_32k.model"))
-    encoded = pieces.encode(table(spark, folder, "documents").select("doc_id", "text"), model).select("doc_id", "ids")
-
-    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        written = [str(i) for i in range(1 << 16)]
-        for batch in pieces.small_batches(batches):
-            ids = batch["ids"].to_pylist()
-            sums = [hashlib.sha256(",".join([written[i] for i in x]).encode()).hexdigest() for x in ids]
-            texts = [hashlib.sha256(t.encode()).hexdigest() for t in batch["decoded"].to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(map(len, ids), pa.int64()), pa.array(sums), pa.array(texts)], ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
-
-    return pieces.decode(encoded, model).mapInArrow(digest, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
+    both = pieces.round_trip(table(spark, folder, "documents").select("doc_id", "text"), model)
+    return both.select("doc_id", "n_tokens", F.sha2("written_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 def vector_duplicates(spark: SparkSession, folder: str) -> DataFrame:
