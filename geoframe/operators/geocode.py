@@ -82,7 +82,8 @@ def choose_one(candidates: DataFrame) -> DataFrame:
     return candidates.withColumn("_rk", F.row_number().over(w)).filter(F.col("_rk") == 1).drop("_rk")
 
 
-def _check_prefix(rows: DataFrame, prefix: str) -> None:
+def check_prefix(rows: DataFrame, prefix: str) -> None:
+    """Refuse input that has a column named like a result field."""
     taken = {c.lower() for c in rows.columns}
     clash = [prefix + f for f in RESULT_FIELDS if (prefix + f).lower() in taken]
     if clash:
@@ -144,7 +145,7 @@ def geocode(
     ``keep_unmatched``. Raises if the input already has a result column name
     and no ``prefix`` is given.
     """
-    _check_prefix(rows, prefix)
+    check_prefix(rows, prefix)
     gaz = segments if isinstance(segments, Gazetteer) else Gazetteer.build(segments)
     addresses = address_dictionary(rows, col)
     results = address_results(addresses, gaz, max_edits).drop("rows")
@@ -156,8 +157,14 @@ def geocode(
         results = results.unionByName(
             unmatched.select("address", *[F.lit(None).cast(RESULT_TYPES[f]).alias("_r_" + f) for f in RESULT_FIELDS])
         )
-    joined = join_to_rows(rows, col, addresses, results, hot_rows)
-    return joined.select(*rows.columns, *_result_select(prefix))
+    return with_results(rows, col, addresses, results, prefix, hot_rows)
+
+
+def with_results(
+    rows: DataFrame, col: str, addresses: DataFrame, results: DataFrame, prefix: str = "", hot_rows: float | None = None
+) -> DataFrame:
+    """``rows`` with the result fields of ``address_results``."""
+    return join_to_rows(rows, col, addresses, results, hot_rows).select(*rows.columns, *_result_select(prefix))
 
 
 def threshold_results(addresses: DataFrame, gaz: Gazetteer, min_score: float = 0.5, max_edits: int = 2) -> DataFrame:
@@ -199,7 +206,7 @@ def geocode_threshold(
     NULL unless geocoded (or always kept with ``keep_lat_lon``). With
     ``keep_norm`` the address's normal form is added as a last column ``norm``.
     """
-    _check_prefix(rows, prefix)
+    check_prefix(rows, prefix)
     gaz = segments if isinstance(segments, Gazetteer) else Gazetteer.build(segments)
     addresses = address_dictionary(rows, col)
     results = threshold_results(addresses, gaz, min_score, max_edits).drop("rows", "_segment_id")

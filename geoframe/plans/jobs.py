@@ -7,7 +7,10 @@ rerunning a stopped job replaces its partial output instead of appending to it.
 from __future__ import annotations
 
 import posixpath
+import uuid
+import zlib
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -59,6 +62,54 @@ def table_to_geocoded_table(
         return io.table_replace(gc.geocode(rows, _gaz(segments), prefix=prefix), dst, path=path)
 
 
+def _content_key(df: DataFrame) -> str:
+    """A short key that is equal for equal rows in any order."""
+    h = F.xxhash64(*df.columns)
+    return "{:x}".format(zlib.crc32(repr(tuple(df.agg(F.count(F.lit(1)), F.bit_xor(h), F.sum(F.pmod(h, F.lit(65_521)))).first())).encode()))
+
+
+def resumable_geocode(
+    spark: SparkSession, src: str, dst: str, segments: DataFrame | Gazetteer, parts: int = 4, prefix: str = "", path: str | None = None
+) -> DataFrame:
+    """``table_to_geocoded_table`` for long runs: a run that was stopped goes on where it ended.
+
+    The distinct addresses are dealt into ``parts``, and the results of each are
+    kept as a table of their own, ``<dst>_part_<key>_...``, which appears when it
+    is complete. The key stands for the addresses and the street segments, so a
+    rerun with equal input matches only what is missing, and other input starts
+    anew. The part tables are dropped once ``dst`` is published.
+    """
+    if src == dst:
+        raise ValueError("source and results table must differ")
+    rows = io.table_scan(spark, src)
+    gc.check_prefix(rows, prefix)
+    streets = segments.segments if isinstance(segments, Gazetteer) else segments
+    with workspace(spark):
+        addresses = gc.address_dictionary(rows)
+        key = "{}_{}_{}".format(_content_key(addresses.select("address")), _content_key(streets.select(*gazetteer.SEGMENT_COLUMNS)), parts)
+        database, _, own_name = dst.rpartition(".")
+
+        def finished() -> dict[int, str]:
+            """The complete parts of this input by number."""
+            begin = "{}_part_{}_".format(own_name, key).lower()
+            names = [t.name for t in spark.catalog.listTables(database or None) if t.name.startswith(begin)]
+            return {int(n.removeprefix(begin).split("_")[0]): "{}.{}".format(database, n) if database else n for n in names}
+
+        missing = sorted(set(range(parts)) - set(finished()))
+        if missing:
+            gaz = _gaz(segments)
+        for part in missing:
+            with workspace(spark):
+                share = addresses.filter(F.pmod(F.xxhash64("address"), F.lit(parts)) == part)
+                gc.address_results(share, gaz).drop("rows").write.saveAsTable("{}_part_{}_{}_{}".format(dst, key, part, uuid.uuid4().hex))
+        done = list(finished().values())
+        results = reduce(DataFrame.unionByName, map(spark.table, done))
+        published = io.table_replace(gc.with_results(rows, "address", addresses, results, prefix), dst, path=path)
+        for name in done:
+            spark.sql("DROP TABLE {}".format(name))
+    return published
+
+
 def csv_to_geocoded_table(
     spark: SparkSession,
     src: str,
@@ -68,9 +119,12 @@ def csv_to_geocoded_table(
     staging_path: str | None = None,
     path: str | None = None,
 ) -> DataFrame:
-    """Load the CSV ``src`` into the staging table, then geocode it into the results table."""
+    """Load the CSV ``src`` into the staging table, then geocode it into the results table.
+
+    A rerun after a stop uses the parts that were finished (``resumable_geocode``).
+    """
     csv_to_staging_table(spark, src, staging, staging_path)
-    return table_to_geocoded_table(spark, staging, dst, segments, path=path)
+    return resumable_geocode(spark, staging, dst, segments, path=path)
 
 
 def batch_geocode_threshold_csv(

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import collections
 import os
 from datetime import datetime, timezone
 
 import pytest
 from pyspark.sql import functions as F
 
+from geoframe.operators import geocode as gc
 from geoframe.operators import reports
 from geoframe.plans import jobs
 from geoframe.session import checkpoint_dir
@@ -76,3 +78,29 @@ def test_csv_job_keeps_extra_columns(spark, segments, tmp_dir):
     jobs.csv_to_geocoded_csv(spark, source, target, segments)
     out = spark.read.option("header", True).csv(target)
     assert out.columns[:4] == ["id", "address", "note", "street"] and out.count() == 2
+
+
+def test_stopped_run_goes_on_with_missing_parts(spark, small, monkeypatch):
+    segments = spark.read.parquet(small + "/street_segments.parquet")
+    rows = spark.read.parquet(small + "/address_rows.parquet").filter("site_id % 5 = 0")
+    rows.write.saveAsTable("resume_rows")
+    real, seen = gc.address_results, []
+
+    def stops(after):
+        def results(addresses, gaz, max_edits=2):
+            if len(seen) == after:
+                raise RuntimeError("stopped")
+            seen.append(addresses.count())
+            return real(addresses, gaz, max_edits)
+
+        return results
+
+    monkeypatch.setattr(gc, "address_results", stops(2))
+    with pytest.raises(RuntimeError):
+        jobs.resumable_geocode(spark, "resume_rows", "resume_out", segments, parts=3)
+    monkeypatch.setattr(gc, "address_results", stops(-1))
+    out = jobs.resumable_geocode(spark, "resume_rows", "resume_out", segments, parts=3)
+    assert len(seen) == 3 and sum(seen) == rows.select("address").distinct().count()
+    monkeypatch.undo()
+    assert collections.Counter(map(str, out.collect())) == collections.Counter(map(str, gc.geocode(rows, segments).collect()))
+    assert not [t.name for t in spark.catalog.listTables() if t.name.startswith("resume_out_part")]
