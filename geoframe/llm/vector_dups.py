@@ -1,7 +1,7 @@
 """Near-duplicate vectors through an index of ordered reference points.
 
-A bounded sample of vectors serves as reference points (pivots). Each vector is
-described by its nearest pivots and stands in the inverted list of each of them.
+A bounded sample of vectors serves as reference points (pivots), one set for each
+vector length. Each vector is described by its nearest pivots and stands in the inverted list of each of them.
 Two vectors are candidates when their descriptions share at least two pivots;
 the pair is compared in the list of the first pivot they share, and nowhere
 else, so links can be counted list by list. Long lists are cut into blocks, and
@@ -14,6 +14,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -25,6 +26,7 @@ from geoframe.session import Workspace
 NEAREST = 8  # pivots that describe a vector
 SHARED = 2  # pivots that candidates share at least
 BLOCK = 1024  # vectors per block of a long list
+FEW = 64  # of up to so many vectors of one length all may serve as pivots
 APART = 0.9  # pivots more similar than this to another one are left out
 
 
@@ -44,12 +46,14 @@ def choose_pivots(sample: np.ndarray) -> np.ndarray:
     return sample[kept]
 
 
-def _describe(pivots: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _describe(pivots: dict[int, np.ndarray]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in (batch.slice(at, 1000) for at in range(0, batch.num_rows, 1000)):
-                near = np.argsort(-(unit_rows(part["vector"]) @ pivots.T), axis=1, kind="stable")[:, :NEAREST]
-                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(near.tolist(), pa.list_(pa.int64()))], [*part.schema.names, "pivots"])
+            for length in pc.unique(batch["length"]).to_pylist():
+                alike = batch.filter(pc.equal(batch["length"], length))
+                for part in (alike.slice(at, 1000) for at in range(0, alike.num_rows, 1000)):
+                    near = np.argsort(-(unit_rows(part["vector"]) @ pivots[length].T), axis=1, kind="stable")[:, :NEAREST]
+                    yield pa.RecordBatch.from_arrays([*part.columns, pa.array(near.tolist(), pa.list_(pa.int64()))], [*part.schema.names, "pivots"])
 
     return run
 
@@ -85,12 +89,11 @@ def _compare(least: float) -> Callable[[pa.Table], pa.Table]:
 def near_duplicate_vectors(vectors: DataFrame, least: float = 0.98) -> DataFrame:
     """``vec_id, n_links, component_id, kept`` for every row of ``vectors(vec_id, embedding, label)``.
 
-    Vectors of one label link when their cosine is ``least`` or more. ``n_links``
+    Vectors of one label and length link when their cosine is ``least`` or more. ``n_links``
     counts the other rows linked directly, ``component_id`` is the smallest
     vec_id that links lead to, the row's own included, and ``kept`` says whether
     it is the row's own. Rows link with nothing when the label is null, or the
-    vector is null, empty, zero, has a null or non-finite component or another
-    length than most. Repeated rows are rows of their own. A null vec_id gives a
+    vector is null, empty, zero or has a null or non-finite component. Repeated rows are rows of their own. A null vec_id gives a
     null component_id and kept = false when nothing links. Other columns are
     ignored.
     """
@@ -99,24 +102,28 @@ def near_duplicate_vectors(vectors: DataFrame, least: float = 0.98) -> DataFrame
     rows = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), "label", "embedding")
     usable = F.coalesce(F.col("label").isNotNull() & finite, F.lit(False))
     named = rows.select("vec_id", F.when(usable, F.xxhash64("label", "embedding")).alias("node"), "label", "embedding")
-    lengths = named.filter("node is not null").groupBy(F.size("embedding").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    if lengths is None:
-        return rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.col("vec_id").isNotNull().alias("kept"))
-    named = named.withColumn("node", F.when(F.size("embedding") == lengths["n"], F.col("node")))
     nodes = own.write(
-        named.filter("node is not null").groupBy("node").agg(F.first("label").alias("label"), F.first("embedding").alias("vector"), F.count("*").alias("copies")),
+        named.filter("node is not null").groupBy("node").agg(F.first("label").alias("label"), F.first("embedding").alias("vector"), F.count("*").alias("copies")).withColumn("length", F.size("vector")),
         "vectors",
     )
     # the number of pivots grows with the square root of the number of vectors, and so do the lists
-    size = int(np.ceil(2 * np.sqrt(nodes.count())))
-    pivots = choose_pivots(unit_rows(nodes.orderBy(F.xxhash64("node"), "node").limit(size).select("vector").toArrow()["vector"].combine_chunks()))
+    share = F.greatest(2 * F.sqrt("n"), F.lit(float(FEW))) / F.col("n")
+    chance = F.pmod(F.xxhash64("node"), F.lit(1 << 32)) / float(1 << 32)
+    sample = nodes.join(nodes.groupBy("length").agg(F.count("*").alias("n")), "length").filter(chance < share)
+    drawn = sample.orderBy("length", F.xxhash64("node"), "node").select("length", "vector").toArrow()
+    if not drawn.num_rows:
+        return rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.col("vec_id").isNotNull().alias("kept"))
+    pivots = {
+        length: choose_pivots(unit_rows(drawn.filter(pc.equal(drawn["length"], length))["vector"].combine_chunks())) for length in pc.unique(drawn["length"]).to_pylist()
+    }
     described = own.write(nodes.mapInArrow(_describe(pivots), T.StructType([*nodes.schema, T.StructField("pivots", T.ArrayType(T.LongType()))])), "described")
+    alike = ["label", "length", "pivot"]
     lists = described.withColumn("pivot", F.explode("pivots"))
-    long = described.select("label", F.explode("pivots").alias("pivot")).groupBy("label", "pivot").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
-    placed = lists.join(long, ["label", "pivot"]).withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
+    long = described.select("label", "length", F.explode("pivots").alias("pivot")).groupBy(alike).agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
+    placed = lists.join(long, alike).withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
     paired = placed.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
     groups = paired.withColumn("low", F.least("block", "other")).withColumn("high", F.greatest("block", "other"))
-    found = own.write(groups.groupBy("label", "pivot", "low", "high").applyInArrow(_compare(least), "node long, links long, to long"), "links")
+    found = own.write(groups.groupBy(*alike, "low", "high").applyInArrow(_compare(least), "node long, links long, to long"), "links")
     own.drop(described)
     links = found.groupBy("node").agg(F.sum("links").alias("links"))
     reached = connected_components(None, found.select(F.col("node").alias("src"), F.col("to").alias("dst")))

@@ -152,3 +152,23 @@ def test_vectors_match_all_pairs(spark):
     assert all(got[i][0] <= n for i, n in enumerate(linked.sum(axis=1)))
     assert np.mean([got[i][1] == c for i, c in enumerate(component)]) > 0.97
     assert vector_dups.near_duplicate_vectors(table.limit(0)).count() == 0
+
+
+def test_vectors_of_every_length_link(spark):
+    rng = np.random.default_rng(7)
+    rows, expected = [], {}
+    for length, many in ((16, 200), (8, 60), (3, 2)):
+        first = len(rows)
+        vectors = rng.normal(size=(many, length))
+        vectors[many // 2 :] = vectors[: many // 2] * 2  # the same direction again
+        rows += [(first + i, [float(x) for x in v], 0) for i, v in enumerate(vectors)]
+        unit = vectors / np.linalg.norm(vectors, axis=1)[:, None]
+        linked = unit @ unit.T >= 0.98
+        np.fill_diagonal(linked, False)
+        lowest_of = vector_dups.smallest_reachable(linked)
+        expected |= {first + i: (int(linked[i].sum()), first + int(lowest_of[i]), lowest_of[i] == i) for i in range(many)}
+    rows += [(900, [1.0, 0.0], 0), (901, [1.0, 0.0, 0.0], 0)]  # no pair: another length
+    expected |= {900: (0, 900, True), 901: (0, 901, True)}
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")
+    got = {r["vec_id"]: tuple(r)[1:] for r in vector_dups.near_duplicate_vectors(table).collect()}
+    assert got == expected
