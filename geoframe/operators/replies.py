@@ -40,7 +40,8 @@ def decode(col: Column) -> Column:
     parsed = F.from_json(wrapped, "reply {}, whole string".format(REPLY_TYPE), options)
     reply = F.when((parsed["whole"] == "yes") & ~F.exists(parsed["reply"], F.isnull), parsed["reply"])
     unmarked = '"?{}([-+.0-9eE]*)"?'.format(NUMBER_MARK)
-    return F.transform(reply, lambda c: F.transform_values(c, lambda _, v: F.regexp_replace(v, unmarked, "$1")))
+    restored = lambda _, v: F.when(F.contains(v, F.lit(NUMBER_MARK)), F.regexp_replace(v, unmarked, "$1")).otherwise(v)
+    return F.transform(reply, lambda c: F.transform_values(c, restored))
 
 
 def parse_results(df: DataFrame, col: str = "result_json", out: str = "candidates") -> DataFrame:
@@ -87,9 +88,11 @@ def widen_results(df: DataFrame, col: str = "candidate", fields=RESULT_FIELDS, p
 def widen_dynamic(df: DataFrame, col: str = "candidate", prefix: str = "") -> DataFrame:
     """One text column per key seen in any map of ``col``, sorted by name.
 
-    The distinct keys are aggregated in Spark; only the sorted key names reach
-    the driver, as the header of the result.
+    The maps are written once, since they are read twice: for their distinct
+    keys and for the result. Only the sorted key names reach the driver, as the
+    header of the result.
     """
+    df = materialize(df, "candidates")
     keys = sorted(r["k"] for r in df.select(F.explode(F.map_keys(col)).alias("k")).distinct().collect())
     return widen_results(df, col, keys, prefix)
 

@@ -17,6 +17,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 VERSION_PROPERTY = "geoframe.version"  # names the table behind a published view
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
@@ -157,6 +158,27 @@ def csv_sink(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").options(**WRITE_OPTIONS).csv(path)
 
 
+def csv_folders(df: DataFrame, path: str, by: str, empty: DataFrame) -> None:
+    """Replace the folder ``path`` with one folder of CSV part files, ``<by>=<value>``, per value of the column ``by``.
+
+    ``empty`` holds values of ``by`` without rows; their folders get a file with
+    the header row alone. Deal the rows of ``df`` to tasks by ``by`` beforehand,
+    or every task writes a file for every value.
+    """
+    df.write.mode("overwrite").partitionBy(by).options(**WRITE_OPTIONS).csv(path)
+    quoted = lambda c: '"{}"'.format(c.replace('"', '""')) if set(c) & set(',"\r\n') else c
+    header = ",".join(quoted(c) for c in df.columns if c != by)
+    empty.select(by, F.lit(header).alias("value")).write.mode("append").partitionBy(by).text(path)
+
+
+def read_csv_folders(spark: SparkSession, path: str, schema: StructType, by: str) -> DataFrame:
+    """The rows that ``csv_folders`` wrote, with the value of each row's folder first, as a long."""
+    typed = StructType([*schema.fields, StructField(by, LongType())])
+    # one task for each file, since fields may hold line breaks
+    read = spark.read.options(**READ_OPTIONS, nullValue="\u0000", multiLine="true").schema(typed).csv(path)
+    return read.select(by, *schema.names)
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)

@@ -138,3 +138,39 @@ def read_current(spark: SparkSession, base: DataFrame, log_dir: str) -> DataFram
     return current_from_events(merge_events(event_table(base, None), logged))
 
 
+def overdue_lookups(
+    spark: SparkSession,
+    rows_dir: str,
+    rows_schema,
+    replies_dir: str,
+    replies_schema,
+    sink_dir: str,
+    checkpoint: str,
+    wait: str = "30 minutes",
+    disorder: str = "10 minutes",
+    max_files: int | None = None,
+) -> None:
+    """Each arriving row with every reply that answers it within ``wait``, or marked ``overdue`` once none can.
+
+    A reply answers a row with equal ``id`` and ``address`` (NULL equals NULL) if
+    it comes back between the row's ``loaded_at`` and ``wait`` later. Redelivered
+    replies count once. Both streams' clocks are the times in their rows, less
+    ``disorder``, by which rows may arrive out of order; rows that are later still
+    are dropped. What can't match any more leaves the state.
+
+    A stream without traffic holds the clock up. Then send it a row in which
+    only ``loaded_at`` or ``returned_at`` is set: it moves the clock and gives no
+    result.
+    """
+    key = lambda: F.to_json(F.struct("id", "address"))  # leaves out NULLs, so they are equal
+    waiting = _source(spark, rows_dir, rows_schema, max_files).withWatermark("loaded_at", disorder)
+    came = _source(spark, replies_dir, replies_schema, max_files).withWatermark("returned_at", disorder)
+    came = came.select("request_id", "returned_at", key().alias("_answers")).dropDuplicates(["request_id", "returned_at"])
+    in_time = F.col("returned_at").between(F.col("loaded_at"), F.col("loaded_at") + F.expr("INTERVAL " + wait))
+    joined = waiting.withColumn("_asks", key()).join(came, (F.col("_asks") == F.col("_answers")) & in_time, "left_outer")
+
+    def batch(df: DataFrame, batch_id: int) -> None:
+        told = df.filter(F.col("submitted_at").isNotNull()).drop("_asks", "_answers")
+        told.withColumn("overdue", F.col("returned_at").isNull()).write.mode("overwrite").parquet(_batch_dir(sink_dir, batch_id))
+
+    _run(joined.writeStream.foreachBatch(batch), checkpoint, max_files)
