@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from geoframe.operators import geocode as gc
 from geoframe.operators import gazetteer, lookup, replies
+from geoframe.operators.exposure import exposure
 from geoframe.operators.gazetteer import Gazetteer
 from geoframe.operators.locations import best_locations
 from geoframe.operators.records import apply_changes
@@ -341,6 +342,15 @@ def publish_residence_history(
         return io.table_replace(geocoded_periods(rows, changes, segments), dst, path=path)
 
 
+def publish_exposure(
+    rows: DataFrame, changes: DataFrame, segments: DataFrame | Gazetteer, stations: DataFrame, readings: DataFrame, dst: str, path: str | None = None
+) -> DataFrame:
+    """Create or replace ``dst`` with each record's exposure to what the nearest stations measured, over its address history."""
+    with workspace(rows.sparkSession):
+        lived = geocoded_periods(rows, changes, segments).filter(F.col("status") == "geocoded")
+        return io.table_replace(exposure(lived, stations, readings), dst, path=path)
+
+
 def refresh_published_table(
     spark: SparkSession, name: str, old: DataFrame, new: DataFrame, min_score: float = 0.5, path: str | None = None
 ) -> DataFrame:
