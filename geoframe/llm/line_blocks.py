@@ -1,7 +1,7 @@
 """Removal of blocks of lines that an earlier document has in the same order.
 
 Documents that overlap are found through runs of lines: the shortest ones that
-reach MIN_WORDS words, from each line on and up to each line. For each run that a
+reach ``min_words`` words, from each line on and up to each line. For each run that a
 document shares with others, it takes the earliest document that has it. Every
 line of a shared block is in such a run, and there are at most two pairs per
 line, also where thousands of documents share one. Each pair is aligned with
@@ -23,6 +23,7 @@ from array import array
 from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
+from functools import partial
 from hashlib import blake2b
 
 import pyarrow as pa
@@ -85,8 +86,8 @@ def aligned_blocks(later: list[int], earlier: list[int]) -> list[tuple[int, int]
     return blocks
 
 
-def shortest_runs(lines: list[int], words: list[int], shared: set[int]) -> set[int]:
-    """Digests of the shortest runs of shared lines with MIN_WORDS words, from each line on and up to each line."""
+def shortest_runs(lines: list[int], words: list[int], shared: set[int], min_words: int = MIN_WORDS) -> set[int]:
+    """Digests of the shortest runs of shared lines with ``min_words`` words, from each line on and up to each line."""
     runs: set[tuple[int, int]] = set()
     start = 0
     while start < len(lines):
@@ -96,35 +97,35 @@ def shortest_runs(lines: list[int], words: list[int], shared: set[int]) -> set[i
         full = [i for i in range(start, end) if words[i]]
         last = size = 0
         for i in full:
-            while last < len(full) and size < MIN_WORDS:
+            while last < len(full) and size < min_words:
                 size += words[full[last]]
                 last += 1
-            if size < MIN_WORDS:
+            if size < min_words:
                 break
             runs.add((i, full[last - 1] + 1))
             size -= words[i]
         first = size = 0
         for i in full:
             size += words[i]
-            while size - words[full[first]] >= MIN_WORDS:
+            while size - words[full[first]] >= min_words:
                 size -= words[full[first]]
                 first += 1
-            if size >= MIN_WORDS:
+            if size >= min_words:
                 runs.add((full[first], i + 1))
         start = end + 1
     data = array("q", lines).tobytes()
     return {int.from_bytes(blake2b(data[8 * a : 8 * b], digest_size=8).digest(), "little", signed=True) for a, b in runs}
 
 
-def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _runs(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in (batch.slice(at, 200) for at in range(0, batch.num_rows, 200)):
             columns = (part[c] for c in ("lines", "words", "shared"))
-            found = [list(shortest_runs(a.as_py(), b.as_py(), set(c.as_py()))) for a, b, c in zip(*columns, strict=True)]
+            found = [list(shortest_runs(a.as_py(), b.as_py(), set(c.as_py()), min_words)) for a, b, c in zip(*columns, strict=True)]
             yield pa.RecordBatch.from_arrays([part["node"], part["doc"], pa.array(found, pa.list_(pa.int64()))], ["node", "doc", "runs"])
 
 
-def _align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _align(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator[pa.RecordBatch]:
     kind = pa.list_(pa.struct([("first", pa.int64()), ("last", pa.int64())]))
     for batch in batches:
         for part in (batch.slice(at, 200) for at in range(0, batch.num_rows, 200)):
@@ -132,7 +133,7 @@ def _align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for later, words, earlier in zip(*(part[c] for c in ("lines", "words", "earlier")), strict=True):
                 count = words.as_py()
                 blocks = aligned_blocks(later.as_py(), earlier.as_py())
-                found.append([{"first": a, "last": b} for a, b in blocks if sum(count[a:b]) >= MIN_WORDS])
+                found.append([{"first": a, "last": b} for a, b in blocks if sum(count[a:b]) >= min_words])
             yield pa.RecordBatch.from_arrays([part["node"], pa.array(found, kind)], ["node", "blocks"])
 
 
@@ -140,12 +141,14 @@ def _lines(text: Column) -> Column:
     return F.split(F.coalesce(text, F.lit("")), "\n")
 
 
-def remove_shared_blocks(docs: DataFrame) -> DataFrame:
+def remove_shared_blocks(docs: DataFrame, min_words: int = MIN_WORDS, min_spread: int | None = MIN_SPREAD) -> DataFrame:
     """``docs`` with their columns, and in ``text`` only the lines that stay, then ``_n_lines`` and ``_n_removed``.
 
     "Earlier" means a smaller doc_id; rows without one come last. Lines are
-    compared without outer white space. Of blocks under MIN_WORDS words only the
-    lines that reach MIN_SPREAD go; lines without letters and digits stay there.
+    compared without outer white space. Of blocks under ``min_words`` words only
+    the lines go whose words times the texts that have them reach ``min_spread``
+    (None: no such line); lines without letters and digits stay there. With
+    ``min_words=1, min_spread=None`` every aligned block goes, however short.
     Rows with the same doc_id and text are one document and all keep what it
     keeps. A null text stays null.
     """
@@ -163,16 +166,16 @@ def remove_shared_blocks(docs: DataFrame) -> DataFrame:
     entries = nodes.select("node", "doc", F.explode(F.array_distinct(F.arrays_zip("lines", "words"))).alias("at")).filter("at.words > 0")
     entries = entries.select("node", "doc", F.col("at.lines").alias("line"), F.col("at.words").alias("size"))
     repeated = entries.groupBy("line").agg(F.count("*").alias("n"), F.min(F.struct("doc", "node"))["node"].alias("head")).filter("n > 1")
-    common, first = F.col("n") * F.col("size") >= MIN_SPREAD, F.col("node") == F.col("head")
+    common, first = F.lit(False) if min_spread is None else F.col("n") * F.col("size") >= min_spread, F.col("node") == F.col("head")
     lists = {"shared": F.lit(True), "common": common & ~first, "common_first": common & first}
     shared = own.write(entries.join(repeated, "line").groupBy("node").agg(*(F.collect_list(F.when(x, F.col("line"))).alias(name) for name, x in lists.items())), "shared")
-    found = nodes.join(shared, "node").select("node", "doc", "lines", "words", "shared").mapInArrow(_runs, "node long, doc long, runs array<long>")
+    found = nodes.join(shared, "node").select("node", "doc", "lines", "words", "shared").mapInArrow(partial(_runs, min_words=min_words), "node long, doc long, runs array<long>")
     runs = own.write(found.select("node", "doc", F.explode("runs").alias("run")), "runs")
     heads = runs.groupBy("run").agg(F.count("*").alias("n"), F.min(F.struct("doc", "node")).alias("head")).filter("n > 1")
     pairs = runs.join(heads, "run").filter(F.col("node") != F.col("head.node")).select("node", F.col("head.node").alias("with")).distinct()
     earlier = nodes.select(F.col("node").alias("with"), F.col("lines").alias("earlier"))
     aligned = pairs.join(earlier, "with").join(nodes.select("node", "lines", "words"), "node")
-    blocks = aligned.mapInArrow(_align, "node long, blocks array<struct<first:long,last:long>>").filter(F.size("blocks") > 0)
+    blocks = aligned.mapInArrow(partial(_align, min_words=min_words), "node long, blocks array<struct<first:long,last:long>>").filter(F.size("blocks") > 0)
     removed = blocks.groupBy("node").agg(F.flatten(F.collect_set("blocks")).alias("blocks"))  # at most two entries per line
     plan = own.write(nodes.select("node", "doc", F.aggregate("words", F.lit(0), lambda a, b: a + b).alias("size")).join(removed, "node", "left").join(shared.drop("shared"), "node", "left"), "blocks")
 
@@ -184,7 +187,7 @@ def remove_shared_blocks(docs: DataFrame) -> DataFrame:
     in_block = lambda i: F.coalesce(F.exists("blocks", lambda b: (i >= b["first"]) & (i < b["last"])), F.lit(False))
     is_common = lambda x: F.array_contains("common", F.xxhash64(F.trim(x))) & x.rlike(r"[\p{L}\p{N}]")
     rows = rows.withColumn("common", F.coalesce(common, F.array().cast("array<long>")))
-    stays = F.when(later & (F.col("size") >= MIN_WORDS), F.array().cast("array<string>")).when(
+    stays = F.when(later & (F.col("size") >= min_words), F.array().cast("array<string>")).when(
         F.col("blocks").isNotNull() | (F.size("common") > 0),
         F.filter(lines, lambda x, i: ~in_block(i) & ~is_common(x)),
     ).otherwise(lines)

@@ -27,7 +27,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from geoframe.llm.keycounts import CHUNK_KEYS, chunk_id, levels_of, with_key_levels
@@ -94,10 +94,10 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     docs, nodes, held = [], {}, 0
     for batch in batches:
-        for doc_id, shingles in zip(batch["doc_id"].to_pylist(), shingle_sets(batch["text"]), strict=True):
+        for key, shingles in zip(batch["key"].to_pylist(), shingle_sets(batch["text"]), strict=True):
             n = len(shingles)
             node = set_name(shingles) if n else None
-            docs.append({"doc_id": doc_id, "n_shingles": n, "node": node})
+            docs.append({**key, "n_shingles": n, "node": node})
             if n and node not in nodes:
                 nodes[node] = n, shingles[: allowed_misses(n) + extension(n)].copy()
                 held += len(nodes[node][1])
@@ -108,10 +108,10 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield row(docs, nodes)
 
 
-_DOCS = "docs array<struct<doc_id:long,n_shingles:long,node:long>>"
+_DOCS = "docs array<struct<doc_id:long,text_hash:long,n_shingles:long,node:long>>"
 _CHUNK = pa.schema([
     ("chunk", pa.int64()),
-    ("docs", pa.list_(pa.struct([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("node", pa.int64())]))),
+    ("docs", pa.list_(pa.struct([(name, pa.int64()) for name in ("doc_id", "text_hash", "n_shingles", "node")]))),
     ("nodes", pa.binary()),
     ("sizes", pa.binary()),
     ("keys", pa.binary()),
@@ -220,13 +220,23 @@ def _links(group: pa.Table) -> pa.Table:
 
 
 def _whole_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Shingle sets of the candidate documents; rows whose text is another one under the same id are left out."""
+    """Shingle sets of the candidate documents."""
     for batch in batches:
-        rows = [(i, s) for i, s in enumerate(shingle_sets(batch["text"])) if len(s) and set_name(s) == batch["node"][i].as_py()]
-        kept = batch.select(["node", "candidates"]).take(pa.array([i for i, _ in rows], pa.int64()))
-        sets = pa.array([s.tobytes() for _, s in rows], pa.binary())
-        size = pa.array([len(s) for _, s in rows], pa.int64())
-        yield pa.RecordBatch.from_arrays([*kept.columns, sets, size], ["node", "candidates", "shingles", "size"])
+        found = list(shingle_sets(batch["text"]))
+        sets = pa.array([s.tobytes() for s in found], pa.binary())
+        size = pa.array([len(s) for s in found], pa.int64())
+        yield pa.RecordBatch.from_arrays([batch["node"], batch["candidates"], sets, size], ["node", "candidates", "shingles", "size"])
+
+
+def document_key() -> Column:
+    """What tells documents apart: rows with one doc_id may hold several texts, and rows may lack a doc_id."""
+    return F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash"))
+
+
+def smallest_key() -> Column:
+    """Aggregates keys to the one with the smallest doc_id; those without one come last."""
+    least = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_hash"))
+    return F.struct(least["doc_id"].alias("doc_id"), least["text_hash"].alias("text_hash"))
 
 
 def near_duplicate_components(docs: DataFrame) -> DataFrame:
@@ -238,9 +248,27 @@ def near_duplicate_components(docs: DataFrame) -> DataFrame:
     component in which every doc_id is null has a null component_id. Other
     columns are ignored.
     """
+    return near_duplicate_groups(docs).select("doc_id", "n_shingles", "component_id")
+
+
+def first_of_each_group(docs: DataFrame) -> DataFrame:
+    """``docs`` with one row of each component, that with the smallest doc_id, and one of each document without words.
+
+    Rows without a doc_id stay only if no row of their component has one, and
+    then one of them. Columns may have any name.
+    """
+    groups = near_duplicate_groups(docs)
+    alone = F.when(F.col("component").isNull(), F.struct("doc_id", "text_hash"))
+    kept = groups.groupBy("component", alone.alias("alone")).agg(smallest_key().alias("key")).select("key")
+    rows = docs.select(document_key().alias("key"), F.struct("*").alias("row"))
+    return rows.join(kept, "key", "left_semi").dropDuplicates(["key"]).select("row.*")
+
+
+def near_duplicate_groups(docs: DataFrame) -> DataFrame:
+    """As ``near_duplicate_components``, with ``text_hash`` and the number ``component``, which is null without words."""
     spark = docs.sparkSession
     own = Workspace(spark)
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    docs = docs.select(document_key().alias("key"), "text")
     chunks = own.write(
         docs.mapInArrow(_chunks, "chunk long, {}, nodes binary, sizes binary, keys binary".format(_DOCS)), "prefixes"
     )
@@ -253,10 +281,10 @@ def near_duplicate_components(docs: DataFrame) -> DataFrame:
     near = signatures.join(heads, "signature").filter("node <> head").select(F.col("node").alias("src"), F.col("head").alias("dst")).distinct()
     groups = connected_components(None, near).withColumnRenamed("component", "candidates")
 
-    texts = rows.filter("node is not null").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
+    texts = rows.filter("node is not null").groupBy("node").agg(smallest_key().alias("key"))
     wanted = groups.join(texts, "node")
     sets = own.write(
-        docs.join(wanted, "doc_id").select("text", "node", "candidates").mapInArrow(
+        docs.join(wanted, "key").dropDuplicates(["key"]).select("text", "node", "candidates").mapInArrow(
             _whole_sets, "node long, candidates long, shingles binary, size long"
         ),
         "sets",
@@ -268,7 +296,9 @@ def near_duplicate_components(docs: DataFrame) -> DataFrame:
 
     named = rows.join(reached, "node", "left").withColumn("component", F.coalesce("component", "node"))
     lowest = named.filter("component is not null").groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    return named.join(lowest, "component", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+    return named.join(lowest, "component", "left").select(
+        "doc_id", "text_hash", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"), "component"
+    )
 
 
 def _compare(sets: DataFrame) -> DataFrame:

@@ -58,6 +58,18 @@ def test_large_group_of_near_copies(spark):
     assert got == expected_groups(rows)
 
 
+def test_near_copies_among_rows_without_ids(spark):
+    # made-up near copies: some texts are only in rows without an id, or share an id with another text
+    near = [" ".join("{}{}".format(name, "x" if i == 70 + k else i) for i in range(80)) for name in "abc" for k in range(3)]
+    rows = [(None, near[0]), (None, near[1]), (None, near[1]), (7, near[2]), (None, near[3]), (None, near[4]), (5, near[6]), (5, near[2]), (8, near[8]), (9, None), (9, None), (3, "")]
+    table = spark.createDataFrame(rows, "doc_id long, text string").selectExpr("*", "1 AS key", "2 AS row", "3 AS _kept", "4 AS component")
+    assert sorted((tuple(r) for r in ngram_join.near_duplicate_components(table).collect()), key=str) == expected_groups(rows)
+    kept = ngram_join.first_of_each_group(table)
+    assert kept.columns == table.columns
+    kept = {(r["doc_id"], r["text"]) for r in kept.collect()}
+    assert kept - {(None, near[3]), (None, near[4])} == {(5, near[2]), (5, near[6]), (9, None), (3, "")} and len(kept) == 5
+
+
 def test_key_levels(spark):
     keys = [np.array(k, np.uint64) for k in ([5, 5, 9], [9, 9, 9, 2**63 + 1], [])]
     chunks = spark.createDataFrame([(i, k.tobytes()) for i, k in enumerate(keys)], "chunk long, keys binary")
@@ -124,6 +136,46 @@ def test_short_lines_of_many_texts(spark):
     assert kept_texts(spark, texts) == [texts[0], *(t.replace(often + "\n", "") for t in texts[1:50]), *texts[50:52], "", ""]
 
 
+def plain_patience(a, b):
+    """Positions of ``a`` that patience diff aligns with ``b``, by its definition."""
+    at = 0
+    while at < min(len(a), len(b)) and a[at] == b[at]:
+        at += 1
+    if at:
+        return set(range(at)) | {at + i for i in plain_patience(a[at:], b[at:])}
+    if a and b and a[-1] == b[-1]:
+        return {len(a) - 1} | plain_patience(a[:-1], b[:-1])
+    once = [(i, b.index(x)) for i, x in enumerate(a) if a.count(x) == b.count(x) == 1]
+    best = []  # longest chain that ends with each pair
+    for i, j in once:
+        best.append(max((c for c in best if c[-1][1] < j), key=len, default=[]) + [(i, j)])
+    found, chain = set(), max(best, key=len, default=[])
+    for (i, j), (k, m) in zip([(0, 0), *chain], [*chain, (len(a), len(b))]):
+        found |= {i + x for x in plain_patience(a[i:k], b[j:m])} if chain else set()
+    return found
+
+
+def test_every_aligned_block(spark):
+    """With the lowest limits, all lines go that patience diff aligns with the first text of a line."""
+    rng = np.random.default_rng(6)
+    texts = []
+    for i in range(60):  # made-up texts of shared lines in rising order, with lines of their own
+        shared = sorted(rng.choice(40, 8, replace=False))
+        texts.append([x for k in shared for x in ("line {}".format(k), *(["own {} {}".format(i, k)] if rng.random() < 0.5 else []))])
+    first = {}
+    for i, lines in enumerate(texts):
+        for x in lines:
+            first.setdefault(x, i)
+    expected = []
+    for i, lines in enumerate(texts):
+        gone = set().union(*(plain_patience(lines, texts[k]) for k in {first[x] for x in lines} - {i}))
+        expected.append("\n".join(x for k, x in enumerate(lines) if k not in gone))
+    rows = spark.createDataFrame([(i, "\n".join(x)) for i, x in enumerate(texts)], "doc_id long, text string")
+    got = line_blocks.remove_shared_blocks(rows, min_words=1, min_spread=None).orderBy("doc_id").collect()
+    assert [r["text"] for r in got] == expected
+    assert sum(r["_n_removed"] for r in got) == 60 * 8 - 40
+
+
 def test_shortest_runs():
     runs = lambda lines, words: line_blocks.shortest_runs(lines, words, {1, 2, 3, 4})
     assert runs([1, 2, 3], [12, 1, 12]) == runs([9, 1, 2, 3, 8], [30, 12, 1, 12, 30]) != set()
