@@ -20,23 +20,38 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete blocks of lines that an earlier document has; documents of which nothing stays go."""
-    left = line_blocks.remove_shared_blocks(docs).filter((F.col("_n_removed") == 0) | (F.trim("text") != ""))
-    new_length = F.when(F.col("_n_removed") > 0, F.length("text")).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType)
-    return left.withColumn("n_chars", new_length).select(docs.columns)
+    """Delete blocks of lines that an earlier document has; documents of which nothing stays go.
+
+    Null and empty texts stay as they are. ``n_chars``, where there is such a
+    column, follows the text.
+    """
+    # the other columns travel as one, so theirs may have any name
+    others = [c for c in docs.columns if c != "text"]
+    packed = docs.select("doc_id", "text", F.struct(*(F.col("`{}`".format(c)) for c in others)).alias("others"))
+    left = line_blocks.remove_shared_blocks(packed).filter((F.col("_n_removed") == 0) | (F.trim("text") != ""))
+    columns = {"text": F.col("text")} | {c: F.col("others.`{}`".format(c)) for c in others}
+    if "n_chars" in others:
+        new_length = F.when(F.col("_n_removed") > 0, F.length("text")).otherwise(columns["n_chars"])
+        columns["n_chars"] = new_length.cast(docs.schema["n_chars"].dataType)
+    return left.select(*(columns[c].alias(c) for c in docs.columns))
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near duplicates keep the document with the smallest doc_id."""
-    groups = ngram_join.near_duplicate_components(docs)
-    kept = groups.filter(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("_kept")).distinct()
-    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("_kept")), "left_semi").dropDuplicates(["doc_id", "text"])
+    """Of each group of near duplicates keep the document with the smallest doc_id.
+
+    Null and empty texts are no duplicates of each other; of repeated rows one stays.
+    """
+    return ngram_join.first_of_each_group(docs)
 
 
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out documents that hold a passage of a benchmark text."""
+    """Leave out documents that hold a passage of a benchmark text; null and empty texts hold none."""
     found = overlap.benchmark_matches(docs, table(spark, sf_dir, "benchmark"), keep=docs.columns)
-    return found.filter(F.size("spans") == 0).select(docs.columns)
+    # columns of docs may be called like the new ones, so all are told apart by their place
+    places = ["c{}".format(i) for i in range(len(found.columns))]
+    spans = places[len(docs.columns) + found.columns[len(docs.columns) :].index("spans")]
+    clean = found.toDF(*places).filter(F.size(spans) == 0)
+    return clean.select(*(F.col(place).alias(c) for place, c in zip(places, docs.columns)))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
