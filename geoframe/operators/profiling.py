@@ -49,19 +49,25 @@ def address_quality_by_site(addresses: DataFrame, rows: DataFrame) -> DataFrame:
 
 
 def address_repeat_counts(rows: DataFrame) -> DataFrame:
-    """Per normal form: rows, ids, sites, variants (raw texts), first_at, last_at."""
-    return (
-        with_norm(rows)
-        .filter(F.col("norm").isNotNull())
-        .groupBy("norm")
-        .agg(
-            F.count(F.lit(1)).alias("rows"),
-            F.count_distinct("id").alias("ids"),
-            F.count_distinct("site_id").alias("sites"),
-            F.count_distinct("address").alias("variants"),
-            F.min("submitted_at").alias("first_at"),
-            F.max("submitted_at").alias("last_at"),
-        )
+    """Per normal form: rows, ids, sites, variants (raw texts), first_at, last_at.
+
+    The ids, sites and texts of a normal form are told apart by 64-bit hashes,
+    and the texts also carry the counts and times of their rows, so that little
+    is shuffled for each row.
+    """
+    columns = ("id", "site_id", "address")
+    values = F.array(*[F.struct(F.lit(c).alias("kind"), F.when(F.col(c).isNotNull(), F.xxhash64(c)).alias("value")) for c in columns])
+    found = with_norm(rows).filter(F.col("norm").isNotNull()).select("norm", "submitted_at", F.explode(values).alias("v"))
+    is_text = F.col("v.kind") == "address"
+    at = F.when(is_text, F.col("submitted_at"))
+    distinct = found.groupBy("norm", "v.kind", "v.value").agg(
+        F.count_if(is_text).alias("rows"), F.min(at).alias("first_at"), F.max(at).alias("last_at")
+    )
+    return distinct.groupBy("norm").agg(
+        F.sum("rows").alias("rows"),
+        *[F.count(F.when(F.col("kind") == c, F.col("value"))).alias(name) for c, name in zip(columns, ("ids", "sites", "variants"), strict=True)],
+        F.min("first_at").alias("first_at"),
+        F.max("last_at").alias("last_at"),
     )
 
 

@@ -97,6 +97,12 @@ def test_repeat_counts_hotspots_conflicts(spark, data):
     assert conflicts == {i: n for i, n in expect.items() if n >= 2}
 
 
+def test_repeat_counts_carry_each_row_three_times_at_most(spark):
+    rows = spark.sql("select 'x' id, '1 Oak St' address, 1L site_id, timestamp '2026-01-01 00:00:00' submitted_at")
+    plan = profiling.address_repeat_counts(rows)._jdf.queryExecution().sparkPlan().toString()
+    assert "Expand" not in plan and plan.count("Generate explode") == 1
+
+
 def test_shared_address_groups(data):
     rows_df, rows = data
     ids_by_norm = collections.defaultdict(set)
