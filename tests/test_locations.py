@@ -112,6 +112,12 @@ def test_nearest_segment_equals_search_of_all(spark, request, folder):
     assert nearest_segments(df, segments.limit(0)).isEmpty()
 
 
+def test_segments_far_from_a_point_are_not_sorted_for_it(spark, small):
+    points = spark.createDataFrame([(40.0, -80.0)], "lat double, lon double")
+    plan = nearest_segments(points, table(spark, small, "street_segments"))._jdf.queryExecution().sparkPlan().toString()
+    assert "Window" not in plan  # the least distance is an aggregate, combined before rows move
+
+
 def test_best_locations(spark, small):
     rows, lookups, segments = (table(spark, small, t) for t in ("address_rows", "lookup_results", "street_segments"))
     got = best_locations(rows, lookups, Gazetteer.build(segments)).collect()
