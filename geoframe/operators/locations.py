@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from geoframe.operators import geocode as gc
 from geoframe.operators.gazetteer import Gazetteer
 from geoframe.operators.replies import typed_points
-from geoframe.session import materialize
+from geoframe.session import materialize, shuffled
 
 LOCATION_FIELDS = ("zip", "lat", "lon", "fips_county", "score")
 
@@ -30,7 +30,7 @@ def best_locations(rows: DataFrame, replies: DataFrame, gaz: Gazetteer, min_scor
     """
     addresses = gc.address_dictionary(rows)
     theirs = materialize(lookup_points(replies, min_score), "lookup_points")
-    rest = materialize(addresses.join(theirs, "address", "left_anti"), "without_point")
+    rest = materialize(addresses.join(shuffled(theirs), "address", "left_anti"), "without_point")
     ours = gc.threshold_results(rest, gaz, min_score)
     geocoded = F.col("_status") == "geocoded"
     located = theirs.select("address", *LOCATION_FIELDS, F.lit("lookup").alias("source")).unionByName(
