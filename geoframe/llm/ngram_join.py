@@ -14,7 +14,10 @@ threshold ends up in one component, and no other pair links.
    that a third of the corpus quotes is therefore never looked up.
 3. **Signatures.** What remains is indexed by single shingles where they are
    rare, and by combinations of two where they are frequent.
-4. **Verification.** Documents that share signatures form candidate groups.
+4. **Shared enough.** Of the documents that share a signature, only those stay
+   that have 80 % of their whole set in common with others. Without this,
+   unrelated documents would hang together in chains that grow with the corpus.
+5. **Verification.** Documents that share signatures form candidate groups.
    Their whole sets are compared in blocks of bounded size, and only links that
    join something are passed on, never all pairs of a group.
 
@@ -38,7 +41,8 @@ from geoframe.session import Workspace
 SHINGLE_WORDS = 5
 PERCENT = 80  # documents link when 100 * intersection >= PERCENT * union
 FREQUENT_LEVEL = 6  # shingles in 64 prefixes or more are indexed in pairs
-BLOCK = 384  # nodes per block in the comparison
+TILE = 384  # nodes compared with each other at once
+BLOCK_NODES, BLOCK_KEYS = 8192, 1 << 21  # the most nodes and shingles of a group that are one block
 
 
 def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
@@ -206,26 +210,80 @@ def smallest_reachable(linked: np.ndarray) -> np.ndarray:
         label = best
 
 
+def linked_labels(sets: list[np.ndarray]) -> np.ndarray:
+    """For each set one number, equal for sets that links lead to.
+
+    All are compared with the first tile. Then sets already joined lie side by
+    side, and tiles that are joined as a whole need no comparison.
+    """
+    size = np.array([len(s) for s in sets])
+    label = np.arange(len(sets))
+
+    def compare(rows: np.ndarray, others: np.ndarray) -> None:
+        own = np.union1d(rows, others)
+        if (label[own] == label[own[0]]).all():
+            return
+        common = common_counts([sets[i] for i in own]).astype(np.int64)
+        linked = 100 * common >= PERCENT * (size[own][:, None] + size[own][None, :] - common)
+        np.fill_diagonal(linked, False)
+        for i, to in zip(own, own[smallest_reachable(linked)], strict=True):
+            if label[i] != label[to]:
+                label[label == max(label[i], label[to])] = min(label[i], label[to])
+
+    def tiles(order: np.ndarray) -> list[np.ndarray]:
+        return [order[i : i + TILE] for i in range(0, len(order), TILE)]
+
+    first, *rest = tiles(np.arange(len(sets)))
+    for tile in rest or [first]:
+        compare(first, tile)
+    if len(rest) > 1:
+        left = tiles(np.argsort(label, kind="stable"))
+        for i, tile in enumerate(left):
+            for other in left[i:]:
+                compare(tile, other)
+    return label
+
+
 def _links(group: pa.Table) -> pa.Table:
-    """Compare all sets of a group; one link from each node to the smallest it reaches."""
+    """Compare all sets of a group; one link from each node to the first of those it is joined with."""
     nodes, first = np.unique(group["node"].to_numpy(), return_index=True)
-    sets = [np.frombuffer(x.as_buffer(), np.uint64) for x in group["shingles"].take(first)]
-    size = np.array([len(s) for s in sets])
-    common = common_counts(sets).astype(np.int64)
-    linked = 100 * common >= PERCENT * (size[:, None] + size[None, :] - common)
-    np.fill_diagonal(linked, False)
-    to = smallest_reachable(linked)
+    to = linked_labels([np.frombuffer(x.as_buffer(), np.uint64) for x in group["shingles"].take(first)])
     found = to != np.arange(len(to))
     return pa.table({"src": nodes[found], "dst": nodes[to[found]]})
 
 
 def _whole_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Shingle sets of the candidate documents."""
+    """Whole shingle sets of ``text, node``, those of many nodes packed into a row."""
+
+    def row() -> pa.RecordBatch:
+        return pa.RecordBatch.from_pylist(
+            [{"chunk": chunk_id(), "nodes": np.array(nodes, np.int64).tobytes(), "sizes": np.array(list(map(len, sets)), np.int64).tobytes(), "keys": np.concatenate(sets).tobytes()}]
+        )
+
+    nodes, sets, held = [], [], 0
     for batch in batches:
-        found = list(shingle_sets(batch["text"]))
-        sets = pa.array([s.tobytes() for s in found], pa.binary())
-        size = pa.array([len(s) for s in found], pa.int64())
-        yield pa.RecordBatch.from_arrays([batch["node"], batch["candidates"], sets, size], ["node", "candidates", "shingles", "size"])
+        for node, shingles in zip(batch["node"].to_pylist(), shingle_sets(batch["text"]), strict=True):
+            nodes.append(node)
+            sets.append(shingles.copy())
+            held += len(shingles)
+            if held >= CHUNK_KEYS:
+                yield row()
+                nodes, sets, held = [], [], 0
+    if nodes:
+        yield row()
+
+
+def _shared_enough(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The sets that have as many shingles in common with all others together as a link takes."""
+    for batch in batches:
+        for nodes, sizes, packed, levels in zip(*(batch[c] for c in ("nodes", "sizes", "keys", "levels")), strict=True):
+            keys = np.frombuffer(packed.as_buffer(), np.uint64)
+            nodes, sizes = (np.frombuffer(x.as_buffer(), np.int64) for x in (nodes, sizes))
+            ends = np.cumsum(sizes)
+            shared = np.add.reduceat((levels_of(keys, levels) > 0).astype(np.int64), ends - sizes)
+            kept = np.flatnonzero(100 * shared >= PERCENT * sizes)
+            sets = pa.array([keys[ends[i] - sizes[i] : ends[i]].tobytes() for i in kept], pa.binary())
+            yield pa.RecordBatch.from_arrays([pa.array(nodes[kept]), sets, pa.array(sizes[kept])], ["node", "shingles", "size"])
 
 
 def document_key() -> Column:
@@ -276,21 +334,20 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     signed = with_key_levels(chunks.drop("docs")).select("nodes", "sizes", "keys", "levels")
     signatures = own.write(signed.mapInArrow(_signatures, "signature long, node long").distinct(), "signatures")
 
-    # nodes that share a signature, as links to the smallest of them: one row per entry, not per pair
-    heads = signatures.groupBy("signature").agg(F.min("node").alias("head"), F.count("*").alias("n")).filter("n > 1")
-    near = signatures.join(heads, "signature").filter("node <> head").select(F.col("node").alias("src"), F.col("head").alias("dst")).distinct()
-    groups = connected_components(None, near).withColumnRenamed("component", "candidates")
-
     texts = rows.filter("node is not null").groupBy("node").agg(smallest_key().alias("key"))
-    wanted = groups.join(texts, "node")
-    sets = own.write(
-        docs.join(wanted, "key").dropDuplicates(["key"]).select("text", "node", "candidates").mapInArrow(
-            _whole_sets, "node long, candidates long, shingles binary, size long"
+    wanted = _to_heads(signatures).select(F.explode(F.array("src", "dst")).alias("node")).distinct().join(texts, "node")
+    whole = own.write(
+        docs.join(wanted, "key").dropDuplicates(["key"]).select("text", "node").mapInArrow(
+            _whole_sets, "chunk long, nodes binary, sizes binary, keys binary"
         ),
-        "sets",
+        "whole_sets",
     )
+    sets = own.write(with_key_levels(whole).select("nodes", "sizes", "keys", "levels").mapInArrow(_shared_enough, "node long, shingles binary, size long"), "sets")
+    own.drop(whole)
+    near = _to_heads(signatures.join(sets.select("node"), "node", "left_semi"))
+    groups = connected_components(None, near).withColumnRenamed("component", "candidates")
     own.drop(signatures)
-    links = own.write(_compare(sets), "links")
+    links = own.write(_compare(sets.join(groups, "node")), "links")
     own.drop(sets)
     reached = connected_components(None, links)
 
@@ -301,17 +358,24 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     )
 
 
+def _to_heads(signatures: DataFrame) -> DataFrame:
+    """Nodes that share a signature, as links to the smallest of them: one row per entry, not per pair."""
+    heads = signatures.groupBy("signature").agg(F.min("node").alias("head"), F.count("*").alias("n")).filter("n > 1")
+    return signatures.join(heads, "signature").filter("node <> head").select(F.col("node").alias("src"), F.col("head").alias("dst")).distinct()
+
+
 def _compare(sets: DataFrame) -> DataFrame:
     """Links among the sets of each candidate group.
 
-    Small groups share a task's block by a hash of their name. A larger group is
-    cut into blocks by size order; each pair of blocks whose sizes can reach the
-    threshold is one task, so no task holds more than two blocks.
+    Small groups share a task's block by a hash of their name. A group too large
+    for one block is cut into several; each pair of blocks is a task for every
+    size class, so no task holds more than two blocks.
     """
-    counts = sets.groupBy("candidates").agg(F.count("*").alias("n"))
-    total = max(1, sets.count())
-    packs = -(-total // BLOCK)
-    large = counts.filter(F.col("n") > BLOCK).select("candidates", F.ceil(F.col("n") / BLOCK).alias("n_blocks"))
+    counts = sets.groupBy("candidates").agg(F.count("*").alias("n"), F.sum("size").alias("keys"))
+    n_blocks = F.ceil(F.greatest(F.col("n") / BLOCK_NODES, F.col("keys") / BLOCK_KEYS))
+    total = counts.agg(F.sum("n")).first()[0] or 1
+    packs = -(-total // TILE)
+    large = counts.select("candidates", n_blocks.alias("n_blocks")).filter("n_blocks > 1")
     placed = sets.join(large, "candidates", "left")
     small = placed.filter("n_blocks is null").select(
         F.pmod(F.xxhash64("candidates"), F.lit(packs)).alias("a"), F.lit(-1).cast("long").alias("b"), F.lit(0).cast("long").alias("c"), "node", "shingles"

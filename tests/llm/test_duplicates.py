@@ -58,6 +58,45 @@ def test_large_group_of_near_copies(spark):
     assert got == expected_groups(rows)
 
 
+def test_group_of_several_blocks(spark, monkeypatch):
+    # made-up copies of one text with a few words changed, in blocks that hold a part of them
+    monkeypatch.setattr(ngram_join, "BLOCK_NODES", 60)
+    rng = np.random.default_rng(4)
+    rows = []
+    for i in range(200):
+        words = ["t{}".format(k) for k in range(100)]
+        for k in rng.integers(0, 100, rng.integers(0, 6)):
+            words[k] = "c{}".format(rng.integers(0, 1000))
+        rows.append((i, " ".join(words)))
+    got = sorted((tuple(r) for r in ngram_join.near_duplicate_components(spark.createDataFrame(rows, "doc_id long, text string")).collect()), key=str)
+    assert got == expected_groups(rows)
+
+
+def test_chained_texts_are_not_compared(spark, monkeypatch):
+    """Texts that share a third of their words with the next one have no partner, however long the chain."""
+    rows = [(i, " ".join("w{}".format(k) for k in range(30 * i, 30 * i + 48))) for i in range(300)]
+    rows += [(300, rows[0][1] + " end"), (301, rows[9][1] + " end")]
+    compared, compare = [], ngram_join._compare
+    monkeypatch.setattr(ngram_join, "_compare", lambda sets: compared.append(sets.count()) or compare(sets))
+    got = sorted((tuple(r) for r in ngram_join.near_duplicate_components(spark.createDataFrame(rows, "doc_id long, text string")).collect()), key=str)
+    assert got == expected_groups(rows)
+    assert compared == [4]
+
+
+def test_labels_over_many_tiles():
+    rng = np.random.default_rng(8)
+    base = [np.unique(rng.integers(0, 1 << 60, 40).astype(np.uint64)) for _ in range(30)]
+    sets = []
+    for i in range(1300):  # each differs from one of the bases by up to eight members
+        own = base[i % 30].copy()
+        own[: i % 9] = rng.integers(0, 1 << 60, i % 9)
+        sets.append(np.unique(own))
+    common = ngram_join.common_counts(sets)
+    size = np.array([len(s) for s in sets])
+    linked = 100 * common >= 80 * (size[:, None] + size[None, :] - common)
+    assert (ngram_join.linked_labels(sets) == ngram_join.smallest_reachable(linked)).all()
+
+
 def test_near_copies_among_rows_without_ids(spark):
     # made-up near copies: some texts are only in rows without an id, or share an id with another text
     near = [" ".join("{}{}".format(name, "x" if i == 70 + k else i) for i in range(80)) for name in "abc" for k in range(3)]
