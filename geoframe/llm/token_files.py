@@ -20,6 +20,7 @@ import re
 import zlib
 from array import array
 from collections.abc import Iterator
+from operator import attrgetter
 
 import numpy as np
 import pyarrow as pa
@@ -40,17 +41,21 @@ REMEMBERED = 600_000  # words kept in a worker's memory; all are dropped when it
 # ---- texts to ids ----
 
 _LETTERS = "A-Za-zÀ-ÖØ-öø-ɏ"
-_PLAIN = re.compile('[0-9{}.,;:!?()%*$&#@"/+=-]+'.format(_LETTERS))
-_SPLIT = re.compile(" ?[{0}]+| ?[0-9]+| ?[^ 0-9{0}]+".format(_LETTERS))
+_MARKS = '{}.,;:!?()%*$&#@"/+=-'
+_ODD = "[^ \n0-9{0}{1}]".format(_LETTERS, _MARKS)
+# letters, digits or marks alone; what has any other character up to the next space; white space
+_SPLIT = re.compile(" ?(?:[{0}]++|[0-9]++|[{1}]++)(?!{2})| ?[^ \n]+|[ \n]+(?![^ \n])|[ \n]".format(_LETTERS, _MARKS, _ODD))
+_ID = attrgetter("id")
+_PLAIN = re.compile(" ?[0-9{0}{1}]+".format(_LETTERS, _MARKS))
 
 
 class WordIds(dict):
-    """Packed ids of a word and the space before it, for byte-level BPE tokenizers without a normaliser.
+    """Packed ids of the parts of texts, for byte-level BPE tokenizers without a normaliser.
 
-    Such tokenizers never join a character other than a space with a space after
-    it, so a text may be encoded word by word and words remembered. A word that
-    begins a line has the line break before it and no space. Words next to
-    further white space have no entry of their own (None).
+    Such tokenizers cut a text into letters, digits, marks and white space, with
+    one space before them, and never join these parts, so each is encoded on its
+    own and remembered. Words with characters whose kind is not sure stay whole.
+    Those next to further white space have no entry of their own (None).
     """
 
     def __init__(self, tokenizer: str):
@@ -59,49 +64,37 @@ class WordIds(dict):
         if about["normalizer"] or step["type"] != "ByteLevel" or step["add_prefix_space"] or not step["use_regex"]:
             raise ValueError("only byte-level tokenizers without normaliser and added space are supported")
         self.tokenizer = Tokenizer.from_str(tokenizer)
+        self.model = self.tokenizer.model
+        self.added = [token["content"] for token in about["added_tokens"]]
         own = [*range(33, 127), *range(161, 173), *range(174, 256)]  # bytes that byte-level vocabularies write as themselves
         others = [b for b in range(256) if b not in own]
         self.written = {b: chr(b) for b in own} | {b: chr(256 + i) for i, b in enumerate(others)}
-        self.line_break = self.whole("\n")
-        self.parts: dict[str, bytes] = {}  # words without the marks around them
+        self.space = self.written[32]
 
     def whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32).tobytes()
 
-    def __missing__(self, word: str) -> bytes | None:
-        if word in ("", "\n") or word[-1].isspace() or word[0] == "\n" and word[1].isspace():
+    def __missing__(self, part: str) -> bytes | None:
+        if _PLAIN.fullmatch(part):
+            # of plain ASCII characters only the space is written as another one
+            written = part.replace(" ", self.space) if part.isascii() else part.encode().decode("latin-1").translate(self.written)
+            packed = array("I", map(_ID, self.model.tokenize(written))).tobytes()
+        elif part.strip(" \n") and (part.removeprefix(" ")[0].isspace() or part[-1].isspace()):
             packed = None
-        elif word[0] == "\n":
-            packed = self.line_break + self.joined(word[1:])
         else:
-            packed = self.joined(" " + word)
-        if len(word) <= 40:
+            packed = self.whole(part)
+        if len(part) <= 40:
             if len(self) >= REMEMBERED:
                 self.clear()
-            self[word] = packed
-        return packed
-
-    def joined(self, word: str) -> bytes:
-        """The ids of one word, with the space before it if any; simple words part by part."""
-        if not _PLAIN.fullmatch(word, word[0] == " "):
-            return self.whole(word)
-        return b"".join([self.parts.get(part) or self.part(part) for part in _SPLIT.findall(word)])
-
-    def part(self, part: str) -> bytes:
-        """The ids of letters, digits or marks alone, with the space before them."""
-        found = self.tokenizer.model.tokenize(part.encode().decode("latin-1").translate(self.written))
-        if len(self.parts) >= REMEMBERED:
-            self.parts.clear()
-        packed = self.parts[part] = array("I", [t.id for t in found]).tobytes()
+            self[part] = packed
         return packed
 
     def encode(self, text: str) -> bytes:
         """The ids of a text as packed unsigned 32-bit numbers."""
-        first, *rest = text.replace("\n", " \n").split(" ")
-        if not first or first[-1].isspace():
+        if any(token in text for token in self.added):  # texts are cut at these first
             return self.whole(text)
         try:
-            return self.whole(first) + b"".join([self[word] for word in rest])
+            return b"".join(map(self.__getitem__, _SPLIT.findall(text)))
         except TypeError:  # a word without an entry
             return self.whole(text)
 
@@ -144,16 +137,20 @@ class Frequencies:
 def pack(ids: np.ndarray, table: Frequencies) -> tuple[bytes, bytes]:
     """Compress ids; returns the data and its checkpoints (place in the data, then all states)."""
     state = np.full(LANES, LOWEST)
-    shift, words, marks, written = np.uint64(63 - PRECISION), [], [], 0
+    words, marks, written = [], [], 0
+    places = ids.astype(np.intp)
+    often, below = table.of.take(places), table.below.take(places)
+    limit, rest = often << np.uint64(63 - PRECISION), np.uint64(1 << PRECISION) - often
     for step in range(-(-len(ids) // LANES) - 1, -1, -1):
-        part = ids[step * LANES : (step + 1) * LANES]
-        own, often = state[: len(part)], table.of[part]
-        full = own >= often << shift
-        words.append(own[full].astype(np.uint32))
-        written += len(words[-1])
-        own[full] >>= np.uint64(32)
-        whole = own // often
-        own[:] = (whole << np.uint64(PRECISION)) + (own - whole * often) + table.below[part]
+        part = slice(step * LANES, (step + 1) * LANES)
+        own = state[: len(often[part])]
+        full = np.flatnonzero(own >= limit[part])
+        high = own.take(full)
+        words.append(high.astype(np.uint32))
+        written += len(full)
+        own[full] = high >> np.uint64(32)
+        own += own // often[part] * rest[part]  # the quotient moves up by PRECISION bits, the remainder stays
+        own += below[part]
         if step % CHECKPOINT_STEPS == 0:
             marks.append((written, state.copy()))
     packed = b"".join([np.uint64(written - place).tobytes() + states.tobytes() for place, states in reversed(marks)])
@@ -162,7 +159,7 @@ def pack(ids: np.ndarray, table: Frequencies) -> tuple[bytes, bytes]:
 
 def unpack(data: bytes, marks: bytes, n: int, table: Frequencies, start: int = 0, count: int | None = None) -> np.ndarray:
     """The ids from checkpoint ``start`` on, through ``count`` checkpoints or to the end."""
-    words = np.frombuffer(data, np.uint32).astype(np.uint64)
+    words = np.frombuffer(data, np.uint32)
     size = 8 * (LANES + 1)
     mark = np.frombuffer(marks, np.uint64, LANES + 1, start * size) if n else np.zeros(LANES + 1, np.uint64)
     at, state = int(mark[0]), mark[1:].copy()
@@ -173,11 +170,15 @@ def unpack(data: bytes, marks: bytes, n: int, table: Frequencies, start: int = 0
     for low in range(0, len(out), LANES):
         own = state[: min(LANES, len(out) - low)]
         slot = own & mask
-        found = table.slots[slot]
+        found = table.slots.take(slot.view(np.int64))
         out[low : low + len(own)] = found
-        own[:] = table.of[found] * (own >> np.uint64(PRECISION)) + slot - table.below[found]
+        found = found.astype(np.intp)
+        own >>= np.uint64(PRECISION)
+        own *= table.of.take(found)
+        own += slot
+        own -= table.below.take(found)
         empty = np.flatnonzero(own < LOWEST)
-        own[empty] = (own[empty] << np.uint64(32)) | words[at : at + len(empty)]
+        own[empty] = own.take(empty) << np.uint64(32) | words[at : at + len(empty)]
         at += len(empty)
     return out
 
