@@ -7,8 +7,10 @@ a test on pairs of pieces says which may be neighbours. The table therefore
 fills from left to right without ever merging the text itself, and the ids are
 read from it backwards. Work grows with the length of the text alone.
 
-No piece continues a word after a space marker, so encoding starts anew at each
-marker, and each worker remembers the ids of words it has seen.
+No piece continues a word after a space marker, and most models have no piece
+that joins letters with punctuation or letters of another script. Encoding starts
+anew at each such border, and each worker remembers the ids of the words between
+them.
 """
 
 from __future__ import annotations
@@ -63,11 +65,13 @@ class PieceTable:
                 self.automaton.add_word(piece, (piece, len(piece)))
         self.automaton.make_automaton()
         self.starts_anew = all(SPACE not in p.lstrip(SPACE) for p in self.rank)
+        self.borders = _borders(self.rank)
         # when each piece has a later rank than its halves, merges happen in rank order
         self.ordered = {p for p, h in self.halves.items() if h is None or all(len(x) == 1 or self.rank[x] < self.rank[p] for x in h)}
         self.pairs: dict[str, dict[str, bool]] = defaultdict(dict)
         self.n_pairs = 0
         self.words = _Words(self)
+        self.written = list(map(str, ids))
         self.bytes_of = [self.names[i].replace(SPACE, " ").encode() if self.names[i] in self.id_of else b"" for i in ids]
         for b, i in enumerate(self.byte_ids):
             self.bytes_of[i] = bytes([b])
@@ -121,20 +125,21 @@ class PieceTable:
 
     def encode_symbols(self, text: str) -> tuple[int, ...]:
         """Ids of a text in which spaces are already markers."""
-        ends: list[str | None] = [None] * (len(text) + 1)  # the last token of each prefix, if that is a piece
+        # the token that ends at each character, if that is a piece; the last entry stands for the empty prefix
+        ends: list[str | None] = [None] * (len(text) + 1)
         pairs = self.pairs
         for last, (piece, length) in self.automaton.iter(text):
-            if ends[last + 1] is None:
-                before = ends[last + 1 - length]
+            if ends[last] is None:
+                before = ends[last - length]
                 if before is not None:
                     known = pairs[before].get(piece)
                     if not (self.may_follow(before, piece) if known is None else known):
                         continue
-                ends[last + 1] = piece
+                ends[last] = piece
         ids: list[int] = []
-        at = len(text)
-        while at:
-            piece = ends[at] or text[at - 1]  # a character without a piece stands alone
+        at = len(text) - 1
+        while at >= 0:
+            piece = ends[at] or text[at]  # a character without a piece stands alone
             known = self.id_of.get(piece)
             if known is not None:
                 ids.append(known)
@@ -147,7 +152,7 @@ class PieceTable:
     def word(self, symbols: str) -> Word:
         """Encode a text in which spaces are already markers, and decode it again."""
         ids = self.encode_symbols(symbols)
-        return Word(ids, ",".join(map(str, ids)), b"".join(map(self.bytes_of.__getitem__, ids)))
+        return Word(ids, ",".join(map(self.written.__getitem__, ids)), b"".join(map(self.bytes_of.__getitem__, ids)))
 
     def split(self, text: str) -> list[Word]:
         """The words of a text; their ids in a row are its encoding."""
@@ -155,10 +160,7 @@ class PieceTable:
             return []
         if not self.starts_anew:
             return [self.word(SPACE + text.replace(" ", SPACE))]
-        parts = text.replace("\n", " \n").split(" ")
-        if "" in parts or SPACE in text:  # runs of spaces can be pieces of their own
-            return [self.word(part) for part in re.findall("\n|{0}*[^{0}\n]+|{0}+".format(SPACE), SPACE + text.replace(" ", SPACE))]
-        return list(map(self.words.__getitem__, parts))
+        return list(map(self.words.__getitem__, self.borders.findall(" " + text.replace(SPACE, " "))))
 
     def encode(self, text: str) -> list[int]:
         """The ids of a text."""
@@ -180,19 +182,13 @@ class PieceTable:
 
 
 class _Words(dict):
-    """Words by their text; one that begins a line has the line break before it and no space."""
+    """Words by their text, with the spaces before them."""
 
     def __init__(self, table: PieceTable):
         self.table = table
 
     def __missing__(self, text: str) -> Word:
-        table = self.table
-        if text[0] != "\n":
-            word = table.word(SPACE + text)
-        elif len(text) == 1:
-            word = table.word("\n")
-        else:
-            word = Word(*(x + comma + y for x, comma, y in zip(table.word("\n"), ((), ",", b""), table.word(text[1:]), strict=True)))
+        word = self.table.word(text.replace(" ", SPACE))
         if len(text) <= 40:
             if len(self) >= REMEMBERED:
                 self.clear()
@@ -200,6 +196,20 @@ class _Words(dict):
         return word
 
 
+def _borders(pieces: Iterable[str]) -> re.Pattern[str]:
+    """Finds the parts of a text that no piece crosses: characters that pieces join, with the spaces before them."""
+    group: dict[str, set[str]] = {}
+    for piece in pieces:
+        joined = set(piece.replace(SPACE, ""))
+        known = {id(group[c]): group[c] for c in joined if c in group}.values()
+        if not any(joined <= other for other in known):
+            joined = joined.union(*known)
+            group.update(dict.fromkeys(joined, joined))
+    groups = {id(g): "".join(map(re.escape, sorted(g))) for g in group.values() if len(g) > 1}.values()
+    kinds = ["[{}]+".format(g) for g in sorted(groups, key=len, reverse=True)]
+    return re.compile(" *(?:{})| +".format("|".join([*kinds, "[^ {}]+".format("".join(groups))])))
+
+
 _TABLES: dict[bytes, PieceTable] = {}
 
 
