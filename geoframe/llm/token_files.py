@@ -36,7 +36,7 @@ BLOCK_IDS = 1 << 18
 CHECKPOINT_STEPS = 128
 PRECISION = 20  # frequencies sum to 2^20
 LOWEST = np.uint64(1 << 31)  # coder states stay in [2^31, 2^63)
-REMEMBERED = 600_000  # words kept in a worker's memory; all are dropped when it is full
+REMEMBERED = 600_000  # new words until a worker drops those that it has not met since the last time
 
 # ---- texts to ids ----
 
@@ -70,25 +70,30 @@ class WordIds(dict):
         others = [b for b in range(256) if b not in own]
         self.written = {b: chr(b) for b in own} | {b: chr(256 + i) for i, b in enumerate(others)}
         self.space = self.written[32]
+        self.older: dict[str, bytes | None] = {}
 
     def whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32).tobytes()
 
     def __missing__(self, part: str) -> bytes | None:
-        if _PLAIN.fullmatch(part):
-            # of plain ASCII characters only the space is written as another one
-            written = part.replace(" ", self.space) if part.isascii() else part.encode().decode("latin-1").translate(self.written)
-            packed = array("I", map(_ID, self.model.tokenize(written))).tobytes()
-        elif part.strip(" \n") and (part.removeprefix(" ")[0].isspace() or part[-1].isspace()):
-            packed = None
-        else:
-            packed = self.whole(part)
+        packed = self.older.get(part) or self.packed(part)
         if len(part) <= 40:
             if len(self) >= REMEMBERED:
+                self.older = dict(self)
                 self.clear()
             self[part] = packed
         return packed
 
+    def packed(self, part: str) -> bytes | None:
+        """The ids of a part, encoded anew."""
+        if _PLAIN.fullmatch(part):
+            # of plain ASCII characters only the space is written as another one
+            written = part.replace(" ", self.space) if part.isascii() else part.encode().decode("latin-1").translate(self.written)
+            return array("I", map(_ID, self.model.tokenize(written))).tobytes()
+        if part.strip(" \n") and (part.removeprefix(" ")[0].isspace() or part[-1].isspace()):
+            return None
+        return self.whole(part)
+
     def encode(self, text: str) -> bytes:
         """The ids of a text as packed unsigned 32-bit numbers."""
         if any(token in text for token in self.added):  # texts are cut at these first
